@@ -12,8 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medreg.plans import catalog, reports
+from medreg import schemas
+from medreg.plans import catalog, feed_checks, loads, reports
 from medreg.schemas import CHILD_TABLES
+from medreg.sources import feed as feed_source
+from medreg.streaming import monitors
+from medreg.streaming import refresh as stream_refresh
 from medreg.sources.store import WAREHOUSE_CONF, Store
 
 
@@ -166,3 +170,131 @@ def generic_substitutes(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def holder_name_variants(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalog.holder_name_variants(open_store(spark, store_dir).table("specialites"))
+
+
+# --------------------------------------------------------------------------- landed files
+def _feed(spark: SparkSession, store_dir: str) -> DataFrame:
+    return open_store(spark, store_dir).raw("feed_lines")
+
+
+def parse_feed(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The newest products file, parsed with the products layout."""
+    feed = _feed(spark, store_dir)
+    spec = schemas.SPECIALITES
+    return feed_source.parse_feed(feed, None, spec.source_file, spec.file_fields)
+
+
+def feed_quality_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return feed_checks.feed_quality_report(_feed(spark, store_dir))
+
+
+def quarantine_rejected_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the rejected lines to a quarantine table beside the store and
+    returns the written rows."""
+    store = writable_store(spark, store_dir)
+    store.write("quarantine", feed_checks.rejected_lines(store.raw("feed_lines")))
+    return store.table("quarantine")
+
+
+def duplicate_key_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    return feed_checks.duplicate_key_report(_feed(spark, store_dir))
+
+
+def encoding_suspects(spark: SparkSession, store_dir: str) -> DataFrame:
+    return feed_checks.encoding_suspects(_feed(spark, store_dir))
+
+
+def product_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return feed_checks.product_changes(s.table("specialites"), s.raw("feed_lines"))
+
+
+def upsert_change_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return feed_checks.upsert_change_summary(s.table("specialites"), s.table("presentations"),
+                                             s.raw("feed_lines"))
+
+
+def pack_price_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return feed_checks.pack_price_changes(s.table("presentations"), s.raw("feed_lines"))
+
+
+def group_membership_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return feed_checks.group_membership_changes(s.table("generiques"), s.raw("feed_lines"))
+
+
+def alert_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return feed_checks.alert_changes(s.table("alertes"), s.raw("feed_lines"))
+
+
+# --------------------------------------------------------------------------- loads
+def _load(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    loads.load_table(store, store.raw("feed_lines"), table)
+    return store.table(table)
+
+
+def load_specialites(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "specialites")
+
+
+def load_presentations(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "presentations")
+
+
+def load_compositions(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "compositions")
+
+
+def load_generiques(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "generiques")
+
+
+def load_alertes(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "alertes")
+
+
+def load_smr(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "smr")
+
+
+def load_asmr(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _load(spark, store_dir, "asmr")
+
+
+def refresh_all(spark: SparkSession, store_dir: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    return loads.refresh_all(store, store.raw("feed_lines"))
+
+
+def init_tables(spark: SparkSession, store_dir: str) -> DataFrame:
+    return loads.init_tables(writable_store(spark, store_dir))
+
+
+def bootstrap_if_empty(spark: SparkSession, store_dir: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    return loads.bootstrap_if_empty(store, store.raw("feed_lines"))
+
+
+# --------------------------------------------------------------------------- streams
+def feed_arrival_monitor(spark: SparkSession, store_dir: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    return monitors.feed_arrival_monitor(store, f"{store_dir}/feed_lines.parquet")
+
+
+def alert_feed_counts_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    return monitors.alert_feed_counts_stream(store, f"{store_dir}/feed_lines.parquet")
+
+
+def load_failure_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    return monitors.load_failure_stream(store, f"{store_dir}/scrape_log.parquet")
+
+
+def refresh_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    store = writable_store(spark, store_dir)
+    return stream_refresh.refresh_stream(store, f"{store_dir}/feed_lines.parquet")

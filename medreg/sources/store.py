@@ -22,7 +22,7 @@ from medreg.schemas import STORED_SCHEMAS
 WAREHOUSE_CONF = "medreg.warehouse"
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,12 +30,12 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
