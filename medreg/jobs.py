@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from medreg import schemas
-from medreg.plans import catalog, feed_checks, loads, reports
+from medreg.plans import bundle, catalog, estimates, feed_checks, learn, loads, matching, reports
 from medreg.schemas import CHILD_TABLES
 from medreg.sources import feed as feed_source
 from medreg.streaming import monitors
@@ -298,3 +298,48 @@ def load_failure_stream(spark: SparkSession, store_dir: str) -> DataFrame:
 def refresh_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     store = writable_store(spark, store_dir)
     return stream_refresh.refresh_stream(store, f"{store_dir}/feed_lines.parquet")
+
+
+# --------------------------------------------------------------------------- estimates, matching, learning
+def approx_distinct_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    tables = {t: s.table(t) for t in ("specialites", "presentations", "compositions",
+                                      "generiques", "alertes")}
+    return estimates.approx_distinct_counts(tables)
+
+
+def price_quantiles_by_rate(spark: SparkSession, store_dir: str) -> DataFrame:
+    return estimates.price_quantiles_by_rate(open_store(spark, store_dir).table("presentations"))
+
+
+def top_substances_approx(spark: SparkSession, store_dir: str) -> DataFrame:
+    return estimates.top_substances_approx(open_store(spark, store_dir).table("compositions"))
+
+
+def near_duplicate_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    return matching.near_duplicate_products(open_store(spark, store_dir).table("specialites"))
+
+
+def linked_generic_groups(spark: SparkSession, store_dir: str) -> DataFrame:
+    return matching.linked_generic_groups(open_store(spark, store_dir).table("generiques"))
+
+
+def predict_reimbursement_rate(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return learn.predict_reimbursement_rate(s.table("presentations"), s.table("specialites"),
+                                            s.table("generiques"))
+
+
+def classify_alert_type(spark: SparkSession, store_dir: str) -> DataFrame:
+    return learn.classify_alert_type(open_store(spark, store_dir).table("alertes"))
+
+
+def report_bundle_export(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Publishes the bundle of headline reports as JSON lines in the warehouse and
+    returns it as read back."""
+    s = writable_store(spark, store_dir)
+    tables = {t: s.table(t) for t in ("specialites", "presentations", "generiques", "alertes",
+                                      "scrape_log")}
+    path = f"{s.warehouse}/exports/report_bundle"
+    bundle.write_report_bundle(bundle.report_bundle(tables), path)
+    return spark.read.schema("report string, record string").json(path)
