@@ -81,9 +81,10 @@ def append_log(store: Store, outcomes: list[LoadOutcome]) -> DataFrame:
 # --------------------------------------------------------------------------- one file
 def load_table(store: Store, feed: DataFrame, table: str, snapshot: str | None = None,
                ts: str | None = None, encoding: str = FEED_ENCODING,
-               log: bool = True) -> LoadOutcome:
+               log: bool = True, stored: DataFrame | None = None) -> LoadOutcome:
     """Load one landed file into its stored table (default: the newest snapshot
-    holding that file) and append its load-log row."""
+    holding that file) and append its load-log row. ``stored`` overrides the
+    table the load starts from (default: the current version)."""
     spec = BY_TABLE[table]
     ts = ts or utc_stamp()
     parsed = parse_file_lines(select_file(feed, spec.source_file, snapshot), spec.file_fields,
@@ -96,7 +97,7 @@ def load_table(store: Store, feed: DataFrame, table: str, snapshot: str | None =
                               f"{spec.source_file}: file missing from the snapshot or without a parsed line",
                               ts)
     else:
-        stored = store.table(table)
+        stored = store.table(table) if stored is None else stored
         if spec.mode == "upsert":
             new = build_upserted(stored, parsed, spec, ts)
             message = f"rejected_null_keys={null_keys}"

@@ -116,6 +116,14 @@ class Store:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_path(self, table: str, path: str | None) -> DataFrame:
+        """A given version of a table (an empty frame for ``None``)."""
+        schema = STORED_SCHEMAS.get(table)
+        if path is None:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
     def raw(self, name: str) -> DataFrame:
         """A plain parquet table of the base folder, such as landed feed lines."""
         if self.base is None:

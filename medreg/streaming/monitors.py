@@ -53,8 +53,10 @@ def with_late_flag(files: DataFrame) -> DataFrame:
     return files.withColumn("late", F.coalesce(earliest_newer < F.col("landed_at"), F.lit(False)))
 
 
-def feed_arrival_monitor(store: Store, feed_path: str, processing_time: str | None = None) -> DataFrame:
-    lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA)
+def feed_arrival_monitor(store: Store, feed_path: str, processing_time: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines and arrival time per landed file, and whether it landed late."""
+    lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
     _run_complete(store, arrival_counts(lines), "feed_arrivals", "feed_arrivals", processing_time)
     return with_late_flag(store.table("feed_arrivals")).select(
         "snapshot", "source_file", "lines", "landed_at", "late")
@@ -84,9 +86,10 @@ def finish_notice_counts(partial: DataFrame) -> DataFrame:
             .groupBy("snapshot", "type_info").agg(F.sum("nb").cast("long").alias("nb")))
 
 
-def alert_feed_counts_stream(store: Store, feed_path: str,
-                             processing_time: str | None = None) -> DataFrame:
-    lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA)
+def alert_feed_counts_stream(store: Store, feed_path: str, processing_time: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parsed notice lines per snapshot and notice type."""
+    lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
     _run_complete(store, notice_type_counts(lines), "notice_type_counts", "notice_type_counts",
                   processing_time)
     return finish_notice_counts(store.table("notice_type_counts"))
@@ -104,8 +107,10 @@ def load_health(log: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("attempts")))
 
 
-def load_failure_stream(store: Store, log_path: str, processing_time: str | None = None) -> DataFrame:
-    log = parquet_stream(store.spark, log_path, SCRAPE_LOG_SCHEMA)
+def load_failure_stream(store: Store, log_path: str, processing_time: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per table: last good load, latest attempt, failures and attempts."""
+    log = parquet_stream(store.spark, log_path, SCRAPE_LOG_SCHEMA, max_files_per_trigger)
     _run_complete(store, load_health(log), "load_health", "load_health", processing_time)
     return store.table("load_health").select(
         "table_name", "last_ok", F.col("_latest.status").alias("last_status"),

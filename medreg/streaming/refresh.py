@@ -2,19 +2,22 @@
 
 The stream stages landed lines into the store (``_feed_staging``), one folder
 per micro-batch id, so a replayed batch overwrites its own folder with the same
-lines and changes nothing. After the run, every staged file not decided yet is
-decided once and recorded in ``_feed_files``:
-
-* it is applied when its snapshot is newer than that of every file of the same
-  source that landed earlier (by ``landed_at``); otherwise it is skipped, so a
-  late old snapshot never overwrites newer data;
-* applied files are loaded in snapshot order by their table's load job, each
-  with its own load-log row.
-
-Decisions are recorded file by file right after each load, so a restart applies
-only files that are not recorded yet. Lines are staged as they arrive, and
-files are decided on complete staged input, so the outcome does not depend on
-how lines were cut into micro-batches.
+lines and changes nothing. After each run, every staged file is decided:
+
+* a file is applied when its snapshot is newer than that of every file of the
+  same source that landed earlier (by ``landed_at``); otherwise it is skipped,
+  so a late old snapshot never overwrites newer data;
+* the applied files of a source are loaded in snapshot order by the table's
+  load job, each with its own load-log row.
+
+Decisions and staged line counts are kept in ``_feed_files``. When new input
+only adds newer applied files, they are loaded on top of the table. When it
+changes anything already applied (more lines of an applied file arrived after a
+stop, or a file that landed earlier reached the stream later), the table is
+rebuilt from its version before the stream's first load (kept in
+``_stream_base``) by loading its applied files again in snapshot order. So the
+stored tables do not depend on micro-batching, stops or restarts, and a replay
+changes nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ from medreg.sources.store import Store, list_children, path_exists
 from medreg.streaming.sources import parquet_stream
 
 FILES_SCHEMA = ("snapshot string, source_file string, table_name string, applied boolean, "
-                "rows_parsed bigint, landed_at timestamp")
+                "rows_parsed bigint, landed_at timestamp, staged_lines bigint")
+BASE_SCHEMA = "table_name string, path string"
 _SOURCE_ORDER = {spec.source_file: i for i, spec in enumerate(SOURCES)}
 
 
@@ -38,14 +42,15 @@ def _staging(store: Store) -> str:
     return f"{store.warehouse}/_feed_staging"
 
 
-def stage_feed(store: Store, feed_path: str, processing_time: str | None = None) -> None:
+def stage_feed(store: Store, feed_path: str, processing_time: str | None = None,
+               max_files_per_trigger: int | None = None) -> None:
     """Stage landed lines into the store, exactly once per micro-batch."""
     staging = _staging(store)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
 
-    lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA)
+    lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
     writer = (lines.writeStream.foreachBatch(stage)
               .option("checkpointLocation", f"{store.warehouse}/_checkpoints/feed_staging"))
     if processing_time:
@@ -65,45 +70,89 @@ def staged_lines(store: Store) -> DataFrame | None:
             .parquet(*paths).select(*FEED_LINES_SCHEMA.fieldNames()))
 
 
+def _small_table(store: Store, name: str, schema: str) -> DataFrame:
+    if store.exists(name):
+        return store.table(name)
+    return store.spark.createDataFrame([], schema)
+
+
 def decided_files(store: Store) -> DataFrame:
-    if store.exists("_feed_files"):
-        return store.table("_feed_files")
-    return store.spark.createDataFrame([], FILES_SCHEMA)
+    return _small_table(store, "_feed_files", FILES_SCHEMA)
+
+
+def decide(files: list) -> dict[tuple[str, str], bool]:
+    """Applied or skipped for every landed file, from snapshots and landing times."""
+    out = {}
+    for f in files:
+        spec = BY_FILE.get(f["source_file"])
+        earlier = [g for g in files if g["source_file"] == f["source_file"]
+                   and g["landed_at"] < f["landed_at"]]
+        out[(f["snapshot"], f["source_file"])] = spec is not None and all(
+            g["snapshot"] < f["snapshot"] for g in earlier)
+    return out
 
 
 def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFrame:
-    """Decide and load every staged file not decided yet; returns all decisions."""
+    """Decide every staged file and bring the stored tables in line with the
+    decisions; returns one row per landed file."""
     lines = staged_lines(store)
     if lines is None:
-        return decided_files(store).drop("landed_at")
-    # one row per landed file: a small list, collected to decide the order of loads
-    files = (lines.groupBy("snapshot", "source_file").agg(F.min("landed_at").alias("landed_at"))
+        return decided_files(store).drop("landed_at", "staged_lines")
+    # one row per landed file: a small list, collected to plan the loads
+    files = (lines.groupBy("snapshot", "source_file")
+             .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("staged_lines"))
              .collect())
-    done = {(r["snapshot"], r["source_file"]) for r in decided_files(store).collect()}
-    pending = sorted((f for f in files if (f["snapshot"], f["source_file"]) not in done),
-                     key=lambda f: (f["snapshot"], _SOURCE_ORDER.get(f["source_file"], 99),
-                                    f["source_file"]))
+    applied = decide(files)
+    before = {(r["snapshot"], r["source_file"]): r for r in decided_files(store).collect()}
+    bases = {r["table_name"]: r["path"] for r in _small_table(store, "_stream_base", BASE_SCHEMA).collect()}
+    rows_parsed = {k: (r["rows_parsed"] if r["applied"] else 0) for k, r in before.items()}
     last = ""
-    for f in pending:
-        source = f["source_file"]
-        earlier = [g for g in files if g["source_file"] == source and g["landed_at"] < f["landed_at"]]
-        spec = BY_FILE.get(source)
-        applied = spec is not None and all(g["snapshot"] < f["snapshot"] for g in earlier)
-        rows = 0
-        if applied:
-            ts = max(clock(), last)
-            last = ts
-            outcome = load_table(store, lines, spec.name, f["snapshot"], ts)
-            rows = outcome.rows_inserted
-        decision = store.spark.createDataFrame(
-            [(f["snapshot"], source, spec.name if spec else None, applied, rows, f["landed_at"])],
-            FILES_SCHEMA)
-        store.write("_feed_files", decided_files(store).unionByName(decision).coalesce(1))
-    return decided_files(store).drop("landed_at")
-
-
-def refresh_stream(store: Store, feed_path: str, clock: Callable[[], str] = utc_stamp) -> DataFrame:
-    """Stage all lines landed so far, then apply the new files. Safe to rerun: the
-    checkpoint skips lines already staged and ``_feed_files`` skips decided files."""
-    stage_feed(store, feed_path)
+
+    def stamp() -> str:
+        nonlocal last
+        last = max(clock(), last)
+        return last
+
+    for spec in SOURCES:
+        mine = sorted((f for f in files if f["source_file"] == spec.source_file),
+                      key=lambda f: f["snapshot"])
+        wanted = [f for f in mine if applied[(f["snapshot"], f["source_file"])]]
+        done = {k: r for k, r in before.items() if k[1] == spec.source_file and r["applied"]}
+        lines_now = {(f["snapshot"], f["source_file"]): f["staged_lines"] for f in wanted}
+        new = [f for f in wanted if (f["snapshot"], f["source_file"]) not in done]
+        newest_done = max((k[0] for k in done), default="")
+        incremental = (all(lines_now.get(k) == r["staged_lines"] for k, r in done.items())
+                       and all(f["snapshot"] > newest_done for f in new))
+        to_load = new if incremental else wanted
+        if not to_load and incremental:
+            continue
+        if spec.name not in bases:
+            bases[spec.name] = store.current_path(spec.name)
+            store.write("_stream_base", store.spark.createDataFrame(
+                list(bases.items()), BASE_SCHEMA).coalesce(1))
+        if not incremental and not to_load:
+            # every applied file of this source was withdrawn: back to the base
+            store.write(spec.name, store.read_path(spec.name, bases[spec.name]))
+        for i, f in enumerate(to_load):
+            stored = None if incremental or i > 0 else store.read_path(spec.name, bases[spec.name])
+            outcome = load_table(store, lines, spec.name, f["snapshot"], stamp(), stored=stored)
+            rows_parsed[(f["snapshot"], f["source_file"])] = outcome.rows_inserted
+    decisions = [(f["snapshot"], f["source_file"],
+                  BY_FILE[f["source_file"]].name if f["source_file"] in BY_FILE else None,
+                  applied[(f["snapshot"], f["source_file"])],
+                  rows_parsed.get((f["snapshot"], f["source_file"]), 0)
+                  if applied[(f["snapshot"], f["source_file"])] else 0,
+                  f["landed_at"], f["staged_lines"]) for f in files]
+    if {k: (r["applied"], r["staged_lines"]) for k, r in before.items()} != \
+            {(d[0], d[1]): (d[3], d[6]) for d in decisions}:
+        store.write("_feed_files", store.spark.createDataFrame(decisions, FILES_SCHEMA).coalesce(1))
+    return decided_files(store).drop("landed_at", "staged_lines")
+
+
+def refresh_stream(store: Store, feed_path: str, clock: Callable[[], str] = utc_stamp,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage all lines landed so far, then bring the tables in line with the
+    landed files. Safe to rerun: the checkpoint skips lines already staged and
+    files already applied with the same lines are not loaded again."""
+    stage_feed(store, feed_path, max_files_per_trigger=max_files_per_trigger)
     return apply_pending(store, clock)
