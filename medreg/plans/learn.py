@@ -50,7 +50,7 @@ def pack_features(presentations: DataFrame, specialites: DataFrame,
                                             F.coalesce("voies_admin", F.lit("")))))
 
 
-def rate_pipeline(max_iter: int = 50) -> Pipeline:
+def rate_pipeline(max_iter: int = 50, reg_param: float = 0.1) -> Pipeline:
     stages = []
     for c in RATE_CATEGORICALS:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
@@ -63,7 +63,7 @@ def rate_pipeline(max_iter: int = 50) -> Pipeline:
         VectorAssembler(inputCols=[f"{c}_oh" for c in RATE_CATEGORICALS]
                         + ["text_tf", "log_price", "has_price"], outputCol="features"),
         StringIndexer(inputCol="taux_remboursement", outputCol="label", handleInvalid="keep"),
-        LogisticRegression(maxIter=max_iter, regParam=0.001, family="multinomial"),
+        LogisticRegression(maxIter=max_iter, regParam=reg_param, family="multinomial"),
     ]
     return Pipeline(stages=stages)
 
