@@ -17,6 +17,7 @@ A missing or empty file logs an ``ERROR`` row and leaves the table as it was.
 from __future__ import annotations
 
 from collections.abc import Callable
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -24,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medreg.operators.numbering import number_in_order
-from medreg.operators.upsert import last_line_per_key, upsert_by_key
+from medreg.functions.columns import normalize_na
+from medreg.operators.upsert import merge_lines_by_key
 from medreg.schemas import (BY_TABLE, FEED_ENCODING, SCRAPE_LOG_SCHEMA, SOURCES,
                             STORE_TABLES, STORED_SCHEMAS, TableSpec)
-from medreg.sources.feed import parse_file_lines, select_file
+from medreg.sources.feed import select_file, split_lines
 from medreg.sources.store import Store
 
 
@@ -49,10 +51,9 @@ class LoadOutcome:
 def build_upserted(stored: DataFrame, parsed: DataFrame, spec: TableSpec, ts: str) -> DataFrame:
     """The whole new upsert table: stored rows with keys absent from the file, plus
     the last parsed line of every non-NULL key, stamped ``ts``."""
-    latest = (last_line_per_key(parsed.select("line_no", *spec.file_fields), spec.key)
-              .withColumn("updated_at", F.lit(ts))
-              .select(*[f.name for f in spec.schema.fields]))
-    return upsert_by_key(stored.select(*[f.name for f in spec.schema.fields]), latest, spec.key)
+    names = [f.name for f in spec.schema.fields]
+    lines = parsed.select("line_no", *spec.file_fields).withColumn("updated_at", F.lit(ts))
+    return merge_lines_by_key(stored.select(*names), lines, spec.key)
 
 
 def build_replaced(stored: DataFrame, parsed: DataFrame, spec: TableSpec, ts: str) -> DataFrame:
@@ -64,6 +65,26 @@ def build_replaced(stored: DataFrame, parsed: DataFrame, spec: TableSpec, ts: st
         *[f.name for f in spec.schema.fields])
 
 
+def stage_parsed(store: Store, feed: DataFrame, spec: TableSpec, snapshot: str | None,
+                 encoding: str) -> tuple[DataFrame, str]:
+    """Parse the file's raw lines once and write them to a staging folder of the
+    warehouse: every line with its blank flag, field count and layout fields.
+    Returns the kept lines (width applied) read back from the staging folder,
+    and the folder. Reading the raw lines once and cutting the lineage here keeps
+    the later counts and the table build from re-parsing."""
+    lines = split_lines(select_file(feed, spec.source_file, snapshot), encoding)
+    staged = lines.select("line_no", "blank", "n_fields",
+                          *[normalize_na(F.get("raw_fields", i)).alias(name)
+                            for i, name in enumerate(spec.file_fields)])
+    path = f"{store.warehouse}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
+    staged.write.mode("errorifexists").parquet(path)
+    back = store.spark.read.parquet(path)
+    width = back.filter(~F.col("blank")).agg(F.min_by("n_fields", "line_no").alias("width"))
+    kept = (back.filter(~F.col("blank") & (F.col("n_fields") <= width.scalar()))
+            .drop("blank", "n_fields"))
+    return kept, path
+
+
 # --------------------------------------------------------------------------- load log
 def append_log(store: Store, outcomes: list[LoadOutcome]) -> DataFrame:
     """Append load-log rows, numbering them after the log's largest id, as a new
@@ -87,8 +108,7 @@ def load_table(store: Store, feed: DataFrame, table: str, snapshot: str | None =
     table the load starts from (default: the current version)."""
     spec = BY_TABLE[table]
     ts = ts or utc_stamp()
-    parsed = parse_file_lines(select_file(feed, spec.source_file, snapshot), spec.file_fields,
-                              encoding)
+    parsed, staging = stage_parsed(store, feed, spec, snapshot, encoding)
     key_null = F.col(spec.key).isNull() if spec.mode == "upsert" else F.lit(False)
     counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(key_null).alias("null_keys")).first()
     n, null_keys = int(counts["n"]), int(counts["null_keys"])
@@ -106,6 +126,7 @@ def load_table(store: Store, feed: DataFrame, table: str, snapshot: str | None =
             message = ""
         store.write(table, new, sort_by=spec.key if spec.mode == "upsert" else None)
         outcome = LoadOutcome(table, "OK", n, message, ts)
+    store.remove_own(staging)
     if log:
         append_log(store, [outcome])
     return outcome

@@ -131,6 +131,13 @@ class Store:
         return self.spark.read.parquet(f"{self.base}/{name}.parquet")
 
     # ------------------------------------------------------------------ writing
+    def remove_own(self, path: str) -> None:
+        """Delete a working folder that this job created inside the warehouse."""
+        if not path.startswith(f"{self.warehouse}/_staging/"):
+            raise ValueError(f"not a staging folder of this store: {path}")
+        fs, hpath = hadoop_path(self.spark, path)
+        fs.delete(hpath, True)
+
     def write(self, table: str, df: DataFrame, sort_by: str | None = None) -> str:
         """Write ``df`` as the next version of ``table``; it becomes current only
         when the write commits. Returns the version path."""
