@@ -1,7 +1,8 @@
 """One-pass estimates with stated error bounds, built on Spark's sketch
-aggregates (HyperLogLog++, the quantile summary of ``percentile_approx`` and the
-frequent-items sketch of ``approx_top_k``). All of them aggregate map-side into
-fixed-size sketches, so their memory does not grow with the data."""
+aggregates (the HyperLogLog sketch of ``hll_sketch_agg``, the quantile summary
+of ``percentile_approx`` and the frequent-items sketch of ``approx_top_k``). All
+of them aggregate map-side into fixed-size sketches, so their memory does not
+grow with the data."""
 
 from __future__ import annotations
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from medreg.plans.reports import priced_packs
 
-# Relative standard deviation of the distinct-count sketch. The result promise is
-# 5% relative error; 1% standard error puts that bound five deviations away.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (2^14 buckets): relative standard error
+# about 1.04 / 2^7 = 0.8%, so the promised 5% is six deviations away.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile summary: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; its count error is about
@@ -35,7 +36,7 @@ def approx_distinct_counts(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for table in dict.fromkeys(t for t, _ in DISTINCT_TARGETS):
         columns = [c for t, c in DISTINCT_TARGETS if t == table]
-        agg = tables[table].agg(*[F.approx_count_distinct(c, DISTINCT_RSD).alias(c)
+        agg = tables[table].agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K)).alias(c)
                                   for c in columns])
         rows = agg.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
