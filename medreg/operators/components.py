@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a frame and cut its lineage, in the session's shared
-    checkpoint folder."""
+    checkpoint folder (``spark.checkpoint.dir``)."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; clustering needs a shared folder")
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 

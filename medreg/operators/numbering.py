@@ -29,8 +29,9 @@ def number_in_order(df: DataFrame, order_col: str, start: int | DataFrame = 0,
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    numbered = (with_bucket.withColumn("_rank", rank)
-                .join(F.broadcast(offsets), "_bucket"))
+    # the offsets frame has one row per bucket; the planner broadcasts it while
+    # it is small and otherwise joins on the bucket partitioning already in place
+    numbered = with_bucket.withColumn("_rank", rank).join(offsets, "_bucket")
     if isinstance(start, DataFrame):
         first = F.coalesce(start.select(F.col(start.columns[0]).cast("long")).scalar(),
                            F.lit(0).cast("long"))
