@@ -8,7 +8,7 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medreg.functions.columns import lenient_number, normalize_na
@@ -35,22 +35,38 @@ def _classified_lines(feed: DataFrame) -> DataFrame:
 
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per landed file: lines, blank, too wide, parsed, short, NA fields, null keys
-    and the file's width."""
-    c = _classified_lines(feed)
+    and the file's width.
+
+    One pass over the raw lines: lines are first combined per (file, blank, field
+    count), which keeps the lowest line number of each field count; the file's
+    width is then read off that small frame, so no line is parsed twice."""
+    c = split_lines(feed)
+    layout_len = layout_length(F.col("source_file"))
     key_pos = F.coalesce(key_position(F.col("source_file")), F.lit(0))
-    key_value = normalize_na(F.get(F.col("raw_fields"), key_pos))
-    parsed = F.col("parsed")
-    return (c.groupBy(*FILE_KEYS)
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("blank")).alias("blank_lines"),
+    key_null = normalize_na(F.get(F.col("raw_fields"), key_pos)).isNull()
+    per_count = (c.groupBy(*FILE_KEYS, "blank", "n_fields")
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.min("line_no").alias("first_line"),
+                      F.count_if(F.col("n_fields") < layout_len).alias("short"),
+                      F.sum(na_field_count(F.col("raw_fields"), F.col("n_fields"), layout_len))
+                      .alias("na"),
+                      F.count_if(key_null).alias("null_key")))
+    first_kept = F.min_by(F.when(~F.col("blank"), F.col("n_fields")),
+                          F.when(~F.col("blank"), F.col("first_line")))
+    with_width = per_count.withColumn("width", first_kept.over(Window.partitionBy(*FILE_KEYS)))
+    parsed = ~F.col("blank") & (F.col("n_fields") <= F.col("width"))
+    wide = ~F.col("blank") & (F.col("n_fields") > F.col("width"))
+    zero = F.lit(0).cast("long")
+    return (with_width.groupBy(*FILE_KEYS)
+            .agg(F.sum("lines").cast("long").alias("lines"),
+                 F.coalesce(F.sum(F.when(F.col("blank"), F.col("lines"))), zero).cast("long").alias("blank_lines"),
                  F.max("width").cast("long").alias("width"),
-                 F.count_if(F.col("wide")).alias("wide_lines"),
-                 F.count_if(parsed).alias("parsed_lines"),
-                 F.count_if(parsed & (F.col("n_fields") < F.col("layout_len"))).alias("short_lines"),
-                 F.coalesce(F.sum(F.when(parsed, na_field_count(
-                     F.col("raw_fields"), F.col("n_fields"), F.col("layout_len")))),
-                     F.lit(0).cast("long")).alias("na_fields"),
-                 F.count_if(parsed & key_value.isNull()).alias("null_key_lines")))
+                 F.coalesce(F.sum(F.when(wide, F.col("lines"))), zero).cast("long").alias("wide_lines"),
+                 F.coalesce(F.sum(F.when(parsed, F.col("lines"))), zero).cast("long").alias("parsed_lines"),
+                 F.coalesce(F.sum(F.when(parsed, F.col("short"))), zero).cast("long").alias("short_lines"),
+                 F.coalesce(F.sum(F.when(parsed, F.col("na"))), zero).cast("long").alias("na_fields"),
+                 F.coalesce(F.sum(F.when(parsed, F.col("null_key"))), zero).cast("long")
+                 .alias("null_key_lines")))
 
 
 def rejected_lines(feed: DataFrame) -> DataFrame:
