@@ -1,4 +1,4 @@
-"""Plain-Python references used by the tests: a line parser that follows the
+"""Plain-Python versions used by the tests: a line parser that follows the
 feed rules one line at a time, and result normalisation."""
 
 from __future__ import annotations

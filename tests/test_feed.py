@@ -61,7 +61,7 @@ def test_missing_file_gives_no_rows(spark):
     assert parse_feed(feed, "other", "f.txt", ["a"]).collect() == []
 
 
-def test_parse_feed_matches_reference(spark, sf001):
+def test_parse_feed_matches_line_by_line(spark, sf001):
     files = feed_files(sf001)
     feed = spark.read.parquet(f"{sf001}/feed_lines.parquet")
     for (snap, name), lines in files.items():
@@ -71,7 +71,7 @@ def test_parse_feed_matches_reference(spark, sf001):
         assert norm_rows(got) == norm_rows([(no, f) for no, f, *_ in ref["parsed"]]), name
 
 
-def test_quality_report_matches_reference(spark, sf001):
+def test_quality_report_matches_line_by_line(spark, sf001):
     files = feed_files(sf001)
     expected = []
     for (snap, name), lines in files.items():
@@ -92,7 +92,7 @@ def test_quality_report_matches_reference(spark, sf001):
         assert r["lines"] == r["blank_lines"] + r["wide_lines"] + r["parsed_lines"]
 
 
-def test_rejected_lines_match_reference(spark, sf001):
+def test_rejected_lines_match_line_by_line(spark, sf001):
     files = feed_files(sf001)
     expected = []
     for (snap, name), lines in files.items():
@@ -106,7 +106,7 @@ def test_rejected_lines_match_reference(spark, sf001):
     assert norm_rows(got) == norm_rows(expected)
 
 
-def test_duplicate_keys_match_reference(spark, sf001):
+def test_duplicate_keys_match_line_by_line(spark, sf001):
     expected = []
     for (snap, name), lines in feed_files(sf001).items():
         spec = BY_FILE[name]
@@ -133,7 +133,7 @@ def _utf8(raw: bytes) -> bool:
         return False
 
 
-def test_encoding_suspects_match_reference(spark, sf001):
+def test_encoding_suspects_match_line_by_line(spark, sf001):
     expected = []
     for (snap, name), lines in feed_files(sf001).items():
         high = [raw for _, raw in lines if any(b >= 128 for b in raw)]

@@ -1,5 +1,5 @@
 """Loads into a versioned store: the reload sequence, refresh, bootstrap,
-table creation, and the whole loaded tables against a Python reference."""
+table creation, and the whole loaded tables against rows built line by line in Python."""
 
 import datetime as dt
 
@@ -80,7 +80,7 @@ def test_loading_twice_changes_only_stamps(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("table", ["specialites", "presentations"])
-def test_upsert_matches_reference(spark, sf001, scratch, table):
+def test_upsert_matches_line_by_line(spark, sf001, scratch, table):
     spec = BY_TABLE[table]
     files = feed_files(sf001)
     snap = max(s for s, n in files if n == spec.source_file)
@@ -100,7 +100,7 @@ def test_upsert_matches_reference(spark, sf001, scratch, table):
 
 
 @pytest.mark.parametrize("table", ["generiques", "alertes"])
-def test_replace_matches_reference(spark, sf001, scratch, table):
+def test_replace_matches_line_by_line(spark, sf001, scratch, table):
     spec = BY_TABLE[table]
     files = feed_files(sf001)
     snap = max(s for s, n in files if n == spec.source_file)
