@@ -130,3 +130,24 @@ def test_empty_store(spark):
     orphans = rows(catalog.orphan_child_rows(empty["specialites"], empty))
     assert sorted(orphans) == sorted((t, 0, 0, 0, 0) for t in (
         "presentations", "compositions", "generiques", "alertes", "smr", "asmr"))
+
+
+def test_search_parameters(spark):
+    # made-up products whose names hold wildcard and escape characters
+    rows = [("10", "A%B", "X"), ("11", "A_B", "x lab"), ("12", "A\\B", "LAB x"), ("13", "AZB", None),
+            ("14", None, "X")]
+    schema = STORED_SCHEMAS["specialites"]
+    named = [{"cis": c, "denomination": d, "titulaire": t} for c, d, t in rows]
+    s = spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in named], schema)
+
+    def codes(**kw):
+        return [r["cis"] for r in reports.search_products(s, **kw).collect()]
+    assert codes(q="a\\b") == ["12"]            # backslash is an ordinary character
+    # names sort by code point: '%' < 'Z' < '\\' < '_'
+    assert codes(q="a_b") == ["10", "13", "12", "11"]   # '_' matches any one character
+    assert codes(q="%") == ["10", "13", "12", "11"]     # NULL names never match
+    assert codes(titulaire="X") == ["14", "10", "12", "11"]
+    assert codes(titulaire="") == codes()             # '' means no filter
+    assert codes(limit=-1, offset=-3) == ["14", "10", "13", "12", "11"]
+    assert codes(limit=2, offset=1) == ["10", "13"]
+    assert codes(limit=0) == []

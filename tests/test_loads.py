@@ -144,3 +144,26 @@ def test_init_tables_is_idempotent(spark, scratch):
     assert set(first) == set(STORE_TABLES) and all(c and n == 0 for c, n in first.values())
     second = {r["table_name"]: (r["created"], r["rows"]) for r in loads.init_tables(store).collect()}
     assert all(not c and n == 0 for c, n in second.values())
+
+
+def test_odd_key_lines(spark, scratch):
+    store = Store(spark, None, scratch)
+    loads.init_tables(store)
+    # made-up products: NA token and empty key are rejected, a blank-text key is a key
+    f = feed(spark, {("s1", "CIS_bdpm.txt"): [product_line("NA", "a"), product_line("", "b"),
+                                              product_line("  ", "c"), product_line("1", "d"),
+                                              b"   ", b"", product_line("1", "e")]})
+    out = loads.load_table(store, f, "specialites", "s1", "t1")
+    assert out.status == "OK" and out.rows_inserted == 5 and out.message.endswith("=2")
+    assert products(store) == [("  ", "c", "t1"), ("1", "e", "t1")]
+
+
+def test_blank_only_file_is_an_error(spark, scratch):
+    store = Store(spark, None, scratch)
+    loads.init_tables(store)
+    f = feed(spark, {("s1", "CIS_InfoImportantes.txt"): [b"", b"   ", b"\r"]})
+    out = loads.load_table(store, f, "alertes", "s1", "t1")
+    assert out.status == "ERROR" and out.rows_inserted == 0 and out.message
+    assert store.table("alertes").count() == 0
+    log = store.table("scrape_log").collect()
+    assert [(r["table_name"], r["status"]) for r in log] == [("alertes", "ERROR")]
