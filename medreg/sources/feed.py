@@ -32,7 +32,14 @@ FILE_KEYS = ["snapshot", "source_file"]
 
 def decoded_text(line: Column, encoding: str = FEED_ENCODING) -> Column:
     """The line's text, minus one trailing carriage return."""
-    return F.regexp_replace(F.decode(line, encoding), r"\r\z", "")
+    text = F.decode(line, encoding)
+    return F.when(F.endswith(text, F.lit("\r")),
+                  F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+
+
+def is_blank(text: Column) -> Column:
+    """Empty or only spaces."""
+    return F.btrim(text, F.lit(" ")) == F.lit("")
 
 
 def split_lines(lines: DataFrame, encoding: str = FEED_ENCODING) -> DataFrame:
@@ -40,7 +47,7 @@ def split_lines(lines: DataFrame, encoding: str = FEED_ENCODING) -> DataFrame:
     text = decoded_text(F.col("line"), encoding)
     return (lines
             .withColumn("text", text)
-            .withColumn("blank", F.col("text").rlike(r"\A *\z"))
+            .withColumn("blank", is_blank(F.col("text")))
             .withColumn("raw_fields", F.split(F.col("text"), "\t", -1))
             .withColumn("n_fields", F.size("raw_fields")))
 
@@ -103,11 +110,14 @@ def parse_feed(feed: DataFrame, snapshot: str, source_file: str,
 
 
 def na_field_count(raw_fields: Column, n_fields: Column, layout_len: Column) -> Column:
-    """Fields within the layout that are '' or an NA token."""
-    return F.aggregate(
-        F.slice(raw_fields, 1, F.least(n_fields, layout_len)),
-        F.lit(0).cast("long"),
-        lambda acc, x: acc + F.when(is_na(x), 1).otherwise(0).cast("long"))
+    """Fields within the layout that are '' or an NA token (plain column
+    arithmetic over the widest layout, so it stays in generated code)."""
+    widest = max(len(spec.file_fields) for spec in BY_FILE.values())
+    within = F.least(n_fields, layout_len)
+    total = F.lit(0).cast("long")
+    for i in range(widest):
+        total = total + F.when((F.lit(i) < within) & is_na(F.get(raw_fields, i)), 1).otherwise(0)
+    return total
 
 
 def layout_length(source_file: Column) -> Column:

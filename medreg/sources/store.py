@@ -83,8 +83,15 @@ class Store:
         return sorted(out)
 
     def _committed(self, table: str) -> list[int]:
-        return [v for v in self._versions(table)
-                if path_exists(self.spark, f"{self._version_path(table, v)}/_SUCCESS")]
+        """Versions whose ``_SUCCESS`` marker exists, found with one glob."""
+        fs, hpath = hadoop_path(self.spark, f"{self.warehouse}/{table}/v*/_SUCCESS")
+        found = fs.globStatus(hpath) or []
+        out = []
+        for st in found:
+            name = st.getPath().getParent().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                out.append(int(name[1:]))
+        return sorted(out)
 
     def _version_path(self, table: str, v: int) -> str:
         return f"{self.warehouse}/{table}/v{v:08d}"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from medreg.functions.columns import normalize_na
 from medreg.schemas import ALERTES, FEED_ENCODING, FEED_LINES_SCHEMA, SCRAPE_LOG_SCHEMA
-from medreg.sources.feed import decoded_text
+from medreg.sources.feed import decoded_text, is_blank
 from medreg.sources.store import Store
 from medreg.streaming.sources import parquet_stream
 
@@ -71,7 +71,7 @@ def notice_type_counts(lines: DataFrame, encoding: str = FEED_ENCODING) -> DataF
     text = decoded_text(F.col("line"), encoding)
     fields = F.split(text, "\t", -1)
     return (lines.filter(F.col("source_file") == F.lit(ALERTES.source_file))
-            .filter(~text.rlike(r"\A *\z"))
+            .filter(~is_blank(text))
             .select("snapshot", F.size(fields).alias("n_fields"),
                     normalize_na(F.get(fields, 1)).alias("type_info"), "line_no")
             .groupBy("snapshot", "n_fields", "type_info")
