@@ -38,14 +38,14 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         pulled = (edges.join(member_label, "member")
                   .groupBy("node").agg(F.min("label").alias("pulled")))
         merged = (labels.join(pulled, "node", "left")
-                  .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label")))
+                  .select("node", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("pulled", "label")).alias("label")))
         # pointer jumping: adopt the label of the label
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = (merged.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        new_labels = _cut(jumped)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                  .select("node", "old",
+                          F.least("label", F.coalesce("hop", "label")).alias("label")))
+        step = _cut(jumped.withColumn("changed", F.col("label") != F.col("old")))
+        labels = step.select("node", "label")
+        if step.filter("changed").isEmpty():
             return labels.select("node", F.col("label").alias("component"))

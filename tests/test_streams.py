@@ -4,7 +4,6 @@ micro-batching, and restarts neither lose nor double-count input."""
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from helpers import norm_rows
 from medreg.plans import feed_checks, reports
