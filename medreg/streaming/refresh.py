@@ -26,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medreg.plans.loads import load_table, utc_stamp
 from medreg.schemas import BY_FILE, FEED_LINES_SCHEMA, SOURCES
@@ -35,6 +36,12 @@ from medreg.streaming.sources import parquet_stream
 FILES_SCHEMA = ("snapshot string, source_file string, table_name string, applied boolean, "
                 "rows_parsed bigint, landed_at timestamp, staged_lines bigint")
 BASE_SCHEMA = "table_name string, path string"
+# staged lines: data columns, then the folder columns (batch id, snapshot, file)
+STAGED_SCHEMA = StructType([f for f in FEED_LINES_SCHEMA.fields
+                            if f.name not in ("snapshot", "source_file")]
+                           + [StructField("batch", LongType()),
+                              StructField("snapshot", StringType()),
+                              StructField("source_file", StringType())])
 _SOURCE_ORDER = {spec.source_file: i for i, spec in enumerate(SOURCES)}
 
 
@@ -48,7 +55,9 @@ def stage_feed(store: Store, feed_path: str, processing_time: str | None = None,
     staging = _staging(store)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        # partitioned by file, so loading one landed file reads only its folders
+        (batch.write.mode("overwrite").partitionBy("snapshot", "source_file")
+         .parquet(f"{staging}/batch={batch_id}"))
 
     lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
     writer = (lines.writeStream.foreachBatch(stage)
@@ -66,7 +75,7 @@ def staged_lines(store: Store) -> DataFrame | None:
     if not committed:
         return None
     paths = [f"{staging}/{name}" for name in committed]
-    return (store.spark.read.schema(FEED_LINES_SCHEMA).option("basePath", staging)
+    return (store.spark.read.schema(STAGED_SCHEMA).option("basePath", staging)
             .parquet(*paths).select(*FEED_LINES_SCHEMA.fieldNames()))
 
 
