@@ -335,11 +335,9 @@ def classify_alert_type(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def report_bundle_export(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Publishes the bundle of headline reports as JSON lines in the warehouse and
-    returns it as read back."""
+    """Refreshes the store from the newest landed snapshot, then publishes the
+    bundle of headline reports as JSON lines in the warehouse and returns it as
+    read back."""
     s = writable_store(spark, store_dir)
-    tables = {t: s.table(t) for t in ("specialites", "presentations", "generiques", "alertes",
-                                      "scrape_log")}
-    path = f"{s.warehouse}/exports/report_bundle"
-    bundle.write_report_bundle(bundle.report_bundle(tables), path)
+    path = bundle.refresh_and_publish(s, s.raw("feed_lines"), f"{s.warehouse}/exports/report_bundle")
     return spark.read.schema("report string, record string").json(path)

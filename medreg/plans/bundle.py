@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medreg.plans import reports
+from medreg.plans.loads import refresh_all
+from medreg.sources.store import Store
 
 
 def headline_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -47,3 +49,25 @@ def report_bundle(tables: dict[str, DataFrame]) -> DataFrame:
 def write_report_bundle(bundle: DataFrame, path: str) -> None:
     """Publish the bundle as JSON lines: one object per report row."""
     bundle.coalesce(1).write.mode("errorifexists").json(path)
+
+
+BUNDLE_TABLES = ("specialites", "presentations", "generiques", "alertes", "scrape_log")
+
+
+def publish_store_reports(store: Store, folder: str) -> str:
+    """Recompute the headline reports over the store's current tables and
+    publish them under ``folder``, in a sub-folder named after the newest load
+    stamp, so each refresh publishes once and earlier bundles stay readable.
+    Returns the bundle's folder."""
+    tables = {t: store.table(t) for t in BUNDLE_TABLES}
+    newest = tables["scrape_log"].agg(F.max("executed_at")).first()[0] or "empty"
+    path = f"{folder.rstrip('/')}/{newest.replace(':', '-')}"
+    write_report_bundle(report_bundle(tables), path)
+    return path
+
+
+def refresh_and_publish(store: Store, feed: DataFrame, folder: str,
+                        snapshot: str | None = None) -> str:
+    """A full refresh of one snapshot followed by the bundle of headline reports."""
+    refresh_all(store, feed, snapshot).collect()
+    return publish_store_reports(store, folder)

@@ -31,12 +31,15 @@ def test_product_records_round_trip(spark, sf0001):
                 assert list(rec[table][0]) == STORED_SCHEMAS[table].fieldNames()
 
 
-def test_report_bundle_round_trip(spark, sf0001):
-    tables = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in
-              ("specialites", "presentations", "generiques", "alertes", "scrape_log")}
+def test_report_bundle_round_trip(spark, sf0001, scratch):
+    from medreg.sources.store import Store
+    store = Store(spark, sf0001, scratch)
+    path = bundle.refresh_and_publish(store, store.raw("feed_lines"), f"{scratch}/bundles")
     published = {}
-    for r in jobs.report_bundle_export(spark, sf0001).collect():
+    for r in spark.read.schema("report string, record string").json(path).collect():
         published.setdefault(r["report"], []).append(json.loads(r["record"]))
+    tables = {t: store.table(t) for t in bundle.BUNDLE_TABLES}
+    assert tables["scrape_log"].count() == 257 + 7
     for name, df in bundle.headline_reports(tables).items():
         rows = [tuple(r) for r in df.collect()]
         back = [tuple(d[c] for c in df.columns) for d in published.get(name, [])]
