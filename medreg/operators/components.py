@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medreg.operators.skew import salted_lookup
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a frame and cut its lineage, in the session's shared
@@ -33,7 +35,8 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = _cut(edges.select("node", "member").distinct())
     labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        member_label = (edges.join(labels, "node")
+        # a group holding a large share of all members is a hot key: salt it
+        member_label = (salted_lookup(edges, labels, "node", spread_by="member")
                         .groupBy("member").agg(F.min("label").alias("label")))
         pulled = (edges.join(member_label, "member")
                   .groupBy("node").agg(F.min("label").alias("pulled")))

@@ -103,20 +103,25 @@ def orphan_child_rows(specialites: DataFrame, children: dict[str, DataFrame]) ->
     """Per child table: rows, rows pointing at an unknown product, distinct such
     codes, and rows without a product code.
 
-    The six children are stacked into one (table, cis) frame so the product keys
-    are shuffled once; a child with no rows still gets a row of zeros."""
+    Each child is first reduced to one row per code (with its row count), then
+    the six are stacked and joined to the product keys once; a child with no
+    rows still gets a row of zeros."""
     stacked = None
     for name in CHILD_TABLES:
-        part = children[name].select(F.lit(name).alias("table_name"), "cis")
+        # one row per (table, code) before the join: a hot code is combined map-side
+        part = (children[name].groupBy(F.lit(name).alias("table_name"), "cis")
+                .agg(F.count(F.lit(1)).alias("n")))
         stacked = part if stacked is None else stacked.unionByName(part)
     known = specialites.select("cis").distinct().withColumn("known", F.lit(True))
     flagged = stacked.join(known, "cis", "left")
     orphan = F.col("cis").isNotNull() & F.col("known").isNull()
+    zero = F.lit(0).cast("long")
     counts = flagged.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("cis"))).alias("orphan_keys"),
-        F.count_if(F.col("cis").isNull()).alias("null_cis_rows"))
+        F.sum("n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), zero).cast("long").alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col("cis").isNull(), F.col("n"))), zero).cast("long")
+        .alias("null_cis_rows"))
     names = specialites.sparkSession.createDataFrame([(n,) for n in CHILD_TABLES], "table_name string")
     return (names.join(counts, "table_name", "left")
             .select("table_name", *[F.coalesce(c, F.lit(0).cast("long")).alias(c)
@@ -204,10 +209,13 @@ SELECT * FROM (
 def lab_alert_counts(alertes: DataFrame, specialites: DataFrame) -> DataFrame:
     """Notices and products with notices per holder; orphan notices drop out."""
     holders = specialites.filter(F.col("titulaire").isNotNull()).select("cis", "titulaire")
-    return (alertes.select("cis").join(holders, "cis")
+    # one row per product before the join, so a product with many notices is
+    # combined map-side instead of loading one join task
+    per_product = alertes.groupBy("cis").agg(F.count(F.lit(1)).alias("n"))
+    return (per_product.join(holders, "cis")
             .groupBy("titulaire")
-            .agg(F.count(F.lit(1)).alias("notices"),
-                 F.count_distinct("cis").alias("products_with_notices"))
+            .agg(F.sum("n").cast("long").alias("notices"),
+                 F.count(F.lit(1)).alias("products_with_notices"))
             .orderBy(F.desc("notices"), "titulaire"))
 
 
@@ -229,11 +237,15 @@ def group_memberships(generiques: DataFrame) -> DataFrame:
 def generic_group_prices(generiques: DataFrame, presentations: DataFrame) -> DataFrame:
     """Pack price spread (count, min, max, mean) within each generic group."""
     members = group_memberships(generiques).select("id_groupe", "cis")
-    packs = priced_packs(presentations).select("cis", "prix")
-    return (members.join(packs, "cis")
+    # pack figures per product first: one row per product enters the join
+    per_product = (priced_packs(presentations)
+                   .groupBy("cis")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("prix").alias("lo"),
+                        F.max("prix").alias("hi"), F.sum("prix").alias("total")))
+    return (members.join(per_product, "cis")
             .groupBy("id_groupe")
-            .agg(F.count(F.lit(1)).alias("packs"), F.min("prix").alias("lo"),
-                 F.max("prix").alias("hi"), F.sum("prix").alias("total"))
+            .agg(F.sum("n").cast("long").alias("packs"), F.min("lo").alias("lo"),
+                 F.max("hi").alias("hi"), F.sum("total").alias("total"))
             .select("id_groupe", "packs", round_half_up("lo", 2).alias("prix_min"),
                     round_half_up("hi", 2).alias("prix_max"),
                     mean_half_up("total", "packs", 2).alias("prix_moyen"))

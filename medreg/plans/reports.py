@@ -371,11 +371,15 @@ def generic_groups(generiques: DataFrame, specialites: DataFrame, limit: int = 5
     """Largest generic groups with their label, member count and holders."""
     check_limit(limit, 200)
     holders = specialites.filter(F.col("titulaire").isNotNull()).select("cis", "titulaire")
-    rows = generiques.select("id_groupe", "libelle_groupe", "cis").join(holders, "cis", "left")
+    # one row per (group, member) before the join: repeats and a hot group are
+    # combined map-side, and the member count needs no distinct aggregation
+    members = (generiques.groupBy("id_groupe", "cis")
+               .agg(F.min("libelle_groupe").alias("libelle_groupe")))
+    rows = members.join(holders, "cis", "left")
     holders_sorted = F.array_sort(F.collect_set("titulaire"))
     return (rows.groupBy("id_groupe")
             .agg(F.min("libelle_groupe").alias("libelle_groupe"),
-                 F.count_distinct("cis").alias("nb_medicaments"),
+                 F.count("cis").alias("nb_medicaments"),
                  holders_sorted.alias("holders"))
             .select("id_groupe", "libelle_groupe", "nb_medicaments",
                     F.when(F.size("holders") > 0, F.array_join("holders", ","))
