@@ -45,7 +45,8 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                           F.least("label", F.coalesce("pulled", "label")).alias("label")))
         # pointer jumping: adopt the label of the label
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (merged.join(hop, "label", "left")
+        # the label of a large component is a hot key: salt the lookup
+        jumped = (salted_lookup(merged, hop, "label", spread_by="node", how="left")
                   .select("node", "old",
                           F.least("label", F.coalesce("hop", "label")).alias("label")))
         step = _cut(jumped.withColumn("changed", F.col("label") != F.col("old")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medreg.functions.columns import holder_key, like_contains, mean_half_up, round_half_up
+from medreg.operators.skew import salted_lookup
 from medreg.plans.reports import PRICE_VALUE_SQL, SPECIALITES_COLUMNS, priced_packs
 from medreg.schemas import CHILD_TABLES, STORED_SCHEMAS
 
@@ -270,9 +271,9 @@ def generic_substitutes(generiques: DataFrame, specialites: DataFrame,
                            F.col("type_generique").alias("substitute_type"))
     names = specialites.select(F.col("cis").alias("substitute_cis"),
                                F.col("denomination").alias("substitute_denomination"))
-    return (left.join(right, "id_groupe")
-            .filter(F.col("cis") != F.col("substitute_cis"))
-            .join(names, "substitute_cis", "left")
+    pairs = left.join(right, "id_groupe").filter(F.col("cis") != F.col("substitute_cis"))
+    # a product in many groups recurs as a substitute: salt the name lookup
+    return (salted_lookup(pairs, names, "substitute_cis", spread_by="cis", how="left")
             .select("cis", "id_groupe", "substitute_cis", "substitute_type",
                     "substitute_denomination"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medreg.functions.columns import lenient_number, present
+from medreg.operators.skew import salted_lookup
 
 RATE_CATEGORICALS = ["statut_admin", "etat_commercialisation", "agrement_collectivites",
                      "forme_pharma", "type_amm", "statut_amm", "surveillance_renforcee",
@@ -42,7 +43,8 @@ def pack_features(presentations: DataFrame, specialites: DataFrame,
         "cip13", "cis", "libelle", "statut_admin", "etat_commercialisation",
         "agrement_collectivites", "taux_remboursement", "prix_sans_honoraires")
     price = lenient_number("prix_sans_honoraires").cast("double")
-    return (packs.join(products, "cis", "left").join(members, "cis", "left")
+    return (salted_lookup(packs, products, "cis", spread_by="cip13", how="left")
+            .join(members, "cis", "left")
             .withColumn("in_group", F.coalesce("member", F.lit("no")))
             .withColumn("log_price", F.log1p(F.greatest(F.coalesce(price, F.lit(0.0)), F.lit(0.0))))
             .withColumn("has_price", F.when(price.isNotNull(), 1.0).otherwise(0.0))

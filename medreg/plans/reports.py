@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from medreg.functions.columns import (four_digit_year_at_least, lenient_number, like_contains,
                                       mean_half_up, pct_half_up, present, round_half_up,
                                       year_text)
+from medreg.operators.skew import salted_lookup
 
 COMMERCIALISED = "Commercialisée"
 WITH_GENERICS = "Développe des génériques"
@@ -340,7 +341,8 @@ def latest_alerts(alertes: DataFrame, specialites: DataFrame, limit: int = 100)
         wanted = product_cols.join(F.broadcast(top.select("cis")), "cis", "left_semi")
         joined = top.join(F.broadcast(wanted), "cis", "left")
     else:
-        joined = alerts.join(product_cols, "cis", "left")
+        # every notice: a product with many notices is a hot key, salt the lookup
+        joined = salted_lookup(alerts, product_cols, "cis", spread_by="id", how="left")
     return joined.select("id", "cis", "type_info", "lien_html", "updated_at", "denomination",
                          "titulaire", "etat_commercialisation").orderBy(F.desc("id"))
 
