@@ -22,13 +22,6 @@ def last_line_per_key(parsed: DataFrame, key: str, order_col: str = "line_no") -
             .select(key, "_last.*"))
 
 
-def upsert_by_key(stored: DataFrame, latest: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key is absent from ``latest``, plus all of ``latest``.
-    ``latest`` must be unique on ``key`` and have the stored columns."""
-    kept = stored.join(latest.select(key), key, "left_anti")
-    return kept.unionByName(latest.select(*stored.columns))
-
-
 def merge_lines_by_key(stored: DataFrame, lines: DataFrame, key: str,
                        order_col: str = "line_no") -> DataFrame:
     """The upsert in one aggregation: stored rows and file lines (NULL keys
@@ -37,8 +30,8 @@ def merge_lines_by_key(stored: DataFrame, lines: DataFrame, key: str,
     stored row; a key in the file takes its last line whole. ``lines`` has the
     stored columns plus ``order_col``.
 
-    One shuffle over stored rows and lines, combined map-side, replaces the
-    deduplication, anti-join and union of ``last_line_per_key`` + ``upsert_by_key``."""
+    One shuffle over stored rows and lines, combined map-side; no separate
+    deduplication, anti-join and union."""
     cols = stored.columns
     others = [c for c in cols if c != key]
     rank = F.struct(F.col("_from_file"), F.col(order_col))
