@@ -115,6 +115,8 @@ def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFra
     before = {(r["snapshot"], r["source_file"]): r for r in decided_files(store).collect()}
     bases = {r["table_name"]: r["path"] for r in _small_table(store, "_stream_base", BASE_SCHEMA).collect()}
     rows_parsed = {k: (r["rows_parsed"] if r["applied"] else 0) for k, r in before.items()}
+    recorded = {k: (r["snapshot"], r["source_file"], r["table_name"], r["applied"],
+                    r["rows_parsed"], r["landed_at"], r["staged_lines"]) for k, r in before.items()}
     last = ""
 
     def stamp() -> str:
@@ -122,6 +124,23 @@ def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFra
         last = max(clock(), last)
         return last
 
+    def record(source_files: list) -> None:
+        """Write the decisions of these files, so a restart after this point does
+        not load them again."""
+        changed = False
+        for f in source_files:
+            key = (f["snapshot"], f["source_file"])
+            spec = BY_FILE.get(f["source_file"])
+            row = (f["snapshot"], f["source_file"], spec.name if spec else None, applied[key],
+                   rows_parsed.get(key, 0) if applied[key] else 0, f["landed_at"],
+                   f["staged_lines"])
+            if recorded.get(key) != row:
+                recorded[key] = row
+                changed = True
+        if changed:
+            store.write("_feed_files", store.spark.createDataFrame(
+                list(recorded.values()), FILES_SCHEMA).coalesce(1))
+
     for spec in SOURCES:
         mine = sorted((f for f in files if f["source_file"] == spec.source_file),
                       key=lambda f: f["snapshot"])
@@ -133,28 +152,20 @@ def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFra
         incremental = (all(lines_now.get(k) == r["staged_lines"] for k, r in done.items())
                        and all(f["snapshot"] > newest_done for f in new))
         to_load = new if incremental else wanted
-        if not to_load and incremental:
-            continue
-        if spec.name not in bases:
-            bases[spec.name] = store.current_path(spec.name)
-            store.write("_stream_base", store.spark.createDataFrame(
-                list(bases.items()), BASE_SCHEMA).coalesce(1))
-        if not incremental and not to_load:
-            # every applied file of this source was withdrawn: back to the base
-            store.write(spec.name, store.read_path(spec.name, bases[spec.name]))
-        for i, f in enumerate(to_load):
-            stored = None if incremental or i > 0 else store.read_path(spec.name, bases[spec.name])
-            outcome = load_table(store, lines, spec.name, f["snapshot"], stamp(), stored=stored)
-            rows_parsed[(f["snapshot"], f["source_file"])] = outcome.rows_inserted
-    decisions = [(f["snapshot"], f["source_file"],
-                  BY_FILE[f["source_file"]].name if f["source_file"] in BY_FILE else None,
-                  applied[(f["snapshot"], f["source_file"])],
-                  rows_parsed.get((f["snapshot"], f["source_file"]), 0)
-                  if applied[(f["snapshot"], f["source_file"])] else 0,
-                  f["landed_at"], f["staged_lines"]) for f in files]
-    if {k: (r["applied"], r["staged_lines"]) for k, r in before.items()} != \
-            {(d[0], d[1]): (d[3], d[6]) for d in decisions}:
-        store.write("_feed_files", store.spark.createDataFrame(decisions, FILES_SCHEMA).coalesce(1))
+        if to_load or not incremental:
+            if spec.name not in bases:
+                bases[spec.name] = store.current_path(spec.name)
+                store.write("_stream_base", store.spark.createDataFrame(
+                    list(bases.items()), BASE_SCHEMA).coalesce(1))
+            if not incremental and not to_load:
+                # every applied file of this source was withdrawn: back to the base
+                store.write(spec.name, store.read_path(spec.name, bases[spec.name]))
+            for i, f in enumerate(to_load):
+                stored = None if incremental or i > 0 else store.read_path(spec.name, bases[spec.name])
+                outcome = load_table(store, lines, spec.name, f["snapshot"], stamp(), stored=stored)
+                rows_parsed[(f["snapshot"], f["source_file"])] = outcome.rows_inserted
+        record(mine)
+    record([f for f in files if f["source_file"] not in BY_FILE])
     return decided_files(store).drop("landed_at", "staged_lines")
 
 

@@ -4,6 +4,7 @@ micro-batching, and restarts neither lose nor double-count input."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import norm_rows
 from medreg.plans import feed_checks, reports
@@ -97,3 +98,26 @@ def test_refresh_stream_restart_and_replay(spark, sf001, scratch):
             last[r["table_name"]] = (r["rows_inserted"], r["status"], r["message"])
         return last
     assert newest(store) == newest(other)
+
+
+def test_refresh_stream_resumes_after_a_failed_load(spark, sf001, scratch, monkeypatch):
+    store = Store(spark, sf001, f"{scratch}/store")
+    real = refresh.load_table
+    calls = []
+
+    def failing_once(st, lines, table, *args, **kwargs):
+        calls.append(table)
+        if table == "generiques" and calls.count("generiques") == 1:
+            raise RuntimeError("executor lost")  # made-up failure for the test
+        return real(st, lines, table, *args, **kwargs)
+
+    monkeypatch.setattr(refresh, "load_table", failing_once)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_stream(store, f"{sf001}/feed_lines.parquet")
+    refresh.refresh_stream(store, f"{sf001}/feed_lines.parquet")
+    # products and packs were recorded before the failure and are not loaded again
+    assert calls.count("specialites") == 1 and calls.count("presentations") == 1
+    assert calls.count("generiques") == 2 and calls.count("alertes") == 1
+    log = store.table("scrape_log").filter("id > 257").collect()
+    assert sorted(r["table_name"] for r in log) == ["alertes", "generiques", "presentations",
+                                                    "specialites"]
