@@ -45,13 +45,15 @@ def overview_kpis(spark: SparkSession, store_dir: str) -> DataFrame:
                                  s.table("presentations"), s.table("scrape_log"))
 
 
-def search_products(spark: SparkSession, store_dir: str) -> DataFrame:
-    return reports.search_products(open_store(spark, store_dir).table("specialites"))
+def search_products(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: q, statut, etat, titulaire, limit, offset."""
+    return reports.search_products(open_store(spark, store_dir).table("specialites"), **params)
 
 
-def lab_generic_ratio(spark: SparkSession, store_dir: str) -> DataFrame:
+def lab_generic_ratio(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: top."""
     s = open_store(spark, store_dir)
-    return reports.lab_generic_ratio(s.table("specialites"), s.table("generiques"))
+    return reports.lab_generic_ratio(s.table("specialites"), s.table("generiques"), **params)
 
 
 def lab_generic_split(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -63,12 +65,14 @@ def approvals_by_year(spark: SparkSession, store_dir: str) -> DataFrame:
     return reports.approvals_by_year(open_store(spark, store_dir).table("specialites"))
 
 
-def top_labs(spark: SparkSession, store_dir: str) -> DataFrame:
-    return reports.top_labs(open_store(spark, store_dir).table("specialites"))
+def top_labs(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: top_labos."""
+    return reports.top_labs(open_store(spark, store_dir).table("specialites"), **params)
 
 
-def approvals_by_lab_year(spark: SparkSession, store_dir: str) -> DataFrame:
-    return reports.approvals_by_lab_year(open_store(spark, store_dir).table("specialites"))
+def approvals_by_lab_year(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: top_labos."""
+    return reports.approvals_by_lab_year(open_store(spark, store_dir).table("specialites"), **params)
 
 
 def products_by_form(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -87,22 +91,25 @@ def price_stats_by_rate(spark: SparkSession, store_dir: str) -> DataFrame:
     return reports.price_stats_by_rate(open_store(spark, store_dir).table("presentations"))
 
 
-def latest_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
+def latest_alerts(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: limit."""
     s = open_store(spark, store_dir)
-    return reports.latest_alerts(s.table("alertes"), s.table("specialites"))
+    return reports.latest_alerts(s.table("alertes"), s.table("specialites"), **params)
 
 
 def alerts_by_type(spark: SparkSession, store_dir: str) -> DataFrame:
     return reports.alerts_by_type(open_store(spark, store_dir).table("alertes"))
 
 
-def generic_groups(spark: SparkSession, store_dir: str) -> DataFrame:
+def generic_groups(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: limit."""
     s = open_store(spark, store_dir)
-    return reports.generic_groups(s.table("generiques"), s.table("specialites"))
+    return reports.generic_groups(s.table("generiques"), s.table("specialites"), **params)
 
 
-def load_history(spark: SparkSession, store_dir: str) -> DataFrame:
-    return reports.load_history(open_store(spark, store_dir).table("scrape_log"))
+def load_history(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: limit."""
+    return reports.load_history(open_store(spark, store_dir).table("scrape_log"), **params)
 
 
 def load_freshness(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -110,9 +117,10 @@ def load_freshness(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- catalogue
-def product_detail(spark: SparkSession, store_dir: str) -> DataFrame:
+def product_detail(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: cis (one code or a list; all products by default)."""
     s = open_store(spark, store_dir)
-    return catalog.product_detail(s.table("specialites"), _children(s))
+    return catalog.product_detail(s.table("specialites"), _children(s), **params)
 
 
 def export_product_records(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -163,9 +171,10 @@ def generic_group_prices(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalog.generic_group_prices(s.table("generiques"), s.table("presentations"))
 
 
-def generic_substitutes(spark: SparkSession, store_dir: str) -> DataFrame:
+def generic_substitutes(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameter: cis (one code or a list; all products by default)."""
     s = open_store(spark, store_dir)
-    return catalog.generic_substitutes(s.table("generiques"), s.table("specialites"))
+    return catalog.generic_substitutes(s.table("generiques"), s.table("specialites"), **params)
 
 
 def holder_name_variants(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -177,11 +186,13 @@ def _feed(spark: SparkSession, store_dir: str) -> DataFrame:
     return open_store(spark, store_dir).raw("feed_lines")
 
 
-def parse_feed(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The newest products file, parsed with the products layout."""
+def parse_feed(spark: SparkSession, store_dir: str, snapshot: str | None = None,
+               source_file: str = schemas.SPECIALITES.source_file,
+               encoding: str = schemas.FEED_ENCODING) -> DataFrame:
+    """One landed file parsed with its layout; by default the newest products file."""
     feed = _feed(spark, store_dir)
-    spec = schemas.SPECIALITES
-    return feed_source.parse_feed(feed, None, spec.source_file, spec.file_fields)
+    layout = schemas.BY_FILE[source_file].file_fields
+    return feed_source.parse_feed(feed, snapshot, source_file, layout, encoding)
 
 
 def feed_quality_report(spark: SparkSession, store_dir: str) -> DataFrame:
