@@ -215,70 +215,83 @@ def encoding_suspects(spark: SparkSession, store_dir: str) -> DataFrame:
     return feed_checks.encoding_suspects(_feed(spark, store_dir))
 
 
-def product_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+def product_changes(spark: SparkSession, store_dir: str, snapshot: str | None = None) -> DataFrame:
     s = open_store(spark, store_dir)
-    return feed_checks.product_changes(s.table("specialites"), s.raw("feed_lines"))
+    return feed_checks.product_changes(s.table("specialites"), s.raw("feed_lines"),
+                                      snapshot)
 
 
-def upsert_change_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+def upsert_change_summary(spark: SparkSession, store_dir: str,
+                          snapshot: str | None = None) -> DataFrame:
     s = open_store(spark, store_dir)
     return feed_checks.upsert_change_summary(s.table("specialites"), s.table("presentations"),
-                                             s.raw("feed_lines"))
+                                             s.raw("feed_lines"), snapshot)
 
 
-def pack_price_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+def pack_price_changes(spark: SparkSession, store_dir: str, snapshot: str | None = None) -> DataFrame:
     s = open_store(spark, store_dir)
-    return feed_checks.pack_price_changes(s.table("presentations"), s.raw("feed_lines"))
+    return feed_checks.pack_price_changes(s.table("presentations"), s.raw("feed_lines"),
+                                      snapshot)
 
 
-def group_membership_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+def group_membership_changes(spark: SparkSession, store_dir: str, snapshot: str | None = None) -> DataFrame:
     s = open_store(spark, store_dir)
-    return feed_checks.group_membership_changes(s.table("generiques"), s.raw("feed_lines"))
+    return feed_checks.group_membership_changes(s.table("generiques"), s.raw("feed_lines"),
+                                      snapshot)
 
 
-def alert_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+def alert_changes(spark: SparkSession, store_dir: str, snapshot: str | None = None) -> DataFrame:
     s = open_store(spark, store_dir)
-    return feed_checks.alert_changes(s.table("alertes"), s.raw("feed_lines"))
+    return feed_checks.alert_changes(s.table("alertes"), s.raw("feed_lines"),
+                                      snapshot)
 
 
 # --------------------------------------------------------------------------- loads
-def _load(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+def _load(spark: SparkSession, store_dir: str, table: str, snapshot: str | None = None,
+          ts: str | None = None) -> DataFrame:
     store = writable_store(spark, store_dir)
-    loads.load_table(store, store.raw("feed_lines"), table)
+    loads.load_table(store, store.raw("feed_lines"), table, snapshot, ts)
     return store.table(table)
 
 
-def load_specialites(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "specialites")
+def load_specialites(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "specialites", **params)
 
 
-def load_presentations(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "presentations")
+def load_presentations(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "presentations", **params)
 
 
-def load_compositions(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "compositions")
+def load_compositions(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "compositions", **params)
 
 
-def load_generiques(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "generiques")
+def load_generiques(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "generiques", **params)
 
 
-def load_alertes(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "alertes")
+def load_alertes(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "alertes", **params)
 
 
-def load_smr(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "smr")
+def load_smr(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "smr", **params)
 
 
-def load_asmr(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _load(spark, store_dir, "asmr")
+def load_asmr(spark: SparkSession, store_dir: str, **params) -> DataFrame:
+    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    return _load(spark, store_dir, "asmr", **params)
 
 
-def refresh_all(spark: SparkSession, store_dir: str) -> DataFrame:
+def refresh_all(spark: SparkSession, store_dir: str, snapshot: str | None = None) -> DataFrame:
     store = writable_store(spark, store_dir)
-    return loads.refresh_all(store, store.raw("feed_lines"))
+    return loads.refresh_all(store, store.raw("feed_lines"), snapshot)
 
 
 def init_tables(spark: SparkSession, store_dir: str) -> DataFrame:
