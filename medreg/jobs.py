@@ -248,44 +248,51 @@ def alert_changes(spark: SparkSession, store_dir: str, snapshot: str | None = No
 
 # --------------------------------------------------------------------------- loads
 def _load(spark: SparkSession, store_dir: str, table: str, snapshot: str | None = None,
-          ts: str | None = None) -> DataFrame:
+          ts: str | None = None, encoding: str = schemas.FEED_ENCODING) -> DataFrame:
     store = writable_store(spark, store_dir)
-    loads.load_table(store, store.raw("feed_lines"), table, snapshot, ts)
+    loads.load_table(store, store.raw("feed_lines"), table, snapshot, ts, encoding)
     return store.table(table)
 
 
 def load_specialites(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "specialites", **params)
 
 
 def load_presentations(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "presentations", **params)
 
 
 def load_compositions(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "compositions", **params)
 
 
 def load_generiques(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "generiques", **params)
 
 
 def load_alertes(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "alertes", **params)
 
 
 def load_smr(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "smr", **params)
 
 
 def load_asmr(spark: SparkSession, store_dir: str, **params) -> DataFrame:
-    """Parameters: snapshot (default: newest with the file), ts (default: now)."""
+    """Parameters: snapshot (default: newest with the file), ts (default: now),
+    encoding (default: latin-1)."""
     return _load(spark, store_dir, "asmr", **params)
 
 
