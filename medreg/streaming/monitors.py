@@ -12,6 +12,7 @@ into micro-batches because every aggregate is order-free (counts, minimums).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from medreg.functions.columns import normalize_na
@@ -22,19 +23,20 @@ from medreg.streaming.sources import parquet_stream
 
 
 def _run_complete(store: Store, aggregated: DataFrame, table: str, name: str,
-                  processing_time: str | None = None) -> None:
+                  processing_time: str | None = None) -> StreamingQuery | None:
     """Run a complete-mode aggregation, writing each batch's full result as the
     next version of ``table``. Without ``processing_time`` the query processes all
-    available input and stops (``availableNow``)."""
+    available input and stops (``availableNow``); with it, the running query is
+    returned."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write(table, batch.coalesce(1))
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{store.warehouse}/_checkpoints/{name}"))
     if processing_time:
-        writer.trigger(processingTime=processing_time).start()
-        return
+        return writer.trigger(processingTime=processing_time).start()
     writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 # --------------------------------------------------------------------------- arrivals
@@ -54,10 +56,18 @@ def with_late_flag(files: DataFrame) -> DataFrame:
 
 
 def feed_arrival_monitor(store: Store, feed_path: str, processing_time: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines and arrival time per landed file, and whether it landed late."""
+                         max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
+    """Lines and arrival time per landed file, and whether it landed late. With
+    ``processing_time`` the running query is returned; ``feed_arrivals`` reads
+    its latest result."""
     lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
-    _run_complete(store, arrival_counts(lines), "feed_arrivals", "feed_arrivals", processing_time)
+    query = _run_complete(store, arrival_counts(lines), "feed_arrivals", "feed_arrivals",
+                          processing_time)
+    return query if query is not None else feed_arrivals(store)
+
+
+def feed_arrivals(store: Store) -> DataFrame:
+    """The monitor's latest published result."""
     return with_late_flag(store.table("feed_arrivals")).select(
         "snapshot", "source_file", "lines", "landed_at", "late")
 
@@ -87,11 +97,18 @@ def finish_notice_counts(partial: DataFrame) -> DataFrame:
 
 
 def alert_feed_counts_stream(store: Store, feed_path: str, processing_time: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parsed notice lines per snapshot and notice type."""
+                             max_files_per_trigger: int | None = None
+                             ) -> DataFrame | StreamingQuery:
+    """Parsed notice lines per snapshot and notice type (the running query with
+    ``processing_time``; ``notice_counts`` reads its latest result)."""
     lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
-    _run_complete(store, notice_type_counts(lines), "notice_type_counts", "notice_type_counts",
-                  processing_time)
+    query = _run_complete(store, notice_type_counts(lines), "notice_type_counts",
+                          "notice_type_counts", processing_time)
+    return query if query is not None else notice_counts(store)
+
+
+def notice_counts(store: Store) -> DataFrame:
+    """The notice counts as of the latest published batch."""
     return finish_notice_counts(store.table("notice_type_counts"))
 
 
@@ -108,10 +125,17 @@ def load_health(log: DataFrame) -> DataFrame:
 
 
 def load_failure_stream(store: Store, log_path: str, processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per table: last good load, latest attempt, failures and attempts."""
+                        max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
+    """Per table: last good load, latest attempt, failures and attempts (the
+    running query with ``processing_time``; ``load_health_result`` reads its
+    latest result)."""
     log = parquet_stream(store.spark, log_path, SCRAPE_LOG_SCHEMA, max_files_per_trigger)
-    _run_complete(store, load_health(log), "load_health", "load_health", processing_time)
+    query = _run_complete(store, load_health(log), "load_health", "load_health", processing_time)
+    return query if query is not None else load_health_result(store)
+
+
+def load_health_result(store: Store) -> DataFrame:
+    """Per-table load health as of the latest published batch."""
     return store.table("load_health").select(
         "table_name", "last_ok", F.col("_latest.status").alias("last_status"),
         F.col("_latest.executed_at").alias("last_attempt"), "failures", "attempts")

@@ -26,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medreg.plans.loads import load_table, utc_stamp
@@ -50,22 +51,29 @@ def _staging(store: Store) -> str:
 
 
 def stage_feed(store: Store, feed_path: str, processing_time: str | None = None,
-               max_files_per_trigger: int | None = None) -> None:
-    """Stage landed lines into the store, exactly once per micro-batch."""
+               max_files_per_trigger: int | None = None,
+               clock: Callable[[], str] = utc_stamp) -> StreamingQuery | None:
+    """Stage landed lines into the store, exactly once per micro-batch. With
+    ``processing_time`` the query keeps running, applies files after every
+    micro-batch and is returned; otherwise it stages what has landed and stops."""
     staging = _staging(store)
 
     def stage(batch: DataFrame, batch_id: int) -> None:
         # partitioned by file, so loading one landed file reads only its folders
         (batch.write.mode("overwrite").partitionBy("snapshot", "source_file")
          .parquet(f"{staging}/batch={batch_id}"))
+        if processing_time:
+            # safe per batch: a file that gets more lines later is reloaded from
+            # the table's pre-stream version
+            apply_pending(store, clock)
 
     lines = parquet_stream(store.spark, feed_path, FEED_LINES_SCHEMA, max_files_per_trigger)
     writer = (lines.writeStream.foreachBatch(stage)
               .option("checkpointLocation", f"{store.warehouse}/_checkpoints/feed_staging"))
     if processing_time:
-        writer.trigger(processingTime=processing_time).start()
-        return
+        return writer.trigger(processingTime=processing_time).start()
     writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def staged_lines(store: Store) -> DataFrame | None:

@@ -121,3 +121,24 @@ def test_refresh_stream_resumes_after_a_failed_load(spark, sf001, scratch, monke
     log = store.table("scrape_log").filter("id > 257").collect()
     assert sorted(r["table_name"] for r in log) == ["alertes", "generiques", "presentations",
                                                     "specialites"]
+
+
+def test_continuous_monitor_and_refresh(spark, sf001, scratch):
+    feed_dir = f"{scratch}/feed"
+    split_parquet(f"{sf001}/feed_lines.parquet", feed_dir, 4, first=2)
+    store = Store(spark, sf001, f"{scratch}/store")
+    monitor = monitors.feed_arrival_monitor(store, feed_dir, processing_time="1 second")
+    staging = refresh.stage_feed(store, feed_dir, processing_time="1 second")
+    try:
+        monitor.processAllAvailable()
+        staging.processAllAvailable()
+        split_parquet(f"{sf001}/feed_lines.parquet", feed_dir, 4)
+        monitor.processAllAvailable()
+        staging.processAllAvailable()
+    finally:
+        monitor.stop()
+        staging.stop()
+    assert norm_rows(monitors.feed_arrivals(store).collect()) == norm_rows(batch_arrivals(spark, sf001))
+    other = Store(spark, sf001, f"{scratch}/other")
+    refresh.refresh_stream(other, f"{sf001}/feed_lines.parquet")
+    assert _tables(store) == _tables(other)
