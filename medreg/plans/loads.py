@@ -86,9 +86,15 @@ def stage_parsed(store: Store, feed: DataFrame, spec: TableSpec, snapshot: str |
 
 
 # --------------------------------------------------------------------------- load log
+LOG_APPENDS = "_log_appends"
+
+
 def append_log(store: Store, outcomes: list[LoadOutcome]) -> DataFrame:
     """Append load-log rows, numbering them after the log's largest id, as a new
-    version of the log. Returns the appended rows."""
+    version of the log. The new rows alone are also written to the append-only
+    folder ``<warehouse>/_log_appends``, which a file stream can follow
+    (``load_failure_stream``) without reading earlier rows again. Returns the
+    appended rows."""
     log = store.table("scrape_log")
     spark = store.spark
     start = log.agg(F.max("id")).first()[0] or 0
@@ -96,6 +102,7 @@ def append_log(store: Store, outcomes: list[LoadOutcome]) -> DataFrame:
             for i, o in enumerate(outcomes)]
     new = spark.createDataFrame(rows, SCRAPE_LOG_SCHEMA)
     store.write("scrape_log", log.unionByName(new).coalesce(1))
+    new.coalesce(1).write.mode("append").parquet(f"{store.warehouse}/{LOG_APPENDS}")
     return new
 
 

@@ -142,3 +142,17 @@ def test_continuous_monitor_and_refresh(spark, sf001, scratch):
     other = Store(spark, sf001, f"{scratch}/other")
     refresh.refresh_stream(other, f"{sf001}/feed_lines.parquet")
     assert _tables(store) == _tables(other)
+
+
+def test_load_failure_stream_follows_store_appends(spark, sf001, scratch):
+    from medreg.plans import loads
+    store = Store(spark, None, f"{scratch}/store")
+    fl = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    loads.refresh_all(store, fl)
+    follow = f"{store.warehouse}/{loads.LOG_APPENDS}"
+    first = monitors.load_failure_stream(store, follow).collect()
+    loads.load_table(store, fl, "alertes")
+    got = monitors.load_failure_stream(store, follow).collect()
+    expected = reports.load_freshness(store.table("scrape_log")).collect()
+    assert len(first) == 7
+    assert norm_rows(got) == norm_rows(expected)
