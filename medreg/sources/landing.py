@@ -22,13 +22,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _with_source(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("value").cast("binary").alias("line"),
+                        F.col("_metadata.file_path").alias("path"),
+                        F.col("_metadata.file_block_start").alias("block_start"),
+                        F.col("_metadata.file_modification_time").alias("landed_at"))
+
+
 def read_landed_files(spark: SparkSession, landing: str, pattern: str = "*/*.txt") -> DataFrame:
-    raw = (spark.read.option("lineSep", "\n").text(f"{landing.rstrip('/')}/{pattern}")
-           .select(F.col("value").cast("binary").alias("line"),
-                   F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.col("_metadata.file_modification_time").alias("landed_at"))
-           .withColumn("_pos", F.monotonically_increasing_id()))
+    """Every line of the text files under ``landing`` as landed feed lines."""
+    raw = _with_source(spark.read.option("lineSep", "\n").text(f"{landing.rstrip('/')}/{pattern}"))
+    return number_lines(raw)
+
+
+def landing_stream(spark: SparkSession, landing: str, pattern: str = "*/*.txt",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over the landing folder: raw lines with their file and split,
+    to be numbered with ``number_lines`` inside each micro-batch (a file is read
+    whole within one micro-batch)."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _with_source(reader.text(f"{landing.rstrip('/')}/{pattern}"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Landed feed lines from raw lines with ``path``, ``block_start`` and
+    ``landed_at``: ``line_no`` from the split offset plus the position in the split."""
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     first = raw.groupBy("path", "block_start").agg(F.min("_pos").alias("_first"))
     parts = F.split(F.col("path"), "/")
     return (raw.join(first, ["path", "block_start"])

@@ -31,6 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medreg.plans.loads import load_table, utc_stamp
 from medreg.schemas import BY_FILE, FEED_LINES_SCHEMA, SOURCES
+from medreg.sources.landing import landing_stream, number_lines
 from medreg.sources.store import Store, list_children, path_exists
 from medreg.streaming.sources import parquet_stream
 
@@ -177,6 +178,36 @@ def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFra
     return decided_files(store).drop("landed_at", "staged_lines")
 
 
+def stage_landing(store: Store, landing: str, processing_time: str | None = None,
+                  max_files_per_trigger: int | None = None,
+                  clock: Callable[[], str] = utc_stamp) -> StreamingQuery | None:
+    """Like ``stage_feed``, from published text files in a landing folder
+    (``<landing>/<snapshot>/<file>``): each micro-batch numbers its lines, stages
+    them and, in continuous mode, applies the new files."""
+    staging = _staging(store)
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        (number_lines(batch).write.mode("overwrite").partitionBy("snapshot", "source_file")
+         .parquet(f"{staging}/batch={batch_id}"))
+        if processing_time:
+            apply_pending(store, clock)
+
+    lines = landing_stream(store.spark, landing, max_files_per_trigger=max_files_per_trigger)
+    writer = (lines.writeStream.foreachBatch(stage)
+              .option("checkpointLocation", f"{store.warehouse}/_checkpoints/landing_staging"))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
+
+
+def refresh_from_landing(store: Store, landing: str, clock: Callable[[], str] = utc_stamp,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stage the text files landed so far, then bring the tables in line with them."""
+    stage_landing(store, landing, max_files_per_trigger=max_files_per_trigger, clock=clock)
+    return apply_pending(store, clock)
+
+
 def refresh_stream(store: Store, feed_path: str, clock: Callable[[], str] = utc_stamp,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage all lines landed so far, then bring the tables in line with the

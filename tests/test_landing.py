@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from helpers import norm_rows
 from medreg.schemas import BY_FILE
 from medreg.sources.feed import parse_feed
 from medreg.sources.landing import read_landed_files
@@ -73,3 +74,29 @@ def test_landed_registry_file_loads_like_feed_lines(spark, scratch, sf001):
     got = [r["fields"] for r in parse_feed(landed, "2026-12-30", spec.source_file).orderBy("line_no").collect()]
     exp = [r["fields"] for r in parse_feed(stored, "2026-12-30", spec.source_file).orderBy("line_no").collect()]
     assert got == exp
+
+
+def test_refresh_from_landing_equals_refresh_from_feed_lines(spark, scratch, sf001):
+    import pyarrow.parquet as pq
+    from medreg.sources.store import Store
+    from medreg.streaming import refresh
+    root = f"{scratch}/landing"
+    files = {}
+    for r in pq.read_table(f"{sf001}/feed_lines.parquet").to_pylist():
+        files.setdefault((r["snapshot"], r["source_file"]), []).append((r["line_no"], r["line"]))
+    for snap, name in sorted(files):
+        os.makedirs(f"{root}/{snap}", exist_ok=True)
+        with open(f"{root}/{snap}/{name}", "wb") as f:
+            f.write(b"".join(line + b"\n" for _, line in sorted(files[(snap, name)])))
+    # landing times follow the stored feed: the older notices file lands last
+    os.utime(f"{root}/2026-11-27/CIS_InfoImportantes.txt", (2_000_000_000, 2_000_000_000))
+    from_text = Store(spark, sf001, f"{scratch}/text")
+    decided = refresh.refresh_from_landing(from_text, root, max_files_per_trigger=2).collect()
+    from_feed = Store(spark, sf001, f"{scratch}/feed")
+    refresh.refresh_stream(from_feed, f"{sf001}/feed_lines.parquet")
+    applied = {(r["snapshot"], r["source_file"]): r["applied"] for r in decided}
+    assert applied[("2026-11-27", "CIS_InfoImportantes.txt")] is False
+    for t in ("specialites", "presentations", "generiques", "alertes"):
+        a = norm_rows(from_text.table(t).drop("updated_at").collect())
+        b = norm_rows(from_feed.table(t).drop("updated_at").collect())
+        assert a == b, t
