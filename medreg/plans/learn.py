@@ -4,7 +4,8 @@ applied on the cluster.
 * ``predict_reimbursement_rate``: a multinomial logistic regression learns the
   rate label of packs from pack and product attributes (pack text, status,
   marketing state, approval for hospitals, price, form, routes, procedure,
-  generic membership) and proposes a rate for packs that have none.
+  generic membership, the most frequent rate of the product's other packs) and
+  proposes a rate for packs that have none.
 * ``classify_alert_type``: a multinomial logistic regression over TF-IDF
   features of the notice link text learns the notice type and assigns one to
   notices without a type.
@@ -29,7 +30,26 @@ from medreg.operators.skew import salted_lookup
 
 RATE_CATEGORICALS = ["statut_admin", "etat_commercialisation", "agrement_collectivites",
                      "forme_pharma", "type_amm", "statut_amm", "surveillance_renforcee",
-                     "in_group"]
+                     "in_group", "sibling_rate"]
+
+
+def sibling_rates(packs: DataFrame) -> DataFrame:
+    """Per pack, the most frequent rate among the other packs of its product
+    (its own rate left out), NULL when no other pack has a rate.
+
+    Rates are counted per (product, rate) first; each pack then meets the few
+    rate counts of its product through a salted lookup, so a product with many
+    packs does not load one task."""
+    rated = packs.filter(present("taux_remboursement"))
+    counts = rated.groupBy("cis", F.col("taux_remboursement").alias("rate")).agg(
+        F.count(F.lit(1)).alias("n"))
+    own = F.when(F.col("rate") == F.col("taux_remboursement"), 1).otherwise(0)
+    others = F.col("n") - own
+    return (salted_lookup(packs.select("cip13", "cis", "taux_remboursement"), counts, "cis",
+                          spread_by="cip13")
+            .filter(others > 0)
+            .groupBy("cip13")
+            .agg(F.max_by("rate", F.struct(others, F.col("rate"))).alias("sibling_rate")))
 
 
 def pack_features(presentations: DataFrame, specialites: DataFrame,
@@ -45,6 +65,7 @@ def pack_features(presentations: DataFrame, specialites: DataFrame,
     price = lenient_number("prix_sans_honoraires").cast("double")
     return (salted_lookup(packs, products, "cis", spread_by="cip13", how="left")
             .join(members, "cis", "left")
+            .join(sibling_rates(packs), "cip13", "left")
             .withColumn("in_group", F.coalesce("member", F.lit("no")))
             .withColumn("log_price", F.log1p(F.greatest(F.coalesce(price, F.lit(0.0)), F.lit(0.0))))
             .withColumn("has_price", F.when(price.isNotNull(), 1.0).otherwise(0.0))

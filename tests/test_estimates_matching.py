@@ -166,3 +166,13 @@ def test_empty_inputs(spark):
     assert matching.near_duplicate_products(empty["specialites"]).collect() == []
     assert matching.linked_generic_groups(empty["generiques"]).collect() == []
     assert estimates.price_quantiles_by_rate(empty["presentations"]).collect() == []
+
+
+def test_sibling_rates_leave_the_pack_out(spark):
+    # made-up packs: product 1 has rates 65%, 65%, 30%; product 2 has one rated pack
+    packs = spark.createDataFrame(
+        [("a", "1", "65%"), ("b", "1", "65%"), ("c", "1", "30%"), ("d", "1", None),
+         ("e", "2", "15%"), ("f", "2", "")], "cip13 string, cis string, taux_remboursement string")
+    got = {r["cip13"]: r["sibling_rate"] for r in learn.sibling_rates(packs).collect()}
+    # a: others are 65%, 30% (tie broken by the larger rate text); c: others 65%, 65%
+    assert got == {"a": "65%", "b": "65%", "c": "65%", "d": "65%", "f": "15%"}
