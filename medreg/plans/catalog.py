@@ -184,6 +184,22 @@ GROUP BY 1, 2, 3 ORDER BY 2 NULLS FIRST, 1
 """
 
 
+# Products containing the store's most used substance code (most products, ties
+# by code), searched by code or by name part as products_with_substance does.
+TOP_SUBSTANCE_PRODUCTS_SQL = """
+WITH top AS (
+  SELECT code_substance AS q FROM compositions WHERE code_substance IS NOT NULL
+  GROUP BY 1 ORDER BY count(DISTINCT cis) DESC, code_substance LIMIT 1
+)
+SELECT s.cis, s.denomination, s.titulaire, count(*) AS lines
+FROM compositions c JOIN specialites s ON c.cis = s.cis, top
+WHERE c.code_substance = top.q
+   OR translate(c.denomination_substance, 'abcdefghijklmnopqrstuvwxyz',
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ') LIKE '%' || upper(top.q) || '%'
+GROUP BY 1, 2, 3
+"""
+
+
 # --------------------------------------------------------------------------- ratings, notices
 def ratings_by_value(smr: DataFrame, asmr: DataFrame) -> DataFrame:
     """Ratings and rated products per rating value, for both kinds of rating."""

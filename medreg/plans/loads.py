@@ -153,6 +153,12 @@ def init_tables(store: Store) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, created boolean, rows bigint")
 
 
+# Result of init_tables on a store where every table already exists.
+INIT_TABLES_ON_FULL_STORE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, false AS created, count(*) AS rows FROM {t}"
+    for t in STORE_TABLES)
+
+
 def newest_snapshot(feed: DataFrame) -> str | None:
     return feed.agg(F.max("snapshot")).first()[0]
 

@@ -66,6 +66,18 @@ def feed_arrival_monitor(store: Store, feed_path: str, processing_time: str | No
     return query if query is not None else feed_arrivals(store)
 
 
+FEED_ARRIVALS_SQL = """
+WITH f AS (
+  SELECT snapshot, source_file, count(*) AS lines, min(landed_at) AS landed_at
+  FROM feed_lines GROUP BY 1, 2
+)
+SELECT a.snapshot, a.source_file, a.lines, a.landed_at,
+       EXISTS (SELECT 1 FROM f b WHERE b.source_file = a.source_file
+               AND b.snapshot > a.snapshot AND b.landed_at < a.landed_at) AS late
+FROM f a
+"""
+
+
 def feed_arrivals(store: Store) -> DataFrame:
     """The monitor's latest published result."""
     return with_late_flag(store.table("feed_arrivals")).select(

@@ -58,3 +58,19 @@ def test_products_with_substance_matches_statement(spark, sf001):
         got = jobs.products_with_substance(spark, sf001, q).collect()
         expected = duck(sf001).execute(catalog.products_with_substance_sql(q)).fetchall()
         assert norm_rows(got) == norm_rows(expected), q
+
+
+def test_stream_load_and_search_jobs_match_statements(spark, sf001):
+    from medreg.plans import loads
+    from medreg.streaming import monitors
+    con = duck(sf001, tables=("specialites", "presentations", "compositions", "generiques",
+                              "alertes", "smr", "asmr", "scrape_log", "feed_lines"))
+    cases = {
+        "products_with_substance": catalog.TOP_SUBSTANCE_PRODUCTS_SQL,
+        "feed_arrival_monitor": monitors.FEED_ARRIVALS_SQL,
+        "load_failure_stream": reports.LOAD_FRESHNESS_SQL,
+        "init_tables": loads.INIT_TABLES_ON_FULL_STORE_SQL,
+    }
+    for name, sql in cases.items():
+        got = getattr(jobs, name)(spark, sf001).collect()
+        assert norm_rows(got) == norm_rows(con.execute(sql).fetchall()), name
