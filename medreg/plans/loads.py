@@ -159,6 +159,10 @@ INIT_TABLES_ON_FULL_STORE_SQL = "\nUNION ALL\n".join(
     for t in STORE_TABLES)
 
 
+# Result of bootstrap_if_empty on a store whose products table has rows: no refresh.
+BOOTSTRAP_ON_LOADED_STORE_SQL = "SELECT false AS ran, count(*) AS products FROM specialites"
+
+
 def newest_snapshot(feed: DataFrame) -> str | None:
     return feed.agg(F.max("snapshot")).first()[0]
 

@@ -70,6 +70,7 @@ def test_stream_load_and_search_jobs_match_statements(spark, sf001):
         "feed_arrival_monitor": monitors.FEED_ARRIVALS_SQL,
         "load_failure_stream": reports.LOAD_FRESHNESS_SQL,
         "init_tables": loads.INIT_TABLES_ON_FULL_STORE_SQL,
+        "bootstrap_if_empty": loads.BOOTSTRAP_ON_LOADED_STORE_SQL,
     }
     for name, sql in cases.items():
         got = getattr(jobs, name)(spark, sf001).collect()
