@@ -40,7 +40,7 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rabin-Karp value of values[start:end] for every span, modulo 2^64."""
     bits = max(16, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, U64)
@@ -51,7 +51,7 @@ def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def rolling_hash(values: np.ndarray, n: int) -> np.ndarray:
     """Rabin-Karp hash of every run of n values, by its first position."""
     starts = np.arange(max(0, len(values) - n + 1))
-    return mix(_span_sums(values, starts, starts + n))
+    return mix(span_sums(values, starts, starts + n))
 
 
 def sliding_min(values: np.ndarray, n: int) -> np.ndarray:
@@ -101,7 +101,7 @@ class Words:
         self.text = np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return mix(_span_sums(_BYTE[self.part.data], self.starts, self.ends)
+        return mix(span_sums(_BYTE[self.part.data], self.starts, self.ends)
                    + (self.ends - self.starts).astype(U64))
 
     def within(self, n: int) -> np.ndarray:
