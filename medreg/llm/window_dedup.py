@@ -102,7 +102,7 @@ def removed_windows(rows: DataFrame, n: int) -> DataFrame:
     whole = judged.filter("low < rank").select("key", "place", "count")
     open_ = (judged.filter("low = rank").join(varied, "anchor")
              .groupBy("key").agg(F.collect_list(F.struct("place", "count")).alias("open")))
-    windows = cut(rows.join(open_, "key").mapInArrow(_window_rows(n), "window long, rank long, key long, place int"))
+    windows = rows.join(open_, "key").mapInArrow(_window_rows(n), "window long, rank long, key long, place int")
     earlier = windows.groupBy("window").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).filter("low < high")
     single = windows.join(earlier, "window").filter("low < rank").select("key", "place", F.lit(1).alias("count"))
     return whole.union(single).groupBy("key").agg(F.collect_list(F.struct("place", "count")).alias("spans"))
