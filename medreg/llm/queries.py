@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medreg.llm import packing, simhash, window_dedup
+from medreg.llm import packing, quality, simhash, window_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +20,12 @@ def repeated_window_removal(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    return quality.quality_verdicts(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     out = simhash.near_duplicates(_table(spark, folder, "documents"), 4, 4)

@@ -19,6 +19,12 @@ U64 = np.uint64
 SLICE_BYTES = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    return _SPACE[data]
+
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -83,7 +89,7 @@ class Slice:
         return starts, ends
 
     def words(self) -> Words:
-        return Words(self, *self.spans(_SPACE[self.data]))
+        return Words(self, *self.spans(is_space(self.data)))
 
     def lines(self) -> Words:
         """Lines with at least one byte, as spans."""
