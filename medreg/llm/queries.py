@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medreg.llm import packing, quality, simhash, window_dedup
+from medreg.llm import language, packing, quality, secrets, simhash, window_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +20,27 @@ def repeated_window_removal(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document; a source counts as an owner, a document as a repository."""
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+    base = F.filter("secrets", lambda s: s.kind < 3)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s.kind], s.start, s.end)), ",")
+
+    return secrets.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", *[F.expr(f"cast(size(filter(secrets, s -> s.kind = {k})) as long) as n_{kind}")
+                    for k, kind in enumerate(secrets.KINDS[:3])],
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s.live)).cast("long").alias("n_live"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return language.predict_languages(_table(spark, folder, "documents"), vocabulary)
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it passes the quality rules."""
     return quality.quality_verdicts(_table(spark, folder, "documents")).select(
