@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from medreg.llm.texts import U64, mix
+from medreg.llm.texts import U64, mix, slices
 
 FIT_TEXTS, FIT_WORDS, ROUNDS = 400, 2000, 4
 PIECE, LONGEST = 10, 40
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _STEP = U64(0x9E3779B97F4A7C15)
 _START = "▁"
@@ -107,9 +107,12 @@ class Model:
             out[part] = np.log(forward(self.vocabulary.lattice([words[i] for i in part]), self.chance)[-1])
         return out
 
-    def _learn(self, tokens: set[str]) -> None:
-        """Keep the scores of new tokens: one column a language, and the number of words."""
+    def learn(self, tokens: set[str]) -> None:
+        """Keep the scores of new tokens: one column a language, and the number of words.
+        Costs least for many tokens at once."""
         new = [t for t in tokens if t not in self.places]
+        if not new:
+            return
         if len(self.places) + len(new) > CACHED_WORDS:
             self.places, self.values, new = {}, self.values[:0], list(tokens)
         parts = [runs(t) for t in new]
@@ -122,12 +125,9 @@ class Model:
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
         self.values = np.concatenate([self.values, values])
 
-    def predict(self, text: str) -> tuple[str, float]:
-        total, tokens = np.zeros(len(self.languages) + 1), text.split()
-        for i in range(0, len(tokens), CACHED_WORDS):
-            some = tokens[i:i + CACHED_WORDS]
-            self._learn(set(some))
-            total += self.values[[self.places[t] for t in some]].sum(axis=0)
+    def predict(self, tokens: list[str]) -> tuple[str, float]:
+        """Best language of learned tokens, and its posterior."""
+        total = self.values[[self.places[t] for t in tokens]].sum(axis=0)
         if not total[-1] or not self.languages:
             return "und", 0.0
         chance = np.exp(total[:-1] - total[:-1].max())
@@ -182,7 +182,11 @@ def _sample_counts(docs: DataFrame) -> dict[str, dict[str, int]]:
 def _predictions(model: Model):
     def run(batches):
         for batch in batches:
-            found = [model.predict(t.as_py() or "") for t in batch.column("text")]
+            found = []
+            for part in slices(batch.column("text")):
+                texts = [(t or "").split() for t in batch.column("text")[part.rows].to_pylist()]
+                model.learn(set().union(*texts))
+                found += map(model.predict, texts)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=["doc_id", "held_out", "lang_pred", "score"])

@@ -17,6 +17,7 @@ Null and repeated ids stay apart as rows of their own.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 LOT = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 UNDERFULL = 64
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -40,16 +41,20 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def text_ids(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(word) > 1 and word[-1] in b".," and 97 <= word[-2] <= 122:  # always tokens of their own
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= CACHED_WORDS:
             self.clear()
-            new = list(set(words))
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(
-                [w.decode() for w in new], add_special_tokens=False), strict=True):
-            self[word] = np.array(ids.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+        self[word] = ids
+        return ids
+
+    def text_ids(self, text: str) -> bytes:
+        """Ids of a text. The vocabulary ignores case, so A-Z are lowered first."""
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
 
 
 @lru_cache(1)
