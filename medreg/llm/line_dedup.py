@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,6 @@ from medreg.llm.texts import U64, mix
 
 def _lines(text: str) -> tuple[list[str], list[int], np.ndarray]:
     """All lines, the places of those that are not blank, and their hashes."""
-    import xxhash
-
     lines = text.split("\n")
     solid = [(i, s) for i, line in enumerate(lines) if (s := line.strip())]
     return lines, [i for i, _ in solid], np.array([xxhash.xxh64_intdigest(s) for _, s in solid], U64)
