@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medreg.llm import language, packing, quality, secrets, simhash, window_dedup
+from medreg.llm import (
+    decontaminate,
+    language,
+    line_dedup,
+    packing,
+    page_text,
+    quality,
+    secrets,
+    simhash,
+    toxicity,
+    window_dedup,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +68,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 4,096 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, folder, "documents"), vocabulary)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def line_run_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without runs of lines that an earlier document holds."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages found in documents."""
+    return decontaminate.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    scores = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
