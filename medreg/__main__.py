@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from medreg import jobs
 from medreg.session import configure
+from medreg.sources.store import WAREHOUSE_CONF
 
 
 def job_names() -> list[str]:
@@ -44,10 +45,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, for example q=paracetamol or limit=50 (repeatable)")
+    parser.add_argument("--warehouse", help="folder that keeps what jobs write, for later jobs on the same store")
     args = parser.parse_args(argv)
     params = dict(_parse_param(p) for p in args.param)
     spark = configure(SparkSession.builder.appName(f"medreg-{args.job}")
                       .config("spark.ui.enabled", "false").getOrCreate())
+    if args.warehouse:
+        spark.conf.set(WAREHOUSE_CONF, args.warehouse)
     result = getattr(jobs, args.job)(spark, args.store, **params)
     if args.out:
         result.write.mode("errorifexists").json(args.out)

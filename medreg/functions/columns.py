@@ -18,6 +18,10 @@ LENIENT_NUMBER_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?
 # Exact decimal type used for prices; wide enough for sums over billions of packs.
 PRICE_DECIMAL = "decimal(38,12)"
 
+# Larger prices are summed as doubles; sums of smaller ones stay exact for
+# hundreds of millions of packs.
+EXACT_BELOW = 1e15
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,12 +62,22 @@ def four_digit_year_at_least(c: str | Column, first_year: int) -> Column:
     return y.rlike(r"\A[0-9]{4}\z") & (y.try_cast("int") >= F.lit(first_year))
 
 
+def _number_prefix(text: Column) -> Column:
+    return F.regexp_extract(text, LENIENT_NUMBER_PATTERN, 1)
+
+
+def lenient_double(c: str | Column) -> Column:
+    """``lenient_number`` as a double, for numbers of any size."""
+    text = F.translate(col(c), ",", ".")
+    return F.when(text.isNotNull(), F.coalesce(_number_prefix(text).try_cast("double"), F.lit(0.0)))
+
+
 def lenient_number(c: str | Column) -> Column:
     """Price text to an exact decimal: commas become points, the longest numeric
-    prefix is read, and text with no such prefix gives 0. NULL stays NULL."""
+    prefix is read, and text with no such prefix gives 0. NULL stays NULL. Only
+    for numbers below ``EXACT_BELOW``; ``lenient_double`` tells which those are."""
     text = F.translate(col(c), ",", ".")
-    prefix = F.regexp_extract(text, LENIENT_NUMBER_PATTERN, 1)
-    value = prefix.try_cast(PRICE_DECIMAL)
+    value = _number_prefix(text).try_cast(PRICE_DECIMAL)
     return F.when(text.isNull(), F.lit(None).cast(PRICE_DECIMAL)).otherwise(
         F.coalesce(value, F.lit(0).cast(PRICE_DECIMAL)))
 
@@ -87,9 +101,30 @@ def mean_half_up(total: str | Column, count: str | Column, digits: int) -> Colum
     scale = 10 ** 12
     t = (col(total) * F.lit(scale)).cast("decimal(38,0)")
     n = col(count).cast("decimal(38,0)")
-    num = t * F.lit(2 * 10 ** digits) + n * F.lit(scale)
+    num = F.abs(t) * F.lit(2 * 10 ** digits) + n * F.lit(scale)
     den = n * F.lit(2 * scale)
-    return F.when(n > 0, floor_div(num, den).cast("double") / F.lit(float(10 ** digits)))
+    sign = F.when(t < 0, -1.0).otherwise(1.0)  # halves go away from zero on both sides
+    return F.when(n > 0, sign * floor_div(num, den).cast("double") / F.lit(float(10 ** digits)))
+
+
+def price_sums(price: str, value: str) -> list[Column]:
+    """Aggregates that ``price_summary`` needs: ``price`` as from ``lenient_number``,
+    ``value`` as from ``lenient_double``."""
+    exact = F.when(F.abs(F.col(value)) < EXACT_BELOW, F.col(price))
+    return [F.sum(exact).alias("total"), F.min(exact).alias("lo"), F.max(exact).alias("hi"), F.count(value).alias("priced"),
+            F.sum(value).alias("total_value"), F.min(value).alias("lo_value"), F.max(value).alias("hi_value")]
+
+
+def price_summary(digits: int = 2) -> tuple[Column, Column, Column]:
+    """Mean, minimum and maximum of the grouped prices, rounded half-up: exact, or
+    computed in doubles where a price is too large for that."""
+    def end(exact: str, value: str) -> Column:
+        return F.when(F.abs(F.col(value)) < EXACT_BELOW, round_half_up(exact, digits)).otherwise(F.col(value))
+
+    small = F.greatest(F.abs("lo_value"), F.abs("hi_value")) < EXACT_BELOW
+    mean = F.when(small, mean_half_up("total", "priced", digits)).otherwise(
+        F.round(F.col("total_value") / F.col("priced"), digits))
+    return mean, end("lo", "lo_value"), end("hi", "hi_value")
 
 
 def pct_half_up(part: str | Column, whole: str | Column) -> Column:

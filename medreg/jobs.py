@@ -3,13 +3,15 @@ returns the job's result as a DataFrame, with default parameters.
 
 Read-only jobs read the store's current tables. Jobs that write (loads,
 refreshes, exports, streams) write new table versions into the store's
-warehouse, which is the session setting ``medreg.warehouse`` when set and
+warehouse, which is the session setting ``spark.medreg.warehouse`` when set and
 otherwise a fresh folder under ``spark.checkpoint.dir`` (so the store folder
 itself is never modified).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from medreg import schemas
@@ -128,7 +130,7 @@ def export_product_records(spark: SparkSession, store_dir: str) -> DataFrame:
     read back from the written folder."""
     s = writable_store(spark, store_dir)
     records = catalog.export_product_records(s.table("specialites"), _children(s))
-    path = f"{s.warehouse}/exports/product_records"
+    path = f"{s.warehouse}/exports/product_records/{uuid.uuid4().hex}"
     catalog.write_product_records(records, path)
     return catalog.read_product_records(spark, path)
 
@@ -188,10 +190,12 @@ def _feed(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def parse_feed(spark: SparkSession, store_dir: str, snapshot: str | None = None,
                source_file: str = schemas.SPECIALITES.source_file,
-               encoding: str = schemas.FEED_ENCODING) -> DataFrame:
-    """One landed file parsed with its layout; by default the newest products file."""
+               encoding: str = schemas.FEED_ENCODING, layout: list[str] | None = None) -> DataFrame:
+    """One landed file parsed with its layout, by default the newest products file.
+    A file that hasn't landed gives no rows; ``layout`` names the fields of files
+    that are not the registry's own."""
     feed = _feed(spark, store_dir)
-    layout = schemas.BY_FILE[source_file].file_fields
+    layout = layout or schemas.BY_FILE.get(source_file, schemas.SPECIALITES).file_fields
     return feed_source.parse_feed(feed, snapshot, source_file, layout, encoding)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import holder_key, like_contains, mean_half_up, round_half_up
+from medreg.functions.columns import holder_key, like_contains, price_summary, price_sums
 from medreg.operators.skew import salted_lookup
 from medreg.plans.reports import PRICE_VALUE_SQL, SPECIALITES_COLUMNS, priced_packs
 from medreg.schemas import CHILD_TABLES, STORED_SCHEMAS
@@ -257,15 +257,15 @@ def generic_group_prices(generiques: DataFrame, presentations: DataFrame) -> Dat
     # pack figures per product first: one row per product enters the join
     per_product = (priced_packs(presentations)
                    .groupBy("cis")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("prix").alias("lo"),
-                        F.max("prix").alias("hi"), F.sum("prix").alias("total")))
+                   .agg(*price_sums("prix", "valeur")))
+    mean, low, high = price_summary()
     return (members.join(per_product, "cis")
             .groupBy("id_groupe")
-            .agg(F.sum("n").cast("long").alias("packs"), F.min("lo").alias("lo"),
-                 F.max("hi").alias("hi"), F.sum("total").alias("total"))
-            .select("id_groupe", "packs", round_half_up("lo", 2).alias("prix_min"),
-                    round_half_up("hi", 2).alias("prix_max"),
-                    mean_half_up("total", "packs", 2).alias("prix_moyen"))
+            .agg(*[F.sum(c).alias(c) for c in ("priced", "total", "total_value")],
+                 *[F.min(c).alias(c) for c in ("lo", "lo_value")],
+                 *[F.max(c).alias(c) for c in ("hi", "hi_value")])
+            .select("id_groupe", F.col("priced").cast("long").alias("packs"), low.alias("prix_min"),
+                    high.alias("prix_max"), mean.alias("prix_moyen"))
             .orderBy("id_groupe"))
 
 

@@ -32,11 +32,12 @@ DISTINCT_TARGETS = (
 
 def approx_distinct_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Estimated distinct non-NULL values of the store's main code columns. Each
-    table is scanned once for all of its columns."""
+    table is scanned once for all of its columns. Sketches skip empty strings, so
+    values enter with a prefix."""
     out = None
     for table in dict.fromkeys(t for t, _ in DISTINCT_TARGETS):
         columns = [c for t, c in DISTINCT_TARGETS if t == table]
-        agg = tables[table].agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, DISTINCT_LG_K)).alias(c)
+        agg = tables[table].agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c), DISTINCT_LG_K)).alias(c)
                                   for c in columns])
         rows = agg.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),

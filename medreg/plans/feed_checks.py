@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import lenient_number, normalize_na
+from medreg.functions.columns import lenient_double, normalize_na
 from medreg.operators.upsert import last_line_per_key
 from medreg.schemas import (ALERTES, BY_FILE, FEED_ENCODING, GENERIQUES, PRESENTATIONS,
                             SPECIALITES, TableSpec)
@@ -185,8 +185,8 @@ def pack_price_changes(presentations: DataFrame, feed: DataFrame,
     return (stored.join(latest, "cip13")
             .filter(~F.col("old_price").eqNullSafe(F.col("new_price")))
             .select("cip13", "cis", "old_price", "new_price",
-                    lenient_number("old_price").cast("double").alias("old_value"),
-                    lenient_number("new_price").cast("double").alias("new_value")))
+                    lenient_double("old_price").alias("old_value"),
+                    lenient_double("new_price").alias("new_value")))
 
 
 def group_membership_changes(generiques: DataFrame, feed: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import lenient_number, present
+from medreg.functions.columns import lenient_double, present
 from medreg.operators.skew import salted_lookup
 
 RATE_CATEGORICALS = ["statut_admin", "etat_commercialisation", "agrement_collectivites",
@@ -62,7 +62,7 @@ def pack_features(presentations: DataFrame, specialites: DataFrame,
     packs = presentations.select(
         "cip13", "cis", "libelle", "statut_admin", "etat_commercialisation",
         "agrement_collectivites", "taux_remboursement", "prix_sans_honoraires")
-    price = lenient_number("prix_sans_honoraires").cast("double")
+    price = lenient_double("prix_sans_honoraires")
     return (salted_lookup(packs, products, "cis", spread_by="cip13", how="left")
             .join(members, "cis", "left")
             .join(sibling_rates(packs), "cip13", "left")
@@ -105,6 +105,8 @@ def predict_reimbursement_rate(presentations: DataFrame, specialites: DataFrame,
     """Proposed rate for every pack without a rate (NULL or ''), with the
     model's probability for it."""
     features = pack_features(presentations, specialites, generiques)
+    if features.filter(present("taux_remboursement")).isEmpty():  # nothing to learn from
+        return features.limit(0).select("cip13", "cis", F.lit("").alias("proposed_rate"), F.lit(0.0).alias("probability"))
     model = train_rate_model(features, max_iter)
     unlabelled = features.filter(~present("taux_remboursement")).drop("taux_remboursement")
     scored = model.transform(unlabelled.withColumn("taux_remboursement", F.lit(None).cast("string")))
@@ -140,6 +142,8 @@ def train_alert_model(alertes: DataFrame, max_iter: int = 50) -> PipelineModel:
 
 def classify_alert_type(alertes: DataFrame, max_iter: int = 50) -> DataFrame:
     """Assigned type, with its probability, for every notice without a type."""
+    if alertes.filter(F.col("type_info").isNotNull()).isEmpty():  # nothing to learn from
+        return alertes.limit(0).select("id", "cis", F.lit("").alias("assigned_type"), F.lit(0.0).alias("probability"))
     model = train_alert_model(alertes, max_iter)
     unlabelled = notice_text(alertes).filter(F.col("type_info").isNull())
     scored = model.transform(unlabelled)

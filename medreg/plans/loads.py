@@ -182,7 +182,7 @@ def refresh_all(store: Store, feed: DataFrame, snapshot: str | None = None,
         try:
             outcome = load_table(store, feed, spec.name, snapshot, ts, log=False)
         except Exception as exc:  # an unreadable source must not stop the others
-            outcome = LoadOutcome(spec.name, "ERROR", 0, f"{type(exc).__name__}: {exc}"[:1000], ts)
+            outcome = LoadOutcome(spec.name, "ERROR", 0, f"{type(exc).__name__}: {exc}", ts)
         appended.append(append_log(store, [outcome]))
     result = appended[0]
     for part in appended[1:]:

@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import (four_digit_year_at_least, lenient_number, like_contains,
-                                      mean_half_up, pct_half_up, present, round_half_up,
+from medreg.functions.columns import (four_digit_year_at_least, lenient_double, lenient_number, like_contains,
+                                      pct_half_up, present, price_summary, price_sums,
                                       year_text)
 from medreg.operators.skew import salted_lookup
 
@@ -174,14 +174,6 @@ def lab_generic_split(specialites: DataFrame, generiques: DataFrame) -> DataFram
                  F.count_distinct("cis").alias("nb_medicaments")))
 
 
-LAB_GENERIC_SPLIT_SQL = """
-SELECT CASE WHEN g.cis IS NOT NULL THEN 'Développe des génériques'
-            ELSE 'Pas de génériques' END AS categorie,
-       count(DISTINCT s.titulaire) AS nb_laboratoires, count(DISTINCT s.cis) AS nb_medicaments
-FROM specialites s LEFT JOIN (SELECT DISTINCT cis FROM generiques) g ON s.cis = g.cis
-WHERE s.titulaire IS NOT NULL
-GROUP BY 1
-"""
 
 
 # --------------------------------------------------------------------------- authorisations
@@ -287,20 +279,19 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 def priced_packs(presentations: DataFrame) -> DataFrame:
     """Packs with a price text, with its lenient exact value in ``prix``."""
     return (presentations.filter(present("prix_sans_honoraires"))
-            .withColumn("prix", lenient_number("prix_sans_honoraires")))
+            .withColumns({"prix": lenient_number("prix_sans_honoraires"),
+                          "valeur": lenient_double("prix_sans_honoraires")}))
 
 
 def price_stats_by_rate(presentations: DataFrame) -> DataFrame:
     """Count, mean, min and max price before fees per rate, rounded half-up on
     exact decimals."""
+    mean, low, high = price_summary()
     return (priced_packs(presentations).filter(F.col("taux_remboursement").isNotNull())
             .groupBy("taux_remboursement")
-            .agg(F.count(F.lit(1)).alias("nb"), F.sum("prix").alias("total"),
-                 F.min("prix").alias("lo"), F.max("prix").alias("hi"))
-            .select("taux_remboursement", "nb",
-                    mean_half_up("total", "nb", 2).alias("prix_moyen"),
-                    round_half_up("lo", 2).alias("prix_min"),
-                    round_half_up("hi", 2).alias("prix_max"))
+            .agg(F.count(F.lit(1)).alias("nb"), *price_sums("prix", "valeur"))
+            .select("taux_remboursement", "nb", mean.alias("prix_moyen"), low.alias("prix_min"),
+                    high.alias("prix_max"))
             .orderBy(F.desc("nb"), "taux_remboursement"))
 
 

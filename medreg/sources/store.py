@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medreg.schemas import STORED_SCHEMAS
 
-WAREHOUSE_CONF = "medreg.warehouse"
+WAREHOUSE_CONF = "spark.medreg.warehouse"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -56,7 +56,7 @@ class Store:
 
     ``base``: folder of plain ``<table>.parquet`` tables (may be read-only).
     ``warehouse``: folder where new table versions are written. Defaults to the
-    session setting ``medreg.warehouse``, else to ``base`` itself.
+    session setting ``spark.medreg.warehouse``, else to ``base`` itself.
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None,

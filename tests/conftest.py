@@ -36,11 +36,6 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def store_dirs(names=("sf0.01", "odd")) -> list[str]:
-    root = _data_root()
-    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
-
-
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     """A fresh folder for tables a test writes."""

@@ -4,6 +4,7 @@ feed rules one line at a time, and result normalisation."""
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import pyarrow.parquet as pq
@@ -81,3 +82,8 @@ def lenient(text):
     t = text.replace(",", ".")
     m = re.match(r"[ \t\n\x0b\f\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)", t)
     return Decimal(m.group(1)) if m else Decimal(0)
+
+
+def store_dirs(names=("sf0.01", "odd")) -> list[str]:
+    root = os.environ["TEST_DATA_DIR"]
+    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]

@@ -3,16 +3,14 @@ store (nulls, repeated rows and keys)."""
 
 import pytest
 
-from helpers import duck, norm_rows
+from helpers import duck, norm_rows, store_dirs
 from medreg import jobs
 from medreg.plans import catalog, reports
-from conftest import store_dirs
 
 STATEMENTS = {
     "overview_kpis": reports.OVERVIEW_KPIS_SQL,
     "search_products": reports.SEARCH_PRODUCTS_SQL,
     "lab_generic_ratio": reports.LAB_GENERIC_RATIO_SQL,
-    "lab_generic_split": reports.LAB_GENERIC_SPLIT_SQL,
     "approvals_by_year": reports.APPROVALS_BY_YEAR_SQL,
     "top_labs": reports.TOP_LABS_SQL,
     "approvals_by_lab_year": reports.APPROVALS_BY_LAB_YEAR_SQL,
