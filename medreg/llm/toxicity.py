@@ -28,6 +28,7 @@ WINDOW, STRIDE = 32, 16
 FIT_TEXTS, FIT_CHARS = 1500, 20_000
 SIZE, HIDDEN = 8, 8
 ROUNDS, EPOCHS, BATCH, RATE = 2, 6, 128, 0.01
+CACHED = 1024
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 _LETTERS = mix(_LOWER + np.uint64(1))
@@ -75,63 +76,75 @@ class Network:
         return np.where(self.known[at] == hashes, at, len(self.known))
 
     def _layer(self, x: np.ndarray, way: str, saved: list | None) -> np.ndarray:
-        gates = x @ self.p[f"in_{way}"] + self.p[f"add_{way}"]
-        h = np.zeros((x.shape[1], HIDDEN), np.float32)
-        out = np.empty((*x.shape[:2], HIDDEN), np.float32)
+        """States [WINDOW, HIDDEN, window]; windows come last, so that every step works on long rows."""
+        gates = self.p[f"in_{way}"].T @ x.transpose(0, 2, 1) + self.p[f"add_{way}"][:, None]
+        h = np.zeros((HIDDEN, x.shape[1]), np.float32)
+        out = np.empty((len(x), *h.shape), np.float32)
         for t in range(len(x)) if way == "f" else range(len(x) - 1, -1, -1):
-            state = h @ self.p[f"state_{way}"]
-            both = _sigmoid(gates[t, :, :2 * HIDDEN] + state[:, :2 * HIDDEN])
-            keep, reset = both[:, :HIDDEN], both[:, HIDDEN:]
-            new = np.tanh(gates[t, :, 2 * HIDDEN:] + reset * state[:, 2 * HIDDEN:])
+            state = self.p[f"state_{way}"].T @ h
+            both = _sigmoid(gates[t, :2 * HIDDEN] + state[:2 * HIDDEN])
+            keep, reset = both[:HIDDEN], both[HIDDEN:]
+            new = np.tanh(gates[t, 2 * HIDDEN:] + reset * state[2 * HIDDEN:])
             if saved is not None:
-                saved.append((t, h, keep, reset, new, state[:, 2 * HIDDEN:]))
+                saved.append((t, h, keep, reset, new, state[2 * HIDDEN:]))
             h = new + keep * (h - new)
             out[t] = h
         return out
 
-    def forward(self, ids: np.ndarray, saved: dict | None = None) -> np.ndarray:
-        """Logits of windows; ids [window, WINDOW, 4], -1 where a window has no word."""
-        ids = ids.transpose(1, 0, 2)
+    def inputs(self, ids: np.ndarray) -> np.ndarray:
+        """Embeddings of words; ids [..., 4], -1 for no word."""
         table = self.p["table"]
-        x = np.concatenate([table[ids[..., 0]], (table[ids[..., 1]] + table[ids[..., 2]] + table[ids[..., 3]]) / 3], axis=2)
+        return np.concatenate([table[ids[..., 0]], (table[ids[..., 1]] + table[ids[..., 2]] + table[ids[..., 3]]) / 3], axis=-1)
+
+    def forward(self, x: np.ndarray, empty: np.ndarray, saved: dict | None = None) -> np.ndarray:
+        """Logits of windows; x [WINDOW, window, 2 * SIZE], ``empty`` where a window has no word."""
         steps = {"f": [], "b": []} if saved is not None else {"f": None, "b": None}
-        states = np.concatenate([self._layer(x, way, steps[way]) for way in "fb"], axis=2)
-        weight = np.where(ids[..., 0] < 0, -1e9, states @ self.p["attend"])
+        states = np.concatenate([self._layer(x, way, steps[way]) for way in "fb"], axis=1)
+        weight = np.where(empty, -1e9, self.p["attend"] @ states)
         weight = np.exp(weight - weight.max(axis=0))
         weight = (weight / weight.sum(axis=0)).astype(np.float32)
-        pooled = (weight[..., None] * states).sum(axis=0)
+        pooled = (weight[:, None] * states).sum(axis=0)
         if saved is not None:
-            saved |= {"ids": ids, "x": x, "steps": steps, "states": states, "weight": weight, "pooled": pooled}
-        return pooled @ self.p["out"] + self.p["bias"]
+            saved |= {"x": x, "steps": steps, "states": states, "weight": weight, "pooled": pooled}
+        return self.p["out"] @ pooled + self.p["bias"]
+
+    def logits(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Logits of windows given by the places of their words in ``ids``, in
+        batches that fit a processor's cache."""
+        x, places = self.inputs(ids), places.T
+        out = [self.forward(x[places[:, at:at + CACHED]], places[:, at:at + CACHED] < 0) for at in range(0, places.shape[1], CACHED)]
+        return np.concatenate([np.zeros(0), *out])
 
     def gradients(self, ids: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        """``ids`` [window, WINDOW, 4]"""
         s: dict = {}
-        wrong = ((_sigmoid(self.forward(ids, s)) - labels) / len(labels)).astype(np.float32)
-        pooled = wrong[:, None] * self.p["out"]
-        toward = (s["states"] * pooled).sum(axis=2)
+        ids = ids.transpose(1, 0, 2)
+        wrong = ((_sigmoid(self.forward(self.inputs(ids), ids[..., 0] < 0, s)) - labels) / len(labels)).astype(np.float32)
+        pooled = self.p["out"][:, None] * wrong
+        toward = (s["states"] * pooled).sum(axis=1)
         score = s["weight"] * (toward - (s["weight"] * toward).sum(axis=0))
-        states = s["weight"][..., None] * pooled + score[..., None] * self.p["attend"]
-        g = {"out": s["pooled"].T @ wrong, "bias": wrong.sum(keepdims=True), "attend": np.einsum("tbh,tb->h", s["states"], score)}
+        states = s["weight"][:, None] * pooled + score[:, None] * self.p["attend"][:, None]
+        g = {"out": s["pooled"] @ wrong, "bias": wrong.sum(keepdims=True), "attend": np.einsum("thb,tb->h", s["states"], score)}
         x = np.zeros_like(s["x"])
         for k, way in enumerate("fb"):
-            gates = np.zeros((*x.shape[:2], 3 * HIDDEN), np.float32)
-            inner, back = np.zeros_like(self.p[f"state_{way}"]), np.zeros((x.shape[1], HIDDEN), np.float32)
+            gates = np.zeros((len(x), 3 * HIDDEN, x.shape[1]), np.float32)
+            inner, back = np.zeros_like(self.p[f"state_{way}"]), np.zeros((HIDDEN, x.shape[1]), np.float32)
             for t, h, keep, reset, new, state in reversed(s["steps"][way]):
-                back = back + states[t, :, k * HIDDEN:(k + 1) * HIDDEN]
+                back = back + states[t, k * HIDDEN:(k + 1) * HIDDEN]
                 d_new = back * (1 - keep) * (1 - new * new)
                 d_keep = back * (h - new) * keep * (1 - keep)
                 d_reset = d_new * state * reset * (1 - reset)
-                gates[t] = np.concatenate([d_keep, d_reset, d_new], axis=1)
-                through = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                inner += h.T @ through
-                back = back * keep + through @ self.p[f"state_{way}"].T
-            g |= {f"state_{way}": inner, f"add_{way}": gates.sum(axis=(0, 1)),
-                  f"in_{way}": np.einsum("tbi,tbo->io", s["x"], gates, optimize=True)}
-            x += gates @ self.p[f"in_{way}"].T
+                gates[t] = np.concatenate([d_keep, d_reset, d_new])
+                through = np.concatenate([d_keep, d_reset, d_new * reset])
+                inner += h @ through.T
+                back = back * keep + self.p[f"state_{way}"] @ through
+            g |= {f"state_{way}": inner, f"add_{way}": gates.sum(axis=(0, 2)),
+                  f"in_{way}": np.einsum("tbi,tob->io", s["x"], gates, optimize=True)}
+            x += gates.transpose(0, 2, 1) @ self.p[f"in_{way}"].T
         g["table"] = np.zeros_like(self.p["table"])
-        np.add.at(g["table"], s["ids"][..., 0], x[..., :SIZE])
+        np.add.at(g["table"], ids[..., 0], x[..., :SIZE])
         for k in (1, 2, 3):
-            np.add.at(g["table"], s["ids"][..., k], x[..., SIZE:] / 3)
+            np.add.at(g["table"], ids[..., k], x[..., SIZE:] / 3)
         g["table"][-1] = 0  # unknown words and empty places stay at zero
         return g
 
@@ -151,8 +164,7 @@ class Network:
         if len(hashes):
             ids = np.concatenate([self.ids(hashes), np.full((1, 4), -1)])
             places, text = _windows(words.counts, words.first)
-            for at in range(0, len(places), 4096):
-                np.maximum.at(worst, text[at:at + 4096], self.forward(ids[places[at:at + 4096]]))
+            np.maximum.at(worst, text, self.logits(ids, places))
         return _sigmoid(np.maximum(worst - self.shift, -700))
 
 
@@ -181,7 +193,7 @@ def fit(texts: list[str], labels: np.ndarray) -> Network:
         for _ in range(EPOCHS):
             for part in np.array_split(rng.permutation(chosen), -(-len(chosen) // BATCH)):
                 net.train(ids[places[part]], labels[text[part]])
-        worst = np.concatenate([net.forward(ids[places[i:i + 4096]]) for i in range(0, len(places), 4096)])
+        worst = net.logits(ids, places)
     logits = np.full(len(texts), -np.inf)
     np.maximum.at(logits, text, worst)
     levels = np.sort(logits[np.isfinite(logits)])  # the level that splits the classes best scores one half

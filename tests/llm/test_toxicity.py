@@ -15,7 +15,7 @@ def test_gradients_match_differences():
     ids[0, 4:] = -1
 
     def loss():
-        z = net.forward(ids)
+        z = net.forward(net.inputs(ids.transpose(1, 0, 2)), ids[..., 0].T < 0)
         return float(np.mean(np.log1p(np.exp(z)) - labels * z))
 
     for name, g in net.gradients(ids, labels).items():
