@@ -6,7 +6,8 @@
     python -m medreg search_products /data/registry --param q=doliprane --param limit=50
 
 The job's result is shown (``--show N`` rows) or written as JSON lines to
-``--out``. The session comes from the environment (``spark-submit`` settings),
+``--out``. What jobs write stays in ``--warehouse``, by default the folder
+``<store>-warehouse`` beside the store, and later runs read it. The session comes from the environment (``spark-submit`` settings),
 with the web UI off; the recommended runtime settings are applied on top.
 """
 
@@ -45,13 +46,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, for example q=paracetamol or limit=50 (repeatable)")
-    parser.add_argument("--warehouse", help="folder that keeps what jobs write, for later jobs on the same store")
+    parser.add_argument("--warehouse", help="folder that keeps what jobs write, for later jobs on the same store (default: <store>-warehouse)")
     args = parser.parse_args(argv)
     params = dict(_parse_param(p) for p in args.param)
     spark = configure(SparkSession.builder.appName(f"medreg-{args.job}")
-                      .config("spark.ui.enabled", "false").getOrCreate())
-    if args.warehouse:
-        spark.conf.set(WAREHOUSE_CONF, args.warehouse)
+                      .config("spark.ui.enabled", "false").getOrCreate().newSession())
+    if args.warehouse or not spark.conf.get(WAREHOUSE_CONF, None):
+        spark.conf.set(WAREHOUSE_CONF, args.warehouse or f"{args.store.rstrip('/')}-warehouse")
     result = getattr(jobs, args.job)(spark, args.store, **params)
     if args.out:
         result.write.mode("errorifexists").json(args.out)

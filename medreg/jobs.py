@@ -18,6 +18,7 @@ from medreg import schemas
 from medreg.plans import bundle, catalog, estimates, feed_checks, learn, loads, matching, reports
 from medreg.schemas import CHILD_TABLES
 from medreg.sources import feed as feed_source
+from medreg.sources import landing as landing_source
 from medreg.streaming import monitors
 from medreg.streaming import refresh as stream_refresh
 from medreg.sources.store import WAREHOUSE_CONF, Store
@@ -305,6 +306,17 @@ def refresh_all(spark: SparkSession, store_dir: str, snapshot: str | None = None
     return loads.refresh_all(store, store.raw("feed_lines"), snapshot)
 
 
+def refresh_from_files(spark: SparkSession, store_dir: str, landing: str, snapshot: str | None = None,
+                       **locations: str) -> DataFrame:
+    """Refreshes the store from published text files ``<landing>/<snapshot>/<file>``,
+    by default those of the newest snapshot. A table's name with a path reads that
+    table's file from there, for example ``alertes="/elsewhere/notices.txt"``."""
+    store = writable_store(spark, store_dir)
+    snapshot = snapshot or landing_source.newest_landed(spark, landing)
+    elsewhere = {schemas.BY_TABLE[table].source_file: path for table, path in locations.items()}
+    return loads.refresh_all(store, landing_source.read_snapshot(spark, landing, snapshot, elsewhere), snapshot)
+
+
 def init_tables(spark: SparkSession, store_dir: str) -> DataFrame:
     return loads.init_tables(writable_store(spark, store_dir))
 

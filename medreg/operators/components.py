@@ -32,13 +32,16 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes``: column ``node``. ``edges``: columns ``node``, ``member``.
     Returns ``node`` and ``component``: the smallest node of its component, where
     two nodes are connected when they share a member."""
-    edges = _cut(edges.select("node", "member").distinct())
+    edges = edges.select("node", "member").distinct()
+    # only members of several groups link any
+    links = edges.groupBy("member").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("member")
+    edges = _cut(edges.join(links, "member", "left_semi").select("node", "member"))
     labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         # a group holding a large share of all members is a hot key: salt it
         member_label = (salted_lookup(edges, labels, "node", spread_by="member")
                         .groupBy("member").agg(F.min("label").alias("label")))
-        pulled = (edges.join(member_label, "member")
+        pulled = (salted_lookup(edges, member_label, "member", spread_by="node")
                   .groupBy("node").agg(F.min("label").alias("pulled")))
         merged = (labels.join(pulled, "node", "left")
                   .select("node", F.col("label").alias("old"),

@@ -24,22 +24,13 @@ def last_line_per_key(parsed: DataFrame, key: str, order_col: str = "line_no") -
 
 def merge_lines_by_key(stored: DataFrame, lines: DataFrame, key: str,
                        order_col: str = "line_no") -> DataFrame:
-    """The upsert in one aggregation: stored rows and file lines (NULL keys
-    dropped) are stacked, and per key the row with the highest
-    (from the file, ``order_col``) wins. A key missing from the file keeps its
-    stored row; a key in the file takes its last line whole. ``lines`` has the
-    stored columns plus ``order_col``.
-
-    One shuffle over stored rows and lines, combined map-side; no separate
-    deduplication, anti-join and union."""
+    """Stored rows whose key the file lacks, and the last line of every key the
+    file has (NULL keys dropped). ``lines`` has the stored columns plus
+    ``order_col``.
+
+    Only the file is deduplicated. Stored rows meet just its keys, so when those
+    are few enough to broadcast, the stored table is neither shuffled nor sorted."""
     cols = stored.columns
-    others = [c for c in cols if c != key]
-    rank = F.struct(F.col("_from_file"), F.col(order_col))
-    both = (stored.select(*cols, F.lit(False).alias("_from_file"),
-                          F.lit(None).cast("long").alias(order_col))
-            .unionByName(lines.filter(F.col(key).isNotNull())
-                         .select(*cols, F.lit(True).alias("_from_file"), F.col(order_col))))
-    return (both.groupBy(key)
-            .agg(F.max_by(F.struct(*others), rank).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
-            .select(*cols))
+    latest = last_line_per_key(lines.select(*cols, order_col), key, order_col)
+    keys = lines.filter(F.col(key).isNotNull()).select(key)
+    return stored.join(keys, key, "left_anti").select(*cols).unionByName(latest.select(*cols))

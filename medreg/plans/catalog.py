@@ -275,19 +275,18 @@ def generic_substitutes(generiques: DataFrame, specialites: DataFrame,
 
     The output is by definition every ordered pair of distinct members within a
     group, so its size is the sum of squared group sizes; the requested keys are
-    applied before the self-join on the group, which runs as a shuffled join on
-    ``id_groupe`` (adaptive execution splits a skewed group)."""
+    applied before the self-join on the group. That join spreads the products of a
+    group over several tasks, each with a copy of the group's members."""
     members = group_memberships(generiques)
     keys = _keys_frame(generiques.sparkSession, cis)
     left = members.select("id_groupe", "cis")
     if keys is not None:
-        left = left.join(F.broadcast(keys) if not isinstance(cis, DataFrame) else keys,
-                         "cis", "left_semi")
+        left = left.join(keys, "cis", "left_semi")
     right = members.select("id_groupe", F.col("cis").alias("substitute_cis"),
                            F.col("type_generique").alias("substitute_type"))
     names = specialites.select(F.col("cis").alias("substitute_cis"),
                                F.col("denomination").alias("substitute_denomination"))
-    pairs = left.join(right, "id_groupe").filter(F.col("cis") != F.col("substitute_cis"))
+    pairs = salted_lookup(left, right, "id_groupe", spread_by="cis").filter(F.col("cis") != F.col("substitute_cis"))
     # a product in many groups recurs as a substitute: salt the name lookup
     return (salted_lookup(pairs, names, "substitute_cis", spread_by="cis", how="left")
             .select("cis", "id_groupe", "substitute_cis", "substitute_type",

@@ -158,11 +158,8 @@ def upsert_change_summary(specialites: DataFrame, presentations: DataFrame, feed
                           snapshot: str | None = None) -> DataFrame:
     """Keys a load of each upserted file would add, change, leave or keep absent.
     Files absent from the snapshot give no rows."""
-    if snapshot is None:
-        chosen = feed.groupBy().agg(F.max("snapshot").alias("snapshot"))
-    else:
-        chosen = feed.sparkSession.createDataFrame([(snapshot,)], "snapshot string")
-    in_snapshot = feed.join(F.broadcast(chosen), "snapshot", "left_semi")
+    chosen = feed.agg(F.max("snapshot")).scalar() if snapshot is None else F.lit(snapshot)
+    in_snapshot = feed.filter(F.col("snapshot") == chosen)
     parts = []
     for spec, stored in ((SPECIALITES, specialites), (PRESENTATIONS, presentations)):
         rows = in_snapshot.filter(F.col("source_file") == F.lit(spec.source_file))

@@ -66,23 +66,22 @@ def build_replaced(stored: DataFrame, parsed: DataFrame, spec: TableSpec, ts: st
 
 
 def stage_parsed(store: Store, feed: DataFrame, spec: TableSpec, snapshot: str | None,
-                 encoding: str) -> tuple[DataFrame, str]:
-    """Parse the file's raw lines once and write them to a staging folder of the
-    warehouse: every line with its blank flag, field count and layout fields.
-    Returns the kept lines (width applied) read back from the staging folder,
-    and the folder. Reading the raw lines once and cutting the lineage here keeps
-    the later counts and the table build from re-parsing."""
+                 encoding: str, path: str) -> DataFrame:
+    """Parse the file's raw lines once and write them to the staging folder
+    ``path``: every line with its blank flag, field count and layout fields.
+    Returns the kept lines (width applied) read back from there. Reading the raw
+    lines once and cutting the lineage here keeps the later counts and the table
+    build from re-parsing."""
     lines = split_lines(select_file(feed, spec.source_file, snapshot), encoding)
     staged = lines.select("line_no", "blank", "n_fields",
                           *[normalize_na(F.get("raw_fields", i)).alias(name)
                             for i, name in enumerate(spec.file_fields)])
-    path = f"{store.warehouse}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
     staged.write.mode("errorifexists").parquet(path)
     back = store.spark.read.parquet(path)
     width = back.filter(~F.col("blank")).agg(F.min_by("n_fields", "line_no").alias("width"))
     kept = (back.filter(~F.col("blank") & (F.col("n_fields") <= width.scalar()))
             .drop("blank", "n_fields"))
-    return kept, path
+    return kept
 
 
 # --------------------------------------------------------------------------- load log
@@ -115,25 +114,28 @@ def load_table(store: Store, feed: DataFrame, table: str, snapshot: str | None =
     table the load starts from (default: the current version)."""
     spec = BY_TABLE[table]
     ts = ts or utc_stamp()
-    parsed, staging = stage_parsed(store, feed, spec, snapshot, encoding)
-    key_null = F.col(spec.key).isNull() if spec.mode == "upsert" else F.lit(False)
-    counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(key_null).alias("null_keys")).first()
-    n, null_keys = int(counts["n"]), int(counts["null_keys"])
-    if n == 0:
-        outcome = LoadOutcome(table, "ERROR", 0,
-                              f"{spec.source_file}: file missing from the snapshot or without a parsed line",
-                              ts)
-    else:
-        stored = store.table(table) if stored is None else stored
-        if spec.mode == "upsert":
-            new = build_upserted(stored, parsed, spec, ts)
-            message = f"rejected_null_keys={null_keys}"
+    staging = f"{store.warehouse}/_staging/{spec.name}-{uuid.uuid4().hex[:12]}"
+    try:
+        parsed = stage_parsed(store, feed, spec, snapshot, encoding, staging)
+        key_null = F.col(spec.key).isNull() if spec.mode == "upsert" else F.lit(False)
+        counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(key_null).alias("null_keys")).first()
+        n, null_keys = int(counts["n"]), int(counts["null_keys"])
+        if n == 0:
+            outcome = LoadOutcome(table, "ERROR", 0,
+                                  f"{spec.source_file}: file missing from the snapshot or without a parsed line",
+                                  ts)
         else:
-            new = build_replaced(stored, parsed, spec, ts)
-            message = ""
-        store.write(table, new, sort_by=spec.key if spec.mode == "upsert" else None)
-        outcome = LoadOutcome(table, "OK", n, message, ts)
-    store.remove_own(staging)
+            stored = store.table(table) if stored is None else stored
+            if spec.mode == "upsert":
+                new = build_upserted(stored, parsed, spec, ts)
+                message = f"rejected_null_keys={null_keys}"
+            else:
+                new = build_replaced(stored, parsed, spec, ts)
+                message = ""
+            store.write(table, new)
+            outcome = LoadOutcome(table, "OK", n, message, ts)
+    finally:
+        store.remove_own(staging)
     if log:
         append_log(store, [outcome])
     return outcome

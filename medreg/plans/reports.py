@@ -363,22 +363,24 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 def generic_groups(generiques: DataFrame, specialites: DataFrame, limit: int = 50) -> DataFrame:
     """Largest generic groups with their label, member count and holders."""
     check_limit(limit, 200)
-    holders = specialites.filter(F.col("titulaire").isNotNull()).select("cis", "titulaire")
-    # one row per (group, member) before the join: repeats and a hot group are
-    # combined map-side, and the member count needs no distinct aggregation
+    order = F.desc("nb_medicaments"), F.asc_nulls_first("id_groupe")
+    # one row per (group, member) first: repeats and a hot group are combined
+    # map-side, and the member count needs no distinct aggregation
     members = (generiques.groupBy("id_groupe", "cis")
                .agg(F.min("libelle_groupe").alias("libelle_groupe")))
-    rows = members.join(holders, "cis", "left")
-    holders_sorted = F.array_sort(F.collect_set("titulaire"))
-    return (rows.groupBy("id_groupe")
-            .agg(F.min("libelle_groupe").alias("libelle_groupe"),
-                 F.count("cis").alias("nb_medicaments"),
-                 holders_sorted.alias("holders"))
+    top = (members.groupBy("id_groupe")
+           .agg(F.min("libelle_groupe").alias("libelle_groupe"), F.count("cis").alias("nb_medicaments"))
+           .orderBy(*order).limit(limit))
+    # holders are looked up for the top groups only (at most 200, so broadcast)
+    chosen = F.broadcast(top.select(F.col("id_groupe").alias("top_group")))
+    holders = (members.join(chosen, F.col("id_groupe").eqNullSafe(F.col("top_group")))
+               .select("top_group", "cis")
+               .join(specialites.filter(F.col("titulaire").isNotNull()).select("cis", "titulaire"), "cis")
+               .groupBy("top_group").agg(F.array_sort(F.collect_set("titulaire")).alias("holders")))
+    return (top.join(holders, F.col("id_groupe").eqNullSafe(F.col("top_group")), "left")
             .select("id_groupe", "libelle_groupe", "nb_medicaments",
-                    F.when(F.size("holders") > 0, F.array_join("holders", ","))
-                    .alias("laboratoires"))
-            .orderBy(F.desc("nb_medicaments"), F.asc_nulls_first("id_groupe"))
-            .limit(limit))
+                    F.array_join("holders", ",").alias("laboratoires"))
+            .orderBy(*order))
 
 
 GENERIC_GROUPS_SQL = """

@@ -90,12 +90,12 @@ def parse_file_lines(lines: DataFrame, layout: list[str] | tuple[str, ...],
 
 def select_file(feed: DataFrame, source_file: str, snapshot: str | None = None) -> DataFrame:
     """Rows of one landed file. Without ``snapshot``, the newest snapshot that
-    has this file is taken, decided inside the plan (no driver round trip)."""
+    has this file is taken. It is a scalar subquery, so the scan gets its value
+    as a filter and skips the lines of older snapshots."""
     rows = feed.filter(F.col("source_file") == F.lit(source_file))
     if snapshot is not None:
         return rows.filter(F.col("snapshot") == F.lit(snapshot))
-    newest = rows.groupBy().agg(F.max("snapshot").alias("snapshot"))
-    return rows.join(F.broadcast(newest), "snapshot", "left_semi")
+    return rows.filter(F.col("snapshot") == rows.agg(F.max("snapshot")).scalar())
 
 
 def parse_feed(feed: DataFrame, snapshot: str, source_file: str,

@@ -35,6 +35,24 @@ def read_landed_files(spark: SparkSession, landing: str, pattern: str = "*/*.txt
     return number_lines(raw)
 
 
+def newest_landed(spark: SparkSession, landing: str) -> str | None:
+    """The newest snapshot with a text file, from the file listing alone."""
+    files = spark.read.format("binaryFile").load(f"{landing.rstrip('/')}/*/*.txt")
+    return files.agg(F.max(F.element_at(F.split("path", "/"), -2))).first()[0]
+
+
+def read_snapshot(spark: SparkSession, landing: str, snapshot: str,
+                  elsewhere: dict[str, str] | None = None) -> DataFrame:
+    """Landed feed lines of one snapshot. ``elsewhere`` names source files that
+    lie at a path of their own, whatever that path's file is called."""
+    lines = read_landed_files(spark, landing, f"{snapshot}/*.txt")
+    for source_file, path in (elsewhere or {}).items():
+        own = number_lines(_with_source(spark.read.option("lineSep", "\n").text(path)))
+        lines = lines.filter(F.col("source_file") != source_file).unionByName(
+            own.withColumns({"snapshot": F.lit(snapshot), "source_file": F.lit(source_file)}))
+    return lines
+
+
 def landing_stream(spark: SparkSession, landing: str, pattern: str = "*/*.txt",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the landing folder: raw lines with their file and split,

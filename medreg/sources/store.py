@@ -145,14 +145,10 @@ class Store:
         fs, hpath = hadoop_path(self.spark, path)
         fs.delete(hpath, True)
 
-    def write(self, table: str, df: DataFrame, sort_by: str | None = None) -> str:
+    def write(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``table``; it becomes current only
         when the write commits. Returns the version path."""
         versions = self._versions(table)
         path = self._version_path(table, (versions[-1] + 1) if versions else 1)
-        out = df
-        if sort_by:
-            # sorted files let parquet row-group statistics skip on key lookups
-            out = out.sortWithinPartitions(sort_by)
-        out.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return path

@@ -5,8 +5,9 @@ window over table rows."""
 import pytest
 
 from medreg import jobs
-from medreg.plans import reports
-from medreg.sources.feed import parse_feed
+from medreg.plans import loads, reports
+from medreg.schemas import BY_TABLE
+from medreg.sources.feed import parse_feed, parse_file_lines, select_file
 
 RELATIONAL = ["overview_kpis", "search_products", "lab_generic_ratio", "lab_generic_split",
               "approvals_by_year", "approvals_by_lab_year", "products_by_form",
@@ -47,6 +48,24 @@ def test_feed_file_selection_is_pushed(spark, sf001):
     assert "EqualTo(source_file,CIS_bdpm.txt)" in text and "EqualTo(snapshot,2026-12-30)" in text
 
 
+def test_newest_snapshot_reaches_the_scan(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    text = plan(select_file(feed, "CIS_bdpm.txt").select("line"))
+    assert "EqualTo(snapshot,ScalarSubquery" in text
+    assert "Join" not in text
+
+
+def test_upsert_leaves_the_stored_table_in_place(spark, sf001):
+    spec = BY_TABLE["specialites"]
+    feed = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    parsed = parse_file_lines(select_file(feed, spec.source_file, "2026-12-30"), spec.file_fields).limit(10)
+    stored = spark.read.parquet(f"{sf001}/specialites.parquet")
+    text = plan(loads.build_upserted(stored, parsed, spec, "t"))
+    above_join, below = text.split("LeftAnti", 1)
+    assert "BroadcastHashJoin" in above_join and "Exchange" not in above_join
+    assert "Sort [" not in below.split("BroadcastExchange", 1)[0]
+
+
 @pytest.mark.parametrize("name", RELATIONAL)
 def test_no_unpartitioned_window(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
