@@ -158,6 +158,23 @@ def test_odd_key_lines(spark, scratch):
     assert products(store) == [("  ", "c", "t1"), ("1", "e", "t1")]
 
 
+@pytest.mark.parametrize("table, name, columns", [
+    ("compositions", "CIS_COMPO_bdpm.txt",
+     "cis designation_elem_pharma code_substance denomination_substance dosage ref_dosage nature_composant numero_liaison"),
+    ("smr", "CIS_HAS_SMR_bdpm.txt",
+     "cis code_dossier_has motif_evaluation date_avis_commission valeur_smr libelle_smr"),
+    ("asmr", "CIS_HAS_ASMR_bdpm.txt",
+     "cis code_dossier_has motif_evaluation date_avis_commission valeur_asmr libelle_asmr"),
+])
+def test_fields_land_in_their_columns(spark, scratch, table, name, columns):
+    store = Store(spark, None, scratch)
+    # a made-up line whose fields say which column they belong to
+    f = feed(spark, {("s1", name): ["\t".join(columns.split()).encode()]})
+    assert loads.load_table(store, f, table, "s1", "t1").status == "OK"
+    row = store.table(table).first().asDict()
+    assert row == {"id": 1, "updated_at": "t1"} | {c: c for c in columns.split()}
+
+
 def test_blank_only_file_is_an_error(spark, scratch):
     store = Store(spark, None, scratch)
     loads.init_tables(store)
