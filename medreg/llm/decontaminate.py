@@ -47,6 +47,16 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * U64(0x9E3779B97F4A7C15)) >> U64(64 - _BITS)).astype(np.int64)
 
 
+def _crowded(places: np.ndarray, window: int, least: int) -> np.ndarray:
+    """Which of the sorted places share some stretch of ``window`` with others, at least ``least`` in all?"""
+    last = places[least - 1:]
+    first = places[:len(last)]
+    full = last - first < window
+    begin = np.searchsorted(places, last[full] - window, "right")
+    end = np.searchsorted(places, first[full] + window)
+    return np.cumsum(np.bincount(begin, minlength=len(places) + 1) - np.bincount(end, minlength=len(places) + 1))[:-1] > 0
+
+
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
     """Fewest edits that turn the item into a stretch of the text, on diagonals
     (place in text minus place in item) from low to high, and the stretch's end."""
@@ -86,20 +96,19 @@ class Items:
             table[_slot(grams)] = True
             window = max(len(self.items[n][1]) + self.edits[n] for n in mine)
             self.groups.append((table, grams[order], owner[order], place[order], window, min(self.least[n] for n in mine)))
+        self.any = np.logical_or.reduce([g[0] for g in self.groups]) if self.groups else None
 
     def _candidates(self, data: np.ndarray):
         """Item and lowest and highest diagonal of every band that reaches its bound."""
         grams = _grams(data)
         slots = _slot(grams)
+        shared = np.flatnonzero(self.any[slots])
+        slots = slots[shared]
         for table, known, owner, place, window, least in self.groups:
-            hit = table[slots]
-            sums = np.concatenate(([0], np.cumsum(hit)))
-            ends = np.minimum(np.arange(len(hit)) + window, len(hit))
-            dense = np.flatnonzero(sums[ends] - sums[:-1] >= least)
-            if not len(dense):
+            at = shared[table[slots]]
+            at = at[_crowded(at, window, least)]
+            if not len(at):
                 continue
-            edge = np.bincount(dense, minlength=len(hit) + 1) - np.bincount(ends[dense], minlength=len(hit) + 1)
-            at = np.flatnonzero(hit & (np.cumsum(edge[:-1]) > 0))
             first, last = (np.searchsorted(known, grams[at], side) for side in ("left", "right"))
             count = last - first
             which = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
@@ -123,8 +132,8 @@ class Items:
             for t in range(max(0, text - 1), min(text + 2, len(part.offsets) - 1)):  # a band may touch the next text
                 a, b = int(part.offsets[t]), int(part.offsets[t + 1])
                 k = self.edits[n]
-                if b - a < len(item) - k:
-                    continue
+                if min(b, high + k + len(item)) - max(a, low - k) < len(item) - k:
+                    continue  # too little of the text lies in the band
                 edits, end = align(item, data[a:b], low - a - k, high - a + k)
                 if edits <= k:
                     back = data[a:a + end][::-1]
