@@ -22,8 +22,9 @@ def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without runs of lines that an earlier document holds."""
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Texts without runs of lines that an earlier document holds; documents of which nothing is left go."""
+    left = line_dedup.remove_repeated_lines(docs).filter(F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
