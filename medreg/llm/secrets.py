@@ -6,8 +6,9 @@ Three kinds are always reported, leftmost first and without overlaps per kind:
 ``random``, is a wider net for strings that look generated. A string alone can't
 tell a live credential from an example that everyone copies, so the values of all
 candidates are counted over the corpus by distinct repositories and owners. A
-value of at most ``OWNERS`` owners and ``REPOSITORIES`` repositories is live; a
-``random`` candidate is reported only if it is.
+value that one owner holds is live, in however many repositories. A value of up to
+``OWNERS`` owners, or of none that is known, is live in at most ``REPOSITORIES``
+repositories. A ``random`` candidate is reported only if its value is live.
 
 Spans count code points, ends excluded. Null texts are empty. A null owner or
 repository does not count as one.
@@ -79,7 +80,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .withColumn("hash", F.sha2("secret.value", 256)))
     held = (single.groupBy("hash").agg(F.count_distinct("owner").alias("owners"),
                                        F.count_distinct("repository").alias("repositories"))
-            .select("hash", ((F.col("owners") <= OWNERS) & (F.col("repositories") <= REPOSITORIES)).alias("live")))
+            .select("hash", F.expr(f"owners = 1 or owners <= {OWNERS} and repositories <= {REPOSITORIES}").alias("live")))
     judged = (single.join(held, "hash").filter(f"live or secret.kind < {KINDS.index('random')}")
               .groupBy("number").agg(F.array_sort(F.collect_list(F.struct("secret.*", "live"))).alias("secrets")))
     empty = F.array().cast(judged.schema["secrets"].dataType)
