@@ -28,9 +28,14 @@ def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, 4, 4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each near-duplicate group: the one with the smallest id. Documents
+    without an id come last and are told apart by their text."""
+    docs = docs.filter("doc_id is not null").union(docs.filter("doc_id is null").dropDuplicates(["text"]))
+    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)  # above usual ids
+    rows = docs.withColumn("row_id", F.coalesce("doc_id", by_text))
+    groups = simhash.near_duplicates(rows, 4, 4, id_col="row_id")
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

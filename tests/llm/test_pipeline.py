@@ -27,3 +27,12 @@ def test_stages_take_effect(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in out.collect()} == set(seen[3])
     assert os.listdir(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_near_duplicates_without_ids(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join(words(rng, 120, 5000)) for _ in range(3))
+    docs = frame(spark, [(1, a), (None, a), (None, b), (None, b), (None, b.upper()), (None, c), (2, "own text")])
+    got = corpus_pipeline.near_duplicate_stage(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in got.collect()) == sorted([(0, b), (0, c), (1, a), (2, "own text")])
