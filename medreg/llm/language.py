@@ -4,7 +4,7 @@ For every language the model holds a probability per piece. A word's probability
 is the sum over all its segmentations into pieces, found by the forward
 algorithm, so no single segmentation is preferred. Piece probabilities are fitted
 with expectation maximisation on word counts of labelled texts; the sample is
-bounded by ``FIT_TEXTS`` texts a language and ``FIT_WORDS`` words a text.
+bounded by ``FIT_TEXTS`` texts a language, which are read whole.
 Prediction reads whole texts: it sums the log-probabilities of their words, each
 computed once per word, and the score is the posterior of the best language.
 
@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from medreg.llm.texts import U64, mix, slices
 
-FIT_TEXTS, FIT_WORDS, ROUNDS = 400, 2000, 4
+FIT_TEXTS, ROUNDS = 400, 4
 PIECE, LONGEST = 10, 40
 CACHED_WORDS = 600_000
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -172,7 +172,7 @@ def _sample_counts(docs: DataFrame) -> dict[str, dict[str, int]]:
         return counts
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, FIT_TEXTS / n))])
     words = (docs.filter(F.pmod("key", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-             .select("lang", F.explode(F.slice(F.split("text", r"\s+", FIT_WORDS + 1), 1, FIT_WORDS)).alias("token")))
+             .select("lang", F.explode(F.split("text", r"\s+")).alias("token")))
     for language, token, n in words.groupBy("lang", "token").count().toLocalIterator():
         for word in runs(token):
             counts[language][word] = counts[language].get(word, 0) + n

@@ -8,8 +8,8 @@ text is as toxic as its worst window.
 
 Labels belong to texts, so each round of training picks the window that stands for
 a text: first by the words' log-odds between the classes, then by the network. The
-network is fitted on at most ``FIT_TEXTS`` labelled texts of each class and
-``FIT_CHARS`` characters of each. Scoring reads whole texts.
+network is fitted on at most ``FIT_TEXTS`` labelled texts of each class. Training and
+scoring read whole texts.
 
 Null and empty texts score 0. Without labels of both classes, every text does.
 """
@@ -25,7 +25,7 @@ from medreg.llm.language import held_out
 from medreg.llm.texts import Slice, mix, slices, span_sums
 
 WINDOW, STRIDE = 32, 16
-FIT_TEXTS, FIT_CHARS = 1500, 20_000
+FIT_TEXTS = 1500
 SIZE, HIDDEN = 8, 8
 ROUNDS, EPOCHS, BATCH, RATE = 2, 6, 128, 0.01
 CACHED = 1024
@@ -223,7 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     for label in (0, 1):
         mine = known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(FIT_TEXTS)
         sample += (rows.join(F.broadcast(mine), "doc_id").filter("text is not null")
-                   .select(F.substring("text", 1, FIT_CHARS), "label").limit(FIT_TEXTS).collect())
+                   .select("text", "label").limit(FIT_TEXTS).collect())
     marks = np.array([r[1] for r in sample])
     net = fit([r[0] for r in sample], marks) if len(set(marks.tolist())) == 2 else None
     return rows.mapInArrow(_score(net), "doc_id long, held_out boolean, score double")

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from medreg.llm.language import Vocabulary, fit, forward, predict_languages
+from medreg.llm.language import Vocabulary, _sample_counts, fit, forward, predict_languages
 from tests.llm.samples import clashing, frame
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -63,6 +63,11 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_words_are_counted_to_the_end(spark):
+    docs = spark.createDataFrame([(1, "der " * 3000 + "schluss", "de")], "key long, text string, lang string")
+    assert sorted(_sample_counts(docs)["de"].values()) == [1, 3000]
+
+
 def test_no_rows_or_labels(spark):
     assert predict_languages(frame(spark, []), VOCABULARY).collect() == []
     assert predict_languages(frame(spark, ["a text"], lang=None), VOCABULARY).first().lang_pred == "und"

@@ -48,6 +48,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert got[9000].score == got[9001].score == 0 and got[9002].score > 0.5
 
 
+def test_late_passages_are_learned(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(words(rng, 5000 if i % 4 == 0 else 60)) + (" snarl" if i % 4 == 0 else "")) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    short = [(1000, " ".join(words(rng, 20)) + " snarl"), (1001, " ".join(words(rng, 21)))]  # "snarl" stands in for an insult
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(frame(spark, rows + short), labels).collect()}
+    assert got[1000] > 0.5 > got[1001]
+
+
 def test_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(frame(spark, ["a"]), labels).first().score == 0
