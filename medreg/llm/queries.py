@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from medreg.llm import (
     decontaminate,
+    divergence,
+    fill_middle,
     language,
+    licenses,
     line_dedup,
     packing,
     page_text,
@@ -89,3 +92,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document."""
     scores = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    named = F.transform("phrases", lambda p: p.label)
+    places = F.transform("phrases", lambda p: p["at"].cast("long"))
+    return licenses.find_licenses(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), joined(named).alias("base_labels"),
+        joined(F.concat(named, F.transform("notices", lambda n: n.label))).alias("labels"), "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and in which words."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text restored from it."""
+    texts = fill_middle.restore(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
