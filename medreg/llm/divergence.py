@@ -86,14 +86,17 @@ def term_rows(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     ``term``, ``source``, ``n`` above 0, its ``share``, and the word's ``lang_n``."""
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                           for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    counted = cut(texts.mapInArrow(_count_words, "lang string, source string, term string, n long, docs long")
-                  .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = cut(counted.filter("term is not null").groupBy("lang", "term")
+    # dealt by language and word, so that the three steps below need one shuffle; words that
+    # are too rare, most of all words, go before anything is written
+    counted = (texts.mapInArrow(_count_words, "lang string, source string, term string, n long, docs long")
+               .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    rows = cut(counted.groupBy("lang", "term")
                .agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"),
                     F.collect_list(F.struct("source", "n")).alias("counts"))
-               .filter(F.col("docs") >= MIN_DOCS).select("lang", "term", "lang_n", F.inline("counts")))
+               .filter((F.col("docs") >= MIN_DOCS) | F.col("term").isNull()).select("lang", "term", "lang_n", F.inline("counts")))
+    kept = rows.filter("term is not null")
     sizes = kept.groupBy("lang").agg(F.count_distinct("term").alias("kept"))
-    groups = (counted.select("lang", "source").distinct()
+    groups = (rows.filter("term is null").select("lang", "source")
               .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left")
               .join(sizes, "lang", "left").fillna(0, ["n", "kept"])
               .withColumn("total", F.expr("nullif(n + 2 * kept, 0)"))
@@ -123,6 +126,7 @@ def tree_corrections(lang: np.ndarray, sizes: np.ndarray, source: np.ndarray, sh
         return out
 
     source, share, absent = table(source), table(share), table(absent)
+    lang, names = lang.astype(np.int64), int(source.max(initial=0)) + 1
     # a row opens a new node where it leaves the path of the row before it
     same = (source[1:] == source[:-1]) & (share[1:] == share[:-1]) & (lang[1:] == lang[:-1])[:, None]
     new = np.ones(inside.shape, bool)
@@ -136,11 +140,12 @@ def tree_corrections(lang: np.ndarray, sizes: np.ndarray, source: np.ndarray, sh
         for above in range(depth):
             q, q0 = share[node, above], absent[node, above]
             value = weight * (_int_difference(p, q) - _int_difference(p, q0) - _int_difference(p0, q) + _int_difference(p0, q0))
-            keys, at = np.unique(np.stack([lang[node], source[node, above], source[node, depth]]), axis=1, return_inverse=True)
-            sums = np.zeros(keys.shape[1], np.int64)
-            np.add.at(sums, at.ravel(), value)
-            for key, total in zip(keys.T.tolist(), sums.tolist(), strict=True):
-                found[tuple(key)] += total
+            keys, first, at = np.unique((lang[node] * names + source[node, above]) * names + source[node, depth],
+                                        return_index=True, return_inverse=True)
+            sums = np.zeros(len(keys), np.int64)
+            np.add.at(sums, at, value)
+            for row, total in zip(node[first].tolist(), sums.tolist(), strict=True):
+                found[int(lang[row]), int(source[row, above]), int(source[row, depth])] += total
     return found
 
 
