@@ -15,10 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from medreg import schemas
-from medreg.plans import bundle, catalog, estimates, feed_checks, learn, loads, matching, reports
+from medreg.plans import (bundle, catalog, equivalents, estimates, feed_checks, learn, loads, matching,
+                          notices, profiles, reports)
 from medreg.schemas import CHILD_TABLES
 from medreg.sources import feed as feed_source
-from medreg.sources import landing as landing_source
 from medreg.streaming import monitors
 from medreg.streaming import refresh as stream_refresh
 from medreg.sources.store import WAREHOUSE_CONF, Store
@@ -53,6 +53,13 @@ def search_products(spark: SparkSession, store_dir: str, **params) -> DataFrame:
     return reports.search_products(open_store(spark, store_dir).table("specialites"), **params)
 
 
+def search_products_paged(spark: SparkSession, store_dir: str, q: str = "comprimé", statut: str = "Autorisation active",
+                          etat: str = "Commercialisée", titulaire: str = "lab", limit: int = 100) -> DataFrame:
+    """All pages of one search, by default for marketed tablets of laboratories."""
+    return reports.search_pages(open_store(spark, store_dir).table("specialites"), limit,
+                                q=q, statut=statut, etat=etat, titulaire=titulaire)
+
+
 def lab_generic_ratio(spark: SparkSession, store_dir: str, **params) -> DataFrame:
     """Parameter: top."""
     s = open_store(spark, store_dir)
@@ -180,6 +187,35 @@ def generic_substitutes(spark: SparkSession, store_dir: str, **params) -> DataFr
     return catalog.generic_substitutes(s.table("generiques"), s.table("specialites"), **params)
 
 
+def generic_substitutes_for(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Substitutes of all products under a safety notice."""
+    s = open_store(spark, store_dir)
+    noticed = s.table("alertes").filter("cis is not null")
+    return catalog.generic_substitutes(s.table("generiques"), s.table("specialites"), noticed)
+
+
+def composition_equivalents(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return equivalents.composition_equivalents(s.table("compositions"), s.table("generiques"))
+
+
+def cheapest_equivalent_packs(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return equivalents.cheapest_equivalent_packs(s.table("presentations"), s.table("generiques"), s.table("specialites"))
+
+
+def substance_supply(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    return equivalents.substance_supply(s.table("compositions"), s.table("specialites"), s.table("alertes"))
+
+
+def product_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stores the profiles as the table ``product_profiles`` and returns it."""
+    s = writable_store(spark, store_dir)
+    s.write("product_profiles", profiles.product_profiles(s.table("specialites"), _children(s)))
+    return s.table("product_profiles")
+
+
 def holder_name_variants(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalog.holder_name_variants(open_store(spark, store_dir).table("specialites"))
 
@@ -251,6 +287,10 @@ def alert_changes(spark: SparkSession, store_dir: str, snapshot: str | None = No
                                       snapshot)
 
 
+def notice_timeline(spark: SparkSession, store_dir: str) -> DataFrame:
+    return notices.notice_timeline(_feed(spark, store_dir))
+
+
 # --------------------------------------------------------------------------- loads
 def _load(spark: SparkSession, store_dir: str, table: str, snapshot: str | None = None,
           ts: str | None = None, encoding: str = schemas.FEED_ENCODING) -> DataFrame:
@@ -311,10 +351,10 @@ def refresh_from_files(spark: SparkSession, store_dir: str, landing: str, snapsh
     """Refreshes the store from published text files ``<landing>/<snapshot>/<file>``,
     by default those of the newest snapshot. A table's name with a path reads that
     table's file from there, for example ``alertes="/elsewhere/notices.txt"``."""
-    store = writable_store(spark, store_dir)
-    snapshot = snapshot or landing_source.newest_landed(spark, landing)
-    elsewhere = {schemas.BY_TABLE[table].source_file: path for table, path in locations.items()}
-    return loads.refresh_all(store, landing_source.read_snapshot(spark, landing, snapshot, elsewhere), snapshot)
+    unknown = locations.keys() - schemas.BY_TABLE.keys()
+    if unknown:
+        raise ValueError(f"not a table with a published file: {', '.join(sorted(unknown))}")
+    return loads.refresh_from_files(writable_store(spark, store_dir), landing, snapshot, locations)
 
 
 def init_tables(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -339,7 +379,7 @@ def alert_feed_counts_stream(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def load_failure_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     store = writable_store(spark, store_dir)
-    return monitors.load_failure_stream(store, f"{store_dir}/scrape_log.parquet")
+    return monitors.load_failure_stream(store)
 
 
 def refresh_stream(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -373,7 +413,7 @@ def linked_generic_groups(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def predict_reimbursement_rate(spark: SparkSession, store_dir: str) -> DataFrame:
     s = open_store(spark, store_dir)
-    return learn.predict_reimbursement_rate(s.table("presentations"), s.table("specialites"),
+    return learn.predict_reimbursement_rate(s.raw("pack_rates"), s.table("presentations"), s.table("specialites"),
                                             s.table("generiques"))
 
 

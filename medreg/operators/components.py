@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from medreg.operators.skew import salted_lookup
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut(df: DataFrame) -> DataFrame:
     """Materialise a frame and cut its lineage, in the session's shared
     checkpoint folder (``spark.checkpoint.dir``)."""
     sc = df.sparkSession.sparkContext
@@ -35,8 +35,8 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.select("node", "member").distinct()
     # only members of several groups link any
     links = edges.groupBy("member").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("member")
-    edges = _cut(edges.join(links, "member", "left_semi").select("node", "member"))
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    edges = cut(edges.join(links, "member", "left_semi").select("node", "member"))
+    labels = cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         # a group holding a large share of all members is a hot key: salt it
         member_label = (salted_lookup(edges, labels, "node", spread_by="member")
@@ -52,7 +52,7 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = (salted_lookup(merged, hop, "label", spread_by="node", how="left")
                   .select("node", "old",
                           F.least("label", F.coalesce("hop", "label")).alias("label")))
-        step = _cut(jumped.withColumn("changed", F.col("label") != F.col("old")))
+        step = cut(jumped.withColumn("changed", F.col("label") != F.col("old")))
         labels = step.select("node", "label")
         if step.filter("changed").isEmpty():
             return labels.select("node", F.col("label").alias("component"))

@@ -9,9 +9,11 @@ exact and deterministic: number = offset of the bucket + rank within it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medreg.operators.components import cut
+
 BUCKET_BITS = 16
 
 
@@ -39,3 +41,18 @@ def number_in_order(df: DataFrame, order_col: str, start: int | DataFrame = 0,
         first = F.lit(int(start)).cast("long")
     return (numbered.withColumn(out_col, first + F.col("_offset") + F.col("_rank"))
             .drop("_bucket", "_rank", "_offset"))
+
+
+def number_sorted(df: DataFrame, *order: str | Column, out_col: str = "position") -> DataFrame:
+    """Adds ``out_col`` = 1, 2, ... following any order, such as one by text.
+
+    The sort deals the rows to tasks by ranges of the order. The sorted rows are kept in
+    the shared checkpoint folder, so that the ranges stay as they are; a row's position is
+    its place within its range plus the rows of the ranges before (one count per task)."""
+    rows = cut(df.orderBy(*order)).withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", 33)  # the upper bits tell the task, the lower ones the place
+    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    return (rows.withColumn("_part", part).join(before, "_part")
+            .withColumn(out_col, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1)
+            .drop("_part", "_at", "_before"))

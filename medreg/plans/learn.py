@@ -2,121 +2,97 @@
 applied on the cluster.
 
 * ``predict_reimbursement_rate``: a multinomial logistic regression learns the
-  rate label of packs from pack and product attributes (pack text, status,
-  marketing state, approval for hospitals, price, form, routes, procedure,
-  generic membership, the most frequent rate of the product's other packs) and
-  proposes a rate for packs that have none.
+  reimbursement rate of packs from pack and product attributes and proposes a rate
+  for every pack of a rate list.
 * ``classify_alert_type``: a multinomial logistic regression over TF-IDF
   features of the notice link text learns the notice type and assigns one to
   notices without a type.
 
-Features are hashed (fixed width whatever the vocabulary) or indexed
-categoricals; training aggregates gradients with tree aggregation, so both
-scale with the number of executors.
+Features are hashed, so their number is fixed whatever the values; training
+aggregates gradients with tree aggregation. Both scale with the number of executors.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import lenient_double, present
+from medreg.functions.columns import lenient_double
+from medreg.operators.components import cut
 from medreg.operators.skew import salted_lookup
 
-RATE_CATEGORICALS = ["statut_admin", "etat_commercialisation", "agrement_collectivites",
-                     "forme_pharma", "type_amm", "statut_amm", "surveillance_renforcee",
-                     "in_group", "sibling_rate"]
-
-
-def sibling_rates(packs: DataFrame) -> DataFrame:
-    """Per pack, the most frequent rate among the other packs of its product
-    (its own rate left out), NULL when no other pack has a rate.
+# what a rate may follow from, beside the pack's price and generic membership
+PACK_ATTRIBUTES = ["statut_admin", "etat_commercialisation", "agrement_collectivites"]
+PRODUCT_ATTRIBUTES = ["forme_pharma", "voies_admin", "type_amm", "statut_amm", "surveillance_renforcee"]
+FOLDS = 3
+LEAST_RATED = 50
 
-    Rates are counted per (product, rate) first; each pack then meets the few
-    rate counts of its product through a salted lookup, so a product with many
-    packs does not load one task."""
-    rated = packs.filter(present("taux_remboursement"))
-    counts = rated.groupBy("cis", F.col("taux_remboursement").alias("rate")).agg(
-        F.count(F.lit(1)).alias("n"))
-    own = F.when(F.col("rate") == F.col("taux_remboursement"), 1).otherwise(0)
-    others = F.col("n") - own
-    return (salted_lookup(packs.select("cip13", "cis", "taux_remboursement"), counts, "cis",
-                          spread_by="cip13")
-            .filter(others > 0)
-            .groupBy("cip13")
-            .agg(F.max_by("rate", F.struct(others, F.col("rate"))).alias("sibling_rate")))
 
-
-def pack_features(presentations: DataFrame, specialites: DataFrame,
+# --------------------------------------------------------------------------- rates
+def pack_features(rates: DataFrame, presentations: DataFrame, specialites: DataFrame,
                   generiques: DataFrame) -> DataFrame:
-    """Packs joined to their product's attributes and generic membership."""
-    members = (generiques.filter(F.col("cis").isNotNull()).select("cis").distinct()
-               .withColumn("member", F.lit("yes")))
-    products = specialites.select("cis", "forme_pharma", "type_amm", "statut_amm",
-                                  "voies_admin", "surveillance_renforcee")
-    packs = presentations.select(
-        "cip13", "cis", "libelle", "statut_admin", "etat_commercialisation",
-        "agrement_collectivites", "taux_remboursement", "prix_sans_honoraires")
-    price = lenient_double("prix_sans_honoraires")
-    return (salted_lookup(packs, products, "cis", spread_by="cip13", how="left")
+    """``cip13``, ``taux_remboursement``, ``fold`` and hashed ``features`` of every row of the
+    rate list. Unknown packs and missing attributes have no features of that kind."""
+    members = (generiques.filter(F.col("id_groupe").isNotNull()).select("cis").distinct()
+               .withColumn("in_group", F.lit("yes")))
+    packs = presentations.select("cip13", "cis", *PACK_ATTRIBUTES, F.log1p(F.greatest(
+        lenient_double("prix_sans_honoraires"), F.lit(0.0))).alias("log_price"))
+    products = specialites.select("cis", *PRODUCT_ATTRIBUTES)
+    rows = (rates.select("cip13", "taux_remboursement").join(packs, "cip13", "left"))
+    rows = (salted_lookup(rows, products, "cis", spread_by="cip13", how="left")
             .join(members, "cis", "left")
-            .join(sibling_rates(packs), "cip13", "left")
-            .withColumn("in_group", F.coalesce("member", F.lit("no")))
-            .withColumn("log_price", F.log1p(F.greatest(F.coalesce(price, F.lit(0.0)), F.lit(0.0))))
-            .withColumn("has_price", F.when(price.isNotNull(), 1.0).otherwise(0.0))
-            .withColumn("text", F.concat_ws(" ", F.coalesce("libelle", F.lit("")),
-                                            F.coalesce("voies_admin", F.lit("")))))
-
-
-def rate_pipeline(max_iter: int = 50, reg_param: float = 0.1) -> Pipeline:
-    stages = []
-    for c in RATE_CATEGORICALS:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in RATE_CATEGORICALS],
-                                outputCols=[f"{c}_oh" for c in RATE_CATEGORICALS],
-                                handleInvalid="keep"))
-    stages += [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="text_tf", numFeatures=1 << 12),
-        VectorAssembler(inputCols=[f"{c}_oh" for c in RATE_CATEGORICALS]
-                        + ["text_tf", "log_price", "has_price"], outputCol="features"),
-        StringIndexer(inputCol="taux_remboursement", outputCol="label", handleInvalid="keep"),
-        LogisticRegression(maxIter=max_iter, regParam=reg_param, family="multinomial"),
-    ]
-    return Pipeline(stages=stages)
-
-
-def train_rate_model(features: DataFrame, max_iter: int = 50) -> PipelineModel:
-    labelled = features.filter(present("taux_remboursement"))
-    return rate_pipeline(max_iter).fit(labelled)
+            .withColumn("fold", F.pmod(F.xxhash64("cip13"), F.lit(FOLDS))))
+    hasher = FeatureHasher(inputCols=[*PACK_ATTRIBUTES, *PRODUCT_ATTRIBUTES, "in_group", "log_price"],
+                           outputCol="features", numFeatures=1 << 12)
+    return hasher.transform(rows).select("cip13", "taux_remboursement", "fold", "features")
+
+
+def _most_frequent_other(features: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """Proposes to every pack the most frequent rate of the others, for rate lists too short to learn from."""
+    labels = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(label).alias("rate")) for label, n in counts.items()])
+    others = F.transform(labels, lambda r: F.struct(
+        (r.n - F.when(r.rate == F.col("taux_remboursement"), 1).otherwise(0)).alias("n"), r.rate.alias("rate")))
+    return features.select("cip13", "taux_remboursement", F.array_max(others).rate.alias("proposed_rate"))
+
+
+def predict_reimbursement_rate(rates: DataFrame, presentations: DataFrame, specialites: DataFrame,
+                               generiques: DataFrame, max_iter: int = 40) -> DataFrame:
+    """A proposed rate for every pack of a rate list, rated or not.
+
+    Packs are dealt into ``FOLDS`` parts by a hash of their code. The packs of a part get
+    their proposals from a model that learned from the other parts only, so comparing the
+    proposals of rated packs with their rates shows how good the proposals are. With fewer
+    than ``LEAST_RATED`` rated packs the most frequent rate among the others is proposed,
+    with fewer than two nothing."""
+    rated = rates.filter(F.col("taux_remboursement").isNotNull())
+    counts = dict(rated.groupBy("taux_remboursement").count().collect())  # a few rates
+    if sum(counts.values()) < 2:
+        return rates.select("cip13", "taux_remboursement", F.lit(None).cast("string").alias("proposed_rate"))
+    if sum(counts.values()) < LEAST_RATED:
+        return _most_frequent_other(rates, counts)
+    features = cut(pack_features(rates, presentations, specialites, generiques))
+    proposals = []
+    for fold in range(FOLDS):
+        model = Pipeline(stages=[
+            StringIndexer(inputCol="taux_remboursement", outputCol="label"),
+            LogisticRegression(maxIter=max_iter, regParam=0.001, family="multinomial"),
+        ]).fit(features.filter((F.col("fold") != fold) & F.col("taux_remboursement").isNotNull()))
+        scored = model.stages[-1].transform(features.filter(F.col("fold") == fold))
+        names = IndexToString(inputCol="prediction", outputCol="proposed_rate", labels=_label_names(model))
+        proposals.append(names.transform(scored).select("cip13", "taux_remboursement", "proposed_rate"))
+    return reduce(DataFrame.unionByName, proposals)
 
 
 def _label_names(model: PipelineModel) -> list[str]:
     return list(model.stages[-2].labelsArray[0])
 
 
-def predict_reimbursement_rate(presentations: DataFrame, specialites: DataFrame,
-                               generiques: DataFrame, max_iter: int = 50) -> DataFrame:
-    """Proposed rate for every pack without a rate (NULL or ''), with the
-    model's probability for it."""
-    features = pack_features(presentations, specialites, generiques)
-    if features.filter(present("taux_remboursement")).isEmpty():  # nothing to learn from
-        return features.limit(0).select("cip13", "cis", F.lit("").alias("proposed_rate"), F.lit(0.0).alias("probability"))
-    model = train_rate_model(features, max_iter)
-    unlabelled = features.filter(~present("taux_remboursement")).drop("taux_remboursement")
-    scored = model.transform(unlabelled.withColumn("taux_remboursement", F.lit(None).cast("string")))
-    names = IndexToString(inputCol="prediction", outputCol="proposed_rate",
-                          labels=_label_names(model))
-    return (names.transform(scored)
-            .select("cip13", "cis", "proposed_rate",
-                    F.array_max(vector_to_array("probability")).alias("probability")))
-
-
 # --------------------------------------------------------------------------- notice types
 def notice_text(alertes: DataFrame) -> DataFrame:
     """The notice's visible link text and its URL path, as one text."""

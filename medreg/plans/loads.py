@@ -18,9 +18,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import accumulate
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from medreg.operators.upsert import merge_lines_by_key
 from medreg.schemas import (BY_TABLE, FEED_ENCODING, SCRAPE_LOG_SCHEMA, SOURCES,
                             STORE_TABLES, STORED_SCHEMAS, TableSpec)
 from medreg.sources.feed import select_file, split_lines
+from medreg.sources.landing import newest_landed, read_published_file
 from medreg.sources.store import Store
 
 
@@ -85,23 +89,14 @@ def stage_parsed(store: Store, feed: DataFrame, spec: TableSpec, snapshot: str |
 
 
 # --------------------------------------------------------------------------- load log
-LOG_APPENDS = "_log_appends"
-
-
 def append_log(store: Store, outcomes: list[LoadOutcome]) -> DataFrame:
-    """Append load-log rows, numbering them after the log's largest id, as a new
-    version of the log. The new rows alone are also written to the append-only
-    folder ``<warehouse>/_log_appends``, which a file stream can follow
-    (``load_failure_stream``) without reading earlier rows again. Returns the
-    appended rows."""
-    log = store.table("scrape_log")
-    spark = store.spark
-    start = log.agg(F.max("id")).first()[0] or 0
+    """Add load-log rows, numbered after the log's largest id, and return them. Earlier
+    rows are not rewritten, so a file stream can follow the log."""
+    start = store.table("scrape_log").agg(F.max("id")).first()[0] or 0
     rows = [(start + i + 1, o.table_name, int(o.rows_inserted), o.status, o.message, o.executed_at)
             for i, o in enumerate(outcomes)]
-    new = spark.createDataFrame(rows, SCRAPE_LOG_SCHEMA)
-    store.write("scrape_log", log.unionByName(new).coalesce(1))
-    new.coalesce(1).write.mode("append").parquet(f"{store.warehouse}/{LOG_APPENDS}")
+    new = store.spark.createDataFrame(rows, SCRAPE_LOG_SCHEMA)
+    store.append("scrape_log", new)
     return new
 
 
@@ -169,27 +164,52 @@ def newest_snapshot(feed: DataFrame) -> str | None:
     return feed.agg(F.max("snapshot")).first()[0]
 
 
+def refresh_sources(store: Store, feeds: dict[str, Callable[[], DataFrame]], snapshot: str | None,
+                    clock: Callable[[], str] = utc_stamp) -> tuple[list[LoadOutcome], DataFrame]:
+    """Load several tables, each from the landed lines that its function in ``feeds`` opens.
+
+    The loads don't depend on each other, so they run as Spark jobs side by side. One that
+    fails, even on opening its source, leaves its table as it was, and its ``ERROR`` row says
+    why. Log rows and stamps follow the order of ``feeds``, whichever load ends first."""
+    init_tables(store)
+    stamps = dict(zip(feeds, accumulate((clock() for _ in feeds), max), strict=True))
+
+    def load(table: str) -> LoadOutcome:
+        try:
+            return load_table(store, feeds[table](), table, snapshot, stamps[table], log=False)
+        except Exception as exc:
+            return LoadOutcome(table, "ERROR", 0, f"{type(exc).__name__}: {exc}", stamps[table])
+
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        outcomes = list(pool.map(inheritable_thread_target(store.spark)(load), feeds))
+    return outcomes, append_log(store, outcomes)
+
+
 def refresh_all(store: Store, feed: DataFrame, snapshot: str | None = None,
                 clock: Callable[[], str] = utc_stamp) -> DataFrame:
-    """Load the seven files of one snapshot (default: the newest landed) in fixed
-    order. A missing or empty source is logged as ``ERROR`` and skipped; the rest
-    still load. Returns the load-log rows appended by this refresh."""
-    init_tables(store)
+    """Load the seven files of one snapshot (default: the newest landed). A missing or empty
+    source is logged as ``ERROR`` and skipped; the rest still load. Returns the load-log rows
+    appended by this refresh."""
     snapshot = snapshot or newest_snapshot(feed)
-    appended = []
-    last = ""
-    for spec in SOURCES:
-        ts = max(clock(), last)
-        last = ts
-        try:
-            outcome = load_table(store, feed, spec.name, snapshot, ts, log=False)
-        except Exception as exc:  # an unreadable source must not stop the others
-            outcome = LoadOutcome(spec.name, "ERROR", 0, f"{type(exc).__name__}: {exc}", ts)
-        appended.append(append_log(store, [outcome]))
-    result = appended[0]
-    for part in appended[1:]:
-        result = result.unionByName(part)
-    return result
+    return refresh_sources(store, {spec.name: lambda: feed for spec in SOURCES}, snapshot, clock)[1]
+
+
+def refresh_from_files(store: Store, landing: str, snapshot: str | None = None,
+                       locations: dict[str, str] | None = None, clock: Callable[[], str] = utc_stamp) -> DataFrame:
+    """Load all tables from published text files: ``<landing>/<snapshot>/<file>`` of the newest
+    snapshot there, or of the given one, except for tables whose file has a path of its own in
+    ``locations``. Each file is read by its own load alone. One row per table: the status and
+    parsed lines of its load, and its rows afterwards."""
+    snapshot = snapshot or newest_landed(store.spark, landing)
+
+    def opener(spec: TableSpec) -> Callable[[], DataFrame]:
+        path = (locations or {}).get(spec.name) or f"{landing.rstrip('/')}/{snapshot}/{spec.source_file}"
+        return lambda: read_published_file(store.spark, path, snapshot, spec.source_file)
+
+    outcomes, _ = refresh_sources(store, {spec.name: opener(spec) for spec in SOURCES}, snapshot, clock)
+    return store.spark.createDataFrame(
+        [(o.table_name, o.status, o.rows_inserted, store.table(o.table_name).count()) for o in outcomes],
+        "table_name string, status string, rows_inserted bigint, rows_stored bigint")
 
 
 def bootstrap_if_empty(store: Store, feed: DataFrame,

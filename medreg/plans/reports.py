@@ -20,12 +20,13 @@ Scale notes that hold for every report here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medreg.functions.columns import (four_digit_year_at_least, lenient_double, lenient_number, like_contains,
                                       pct_half_up, present, price_summary, price_sums,
                                       year_text)
+from medreg.operators.numbering import number_sorted
 from medreg.operators.skew import salted_lookup
 
 COMMERCIALISED = "Commercialisée"
@@ -48,6 +49,11 @@ def apply_limit(df: DataFrame, limit: int) -> DataFrame:
     return df if limit < 0 else df.limit(limit)
 
 
+def broadcast_if_limited(top: DataFrame, limit: int) -> DataFrame:
+    """The rows of a top list go to every task; without a limit their number has no bound."""
+    return top if limit < 0 else F.broadcast(top)
+
+
 # --------------------------------------------------------------------------- overview
 def overview_kpis(specialites: DataFrame, alertes: DataFrame, generiques: DataFrame,
                   presentations: DataFrame, scrape_log: DataFrame) -> DataFrame:
@@ -85,15 +91,13 @@ SELECT
 
 
 # --------------------------------------------------------------------------- search
-def search_products(specialites: DataFrame, q: str | None = None, statut: str | None = None,
-                    etat: str | None = None, titulaire: str | None = None, limit: int = 100,
-                    offset: int = 0) -> DataFrame:
-    """One page of products meeting every given filter, by name then code.
+def matching_products(specialites: DataFrame, q: str | None = None, statut: str | None = None,
+                      etat: str | None = None, titulaire: str | None = None) -> DataFrame:
+    """Products meeting every given filter.
 
     ``q`` and ``titulaire`` are substring searches (A-Z case ignored, ``%`` and
     ``_`` wildcards); ``statut`` and ``etat`` are exact. ``None`` or '' means no
     filter. Equality filters reach the parquet scan as pushed filters."""
-    check_limit(limit, 500)
     df = specialites
     if q:
         df = df.filter(like_contains("denomination", q))
@@ -103,10 +107,44 @@ def search_products(specialites: DataFrame, q: str | None = None, statut: str |
         df = df.filter(F.col("statut_amm") == F.lit(statut))
     if etat:
         df = df.filter(F.col("etat_commercialisation") == F.lit(etat))
-    df = df.select(*SPECIALITES_COLUMNS).orderBy(F.asc_nulls_first("denomination"), "cis")
-    if offset > 0:
-        df = df.offset(offset)
-    return apply_limit(df, limit)
+    return df.select(*SPECIALITES_COLUMNS)
+
+
+def _by_name() -> list[Column]:
+    return [F.asc_nulls_first("denomination"), F.asc("cis")]
+
+
+def search_products(specialites: DataFrame, q: str | None = None, statut: str | None = None,
+                    etat: str | None = None, titulaire: str | None = None, limit: int = 100,
+                    offset: int = 0) -> DataFrame:
+    """One page of the products that ``matching_products`` finds, by name then code. Without
+    a limit (a negative one), an offset skips rows by their position in the whole result,
+    so that the rest doesn't pass through one task."""
+    check_limit(limit, 500)
+    found = matching_products(specialites, q, statut, etat, titulaire)
+    if offset > 0 and limit < 0:
+        return number_sorted(found, *_by_name()).filter(F.col("position") > offset).orderBy("position").drop("position")
+    found = found.orderBy(*_by_name())
+    return apply_limit(found.offset(offset) if offset > 0 else found, limit)
+
+
+def search_pages(specialites: DataFrame, limit: int = 100, **filters: str | None) -> DataFrame:
+    """All pages of one product search at once: ``page`` and ``position`` (both from 1) before
+    the product's columns."""
+    found = number_sorted(matching_products(specialites, **filters), *_by_name())
+    page = F.ceil(F.col("position") / limit).cast("long")
+    return found.select(page.alias("page"), "position", *SPECIALITES_COLUMNS)
+
+
+SEARCH_PAGES_SQL = """
+WITH found AS (
+  SELECT row_number() OVER (ORDER BY denomination, cis) AS position, * FROM specialites
+  WHERE translate(denomination, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') LIKE '%COMPRIMé%'
+    AND translate(titulaire, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') LIKE '%LAB%'
+    AND statut_amm = 'Autorisation active' AND etat_commercialisation = 'Commercialisée'
+)
+SELECT (position + 99) // 100 AS page, * FROM found
+"""
 
 
 SEARCH_PRODUCTS_SQL = """
@@ -136,13 +174,12 @@ def lab_generic_ratio(specialites: DataFrame, generiques: DataFrame, top: int =
                .agg(F.count(F.lit(1)).alias("total_medicaments"),
                     F.count_if("in_group").alias("avec_generique"))
                .filter(F.col("total_medicaments") >= 3))
-    return (per_lab.select(
+    return apply_limit(per_lab.select(
         F.col("titulaire").alias("laboratoire"),
         "total_medicaments", "avec_generique",
         (F.col("total_medicaments") - F.col("avec_generique")).alias("sans_generique"),
         pct_half_up("avec_generique", "total_medicaments").alias("ratio_generique_pct"))
-        .orderBy(F.desc("total_medicaments"), "laboratoire")
-        .limit(top))
+        .orderBy(F.desc("total_medicaments"), "laboratoire"), top)
 
 
 LAB_GENERIC_RATIO_SQL = """
@@ -198,10 +235,9 @@ GROUP BY 1 ORDER BY 1
 def top_labs(specialites: DataFrame, top_labos: int = 10) -> DataFrame:
     """Holders with the most products over all dates."""
     check_limit(top_labos, 30, "top_labos")
-    return (specialites.filter(present("titulaire"))
-            .groupBy("titulaire").agg(F.count(F.lit(1)).alias("nb"))
-            .orderBy(F.desc("nb"), "titulaire")
-            .limit(top_labos))
+    return apply_limit(specialites.filter(present("titulaire"))
+                       .groupBy("titulaire").agg(F.count(F.lit(1)).alias("nb"))
+                       .orderBy(F.desc("nb"), "titulaire"), top_labos)
 
 
 TOP_LABS_SQL = """
@@ -216,7 +252,7 @@ def approvals_by_lab_year(specialites: DataFrame, top_labos: int = 10,
     """Yearly approvals of the top holders. The top holders (at most 30 rows) are
     broadcast into a semi-join, all in one plan."""
     top = top_labs(specialites, top_labos).select("titulaire")
-    return (specialites.join(F.broadcast(top), "titulaire", "left_semi")
+    return (specialites.join(broadcast_if_limited(top, top_labos), "titulaire", "left_semi")
             .filter(four_digit_year_at_least("date_amm", first_year))
             .groupBy("titulaire", year_text("date_amm").alias("annee"))
             .agg(F.count(F.lit(1)).alias("nb_amm"))
@@ -234,10 +270,9 @@ GROUP BY 1, 2 ORDER BY 2, 1
 
 def products_by_form(specialites: DataFrame, top: int = 20) -> DataFrame:
     """The most frequent pharmaceutical forms."""
-    return (specialites.filter(F.col("forme_pharma").isNotNull())
-            .groupBy("forme_pharma").agg(F.count(F.lit(1)).alias("nb"))
-            .orderBy(F.desc("nb"), "forme_pharma")
-            .limit(top))
+    return apply_limit(specialites.filter(F.col("forme_pharma").isNotNull())
+                       .groupBy("forme_pharma").agg(F.count(F.lit(1)).alias("nb"))
+                       .orderBy(F.desc("nb"), "forme_pharma"), top)
 
 
 PRODUCTS_BY_FORM_SQL = """
@@ -368,11 +403,11 @@ def generic_groups(generiques: DataFrame, specialites: DataFrame, limit: int = 5
     # map-side, and the member count needs no distinct aggregation
     members = (generiques.groupBy("id_groupe", "cis")
                .agg(F.min("libelle_groupe").alias("libelle_groupe")))
-    top = (members.groupBy("id_groupe")
-           .agg(F.min("libelle_groupe").alias("libelle_groupe"), F.count("cis").alias("nb_medicaments"))
-           .orderBy(*order).limit(limit))
+    top = apply_limit(members.groupBy("id_groupe")
+                      .agg(F.min("libelle_groupe").alias("libelle_groupe"), F.count("cis").alias("nb_medicaments"))
+                      .orderBy(*order), limit)
     # holders are looked up for the top groups only (at most 200, so broadcast)
-    chosen = F.broadcast(top.select(F.col("id_groupe").alias("top_group")))
+    chosen = broadcast_if_limited(top.select(F.col("id_groupe").alias("top_group")), limit)
     holders = (members.join(chosen, F.col("id_groupe").eqNullSafe(F.col("top_group")))
                .select("top_group", "cis")
                .join(specialites.filter(F.col("titulaire").isNotNull()).select("cis", "titulaire"), "cis")

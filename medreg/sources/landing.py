@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medreg.sources.store import list_children
+
 
 def _with_source(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("value").cast("binary").alias("line"),
@@ -36,21 +38,17 @@ def read_landed_files(spark: SparkSession, landing: str, pattern: str = "*/*.txt
 
 
 def newest_landed(spark: SparkSession, landing: str) -> str | None:
-    """The newest snapshot with a text file, from the file listing alone."""
-    files = spark.read.format("binaryFile").load(f"{landing.rstrip('/')}/*/*.txt")
-    return files.agg(F.max(F.element_at(F.split("path", "/"), -2))).first()[0]
-
-
-def read_snapshot(spark: SparkSession, landing: str, snapshot: str,
-                  elsewhere: dict[str, str] | None = None) -> DataFrame:
-    """Landed feed lines of one snapshot. ``elsewhere`` names source files that
-    lie at a path of their own, whatever that path's file is called."""
-    lines = read_landed_files(spark, landing, f"{snapshot}/*.txt")
-    for source_file, path in (elsewhere or {}).items():
-        own = number_lines(_with_source(spark.read.option("lineSep", "\n").text(path)))
-        lines = lines.filter(F.col("source_file") != source_file).unionByName(
-            own.withColumns({"snapshot": F.lit(snapshot), "source_file": F.lit(source_file)}))
-    return lines
+    """The newest snapshot with a text file, from the file listing alone; None without any."""
+    for snapshot in sorted(list_children(spark, landing), reverse=True):
+        if any(name.endswith(".txt") for name in list_children(spark, f"{landing.rstrip('/')}/{snapshot}")):
+            return snapshot
+    return None
+
+
+def read_published_file(spark: SparkSession, path: str, snapshot: str | None, source_file: str) -> DataFrame:
+    """Landed feed lines of one published file, whatever its path is called."""
+    lines = number_lines(_with_source(spark.read.option("lineSep", "\n").text(path)))
+    return lines.withColumns({"snapshot": F.lit(snapshot or ""), "source_file": F.lit(source_file)})
 
 
 def landing_stream(spark: SparkSession, landing: str, pattern: str = "*/*.txt",

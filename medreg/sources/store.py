@@ -7,6 +7,9 @@ exists, so a failed or half-written load is never read, and a plan never
 overwrites the path it reads from. The newest committed version wins; the plain
 path is used until a table gets its first version.
 
+Tables that only ever grow, such as the load log, get their new rows in
+``<warehouse>/<table>/appended/``. Readers see the current version and these rows.
+
 Listing goes through the Hadoop FileSystem of the path, so the same code works
 on a local disk, HDFS or an object store. One writer at a time is assumed.
 """
@@ -41,6 +44,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def shared_scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder
     (``spark.checkpoint.dir``), for tables a job writes only for itself."""
@@ -106,6 +114,9 @@ class Store:
                 return plain
         return None
 
+    def appended_path(self, table: str) -> str:
+        return f"{self.warehouse}/{table}/appended"
+
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
@@ -114,14 +125,15 @@ class Store:
         when the table does not exist yet."""
         schema = STORED_SCHEMAS.get(table)
         path = self.current_path(table)
-        if path is None:
+        paths = [p for p in (path, self.appended_path(table)) if p and path_exists(self.spark, p)]
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(table)
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def read_path(self, table: str, path: str | None) -> DataFrame:
         """A given version of a table (an empty frame for ``None``)."""
@@ -145,6 +157,10 @@ class Store:
         fs, hpath = hadoop_path(self.spark, path)
         fs.delete(hpath, True)
 
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add a few rows to a growing table without rewriting it."""
+        df.coalesce(1).write.mode("append").parquet(self.appended_path(table))
+
     def write(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``table``; it becomes current only
         when the write commits. Returns the version path."""

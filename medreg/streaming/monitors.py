@@ -11,6 +11,8 @@ into micro-batches because every aggregate is order-free (counts, minimums).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from medreg.functions.columns import normalize_na
 from medreg.schemas import ALERTES, FEED_ENCODING, FEED_LINES_SCHEMA, SCRAPE_LOG_SCHEMA
 from medreg.sources.feed import decoded_text, is_blank
-from medreg.sources.store import Store
+from medreg.sources.store import Store, make_folder
 from medreg.streaming.sources import parquet_stream
 
 
@@ -136,12 +138,17 @@ def load_health(log: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("attempts")))
 
 
-def load_failure_stream(store: Store, log_path: str, processing_time: str | None = None,
+def load_failure_stream(store: Store, processing_time: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Per table: last good load, latest attempt, failures and attempts (the
     running query with ``processing_time``; ``load_health_result`` reads its
-    latest result)."""
-    log = parquet_stream(store.spark, log_path, SCRAPE_LOG_SCHEMA, max_files_per_trigger)
+    latest result). Follows the whole log: the rows that the store came with and
+    those that loads append."""
+    appended = store.appended_path("scrape_log")
+    make_folder(store.spark, appended)
+    paths = [f"{store.base}/scrape_log.parquet"] if store.base else []
+    parts = [parquet_stream(store.spark, path, SCRAPE_LOG_SCHEMA, max_files_per_trigger) for path in [*paths, appended]]
+    log = reduce(DataFrame.unionByName, parts)
     query = _run_complete(store, load_health(log), "load_health", "load_health", processing_time)
     return query if query is not None else load_health_result(store)
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from helpers import lenient, read_table
+from medreg import jobs
 from medreg.plans import estimates, learn, matching
 from medreg.schemas import STORED_SCHEMAS
 
@@ -129,23 +130,27 @@ def test_linked_groups_match_union_find(spark, data_root, store):
     assert got == expected
 
 
-def test_rate_model_beats_majority_on_held_out_packs(spark, sf001):
-    s = spark.read.parquet(f"{sf001}/specialites.parquet")
-    p = spark.read.parquet(f"{sf001}/presentations.parquet")
-    g = spark.read.parquet(f"{sf001}/generiques.parquet")
-    features = learn.pack_features(p, s, g).filter("taux_remboursement IS NOT NULL AND taux_remboursement <> ''")
-    train, test = features.randomSplit([0.8, 0.2], seed=7)
-    model = learn.train_rate_model(train, max_iter=30)
-    scored = model.transform(test).select("label", "prediction").collect()
-    accuracy = sum(r["label"] == r["prediction"] for r in scored) / len(scored)
-    majority = Counter(r["label"] for r in scored).most_common(1)[0][1] / len(scored)
-    # the test tables draw rates independently of pack attributes, so the most a
-    # model can do on held-out packs is to match the majority guess
-    assert accuracy >= majority - 0.02
-    proposals = learn.predict_reimbursement_rate(p, s, g, max_iter=10).collect()
-    missing = p.filter("taux_remboursement IS NULL OR taux_remboursement = ''").count()
-    assert len(proposals) == missing
-    assert all(r["proposed_rate"] for r in proposals)
+def test_proposed_rates_beat_the_most_frequent_one(spark, sf001):
+    rows = jobs.predict_reimbursement_rate(spark, sf001).collect()
+    assert {r["cip13"]: r["taux_remboursement"] for r in rows} == {
+        r["cip13"]: r["taux_remboursement"] for r in read_table(sf001, "pack_rates")}
+    rated = [r for r in rows if r["taux_remboursement"] is not None]
+    labels = Counter(r["taux_remboursement"] for r in rated)
+    assert {r["proposed_rate"] for r in rows} <= set(labels)
+    right = sum(r["taux_remboursement"] == r["proposed_rate"] for r in rated)
+    assert right / len(rated) >= max(labels.values()) / len(rated) + 0.2
+
+
+def test_short_rate_lists(spark):
+    packs, products, groups = (spark.createDataFrame([], STORED_SCHEMAS[t]) for t in ("presentations", "specialites", "generiques"))
+
+    def proposed(*rates):  # made-up packs named by their place
+        frame = spark.createDataFrame(list(enumerate(rates)), "cip13 string, taux_remboursement string")
+        return [r["proposed_rate"] for r in learn.predict_reimbursement_rate(frame, packs, products, groups).orderBy("cip13").collect()]
+
+    assert proposed() == [] and proposed("65%", None) == [None, None]
+    assert proposed("65%", "30%", None) == ["30%", "65%", "65%"]
+    assert proposed("30%", "30%", "65%", "65%", None) == ["65%", "65%", "30%", "30%", "65%"]
 
 
 def test_alert_type_model_held_out_accuracy(spark, sf001):
@@ -166,13 +171,3 @@ def test_empty_inputs(spark):
     assert matching.near_duplicate_products(empty["specialites"]).collect() == []
     assert matching.linked_generic_groups(empty["generiques"]).collect() == []
     assert estimates.price_quantiles_by_rate(empty["presentations"]).collect() == []
-
-
-def test_sibling_rates_leave_the_pack_out(spark):
-    # made-up packs: product 1 has rates 65%, 65%, 30%; product 2 has one rated pack
-    packs = spark.createDataFrame(
-        [("a", "1", "65%"), ("b", "1", "65%"), ("c", "1", "30%"), ("d", "1", None),
-         ("e", "2", "15%"), ("f", "2", "")], "cip13 string, cis string, taux_remboursement string")
-    got = {r["cip13"]: r["sibling_rate"] for r in learn.sibling_rates(packs).collect()}
-    # a: others are 65%, 30% (tie broken by the larger rate text); c: others 65%, 65%
-    assert got == {"a": "65%", "b": "65%", "c": "65%", "d": "65%", "f": "15%"}

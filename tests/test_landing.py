@@ -100,3 +100,28 @@ def test_refresh_from_landing_equals_refresh_from_feed_lines(spark, scratch, sf0
         a = norm_rows(from_text.table(t).drop("updated_at").collect())
         b = norm_rows(from_feed.table(t).drop("updated_at").collect())
         assert a == b, t
+
+
+def test_refresh_from_files_with_missing_sources(spark, scratch):
+    from medreg import jobs
+    from medreg.plans import loads
+    from medreg.sources.store import Store
+    landing = f"{scratch}/landing"
+    # made-up lines: two products, one notice, a file of blank lines
+    write_landing(landing, "2026-12-30", "CIS_bdpm.txt", [b"1\ta", b"2\tb", b"2\tc"])
+    write_landing(landing, "2026-11-30", "CIS_bdpm.txt", [b"9\told"])
+    write_landing(landing, "2026-12-30", "CIS_HAS_SMR_bdpm.txt", [b"", b"  "])
+    write_landing(scratch, "elsewhere", "notices", [b"1\tx\ty"])
+    store = Store(spark, None, f"{scratch}/store")
+    got = loads.refresh_from_files(store, landing, locations={"alertes": f"{scratch}/elsewhere/notices", "asmr": f"{scratch}/nowhere"})
+    assert {r["table_name"]: tuple(r)[1:] for r in got.collect()} == {
+        "specialites": ("OK", 3, 2), "alertes": ("OK", 1, 1),
+        **{t: ("ERROR", 0, 0) for t in ("presentations", "compositions", "generiques", "smr", "asmr")}}
+    log = store.table("scrape_log").orderBy("id").collect()
+    assert [r["table_name"] for r in log] == ["specialites", "presentations", "compositions", "generiques", "alertes", "smr", "asmr"]
+    assert all(bool(r["message"]) for r in log if r["status"] == "ERROR")
+    assert [r["cis"] for r in store.table("specialites").orderBy("cis").collect()] == ["1", "2"]
+    with pytest.raises(ValueError):
+        jobs.refresh_from_files(spark, scratch, landing, notices="x")
+    nothing = loads.refresh_from_files(store, f"{scratch}/nowhere").collect()
+    assert {r["status"] for r in nothing} == {"ERROR"} and nothing[0]["rows_stored"] == 2

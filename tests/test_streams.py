@@ -56,10 +56,9 @@ def test_notice_counts_stream(spark, sf001, scratch):
 
 
 def test_load_failure_stream_equals_freshness(spark, sf001, scratch):
-    log_dir = f"{scratch}/log"
-    split_parquet(f"{sf001}/scrape_log.parquet", log_dir, 5)
-    store = Store(spark, None, f"{scratch}/store")
-    got = monitors.load_failure_stream(store, log_dir, max_files_per_trigger=1).collect()
+    split_parquet(f"{sf001}/scrape_log.parquet", f"{scratch}/base/scrape_log.parquet", 5)
+    store = Store(spark, f"{scratch}/base", f"{scratch}/store")
+    got = monitors.load_failure_stream(store, max_files_per_trigger=1).collect()
     expected = reports.load_freshness(spark.read.parquet(f"{sf001}/scrape_log.parquet")).collect()
     assert norm_rows(got) == norm_rows(expected)
 
@@ -146,13 +145,8 @@ def test_continuous_monitor_and_refresh(spark, sf001, scratch):
 
 def test_load_failure_stream_follows_store_appends(spark, sf001, scratch):
     from medreg.plans import loads
-    store = Store(spark, None, f"{scratch}/store")
-    fl = spark.read.parquet(f"{sf001}/feed_lines.parquet")
-    loads.refresh_all(store, fl)
-    follow = f"{store.warehouse}/{loads.LOG_APPENDS}"
-    first = monitors.load_failure_stream(store, follow).collect()
-    loads.load_table(store, fl, "alertes")
-    got = monitors.load_failure_stream(store, follow).collect()
-    expected = reports.load_freshness(store.table("scrape_log")).collect()
-    assert len(first) == 7
-    assert norm_rows(got) == norm_rows(expected)
+    store = Store(spark, sf001, f"{scratch}/store")
+    before = monitors.load_failure_stream(store).collect()
+    loads.load_table(store, store.raw("feed_lines"), "alertes")
+    got = monitors.load_failure_stream(store).collect()
+    assert norm_rows(got) == norm_rows(reports.load_freshness(store.table("scrape_log")).collect()) != norm_rows(before)
