@@ -9,7 +9,8 @@ Prediction reads whole texts: it sums the log-probabilities of their words, each
 computed once per word, and the score is the posterior of the best language.
 
 Words are runs of letters, lower-cased; longer ones than ``LONGEST`` letters count
-as several. Null texts and texts without a letter are ``und`` with score 0.
+as several. Probabilities are kept times ``SCALE`` for each letter, so that words of any
+script, even without a single piece of the vocabulary, stay within the range of doubles. Null texts and texts without a letter are ``und`` with score 0.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from sentencepiece import SentencePieceProcessor
 from medreg.llm.texts import U64, mix, slices
 
 FIT_TEXTS, ROUNDS = 400, 4
-PIECE, LONGEST = 10, 40
+LONGEST = 40
+SCALE = 1e4
 CACHED_WORDS = 600_000
 _LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _STEP = U64(0x9E3779B97F4A7C15)
@@ -43,10 +45,13 @@ class Vocabulary:
         model = SentencePieceProcessor(model_file=path)
         pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())
                   if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-        pieces = sorted(p for p in pieces if len(p) <= PIECE)
-        self.hashes = np.unique(np.concatenate([
-            self._ending(_codes(group, n), n)[n - 1][:, -1]
-            for n in range(1, PIECE + 1) if (group := [p for p in pieces if len(p) == n])]))
+        self.longest = max(map(len, pieces))
+        groups = {n: sorted(p for p in pieces if len(p) == n) for n in range(1, self.longest + 1)}
+        hashes = [self._ending(_codes(group, n), n)[n - 1][:, -1] for n, group in groups.items() if group]
+        self.hashes, first = np.unique(np.concatenate(hashes), return_index=True)
+        letters = np.repeat([n for n, group in groups.items() if group], [len(h) for h in hashes])[first]
+        # by piece; a lone letter counts as one, and no piece has probability 0 anyway
+        self.scale = SCALE ** np.append(letters, [1, 0]).astype(float)[:, None]
 
     @staticmethod
     def _ending(codes: np.ndarray, longest: int) -> list[np.ndarray]:
@@ -62,7 +67,7 @@ class Vocabulary:
     def lattice(self, words: list[str]) -> np.ndarray:
         """Piece ids [letter count - 1, last letter, word]; words have equal length."""
         width = len(words[0])
-        out = np.full((min(PIECE, width), width, len(words)), len(self.hashes) + 1, np.int32)
+        out = np.full((min(self.longest, width), width, len(words)), len(self.hashes) + 1, np.int32)
         for n, found in enumerate(self._ending(_codes(words, width), len(out))):
             found = found[:, n:]
             at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
@@ -102,9 +107,10 @@ class Model:
         self.values = np.zeros((0, len(languages) + 1))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), len(self.languages)))
+        out, scaled = np.zeros((len(words), len(self.languages))), self.chance * self.vocabulary.scale
         for part in _by_length(words):
-            out[part] = np.log(forward(self.vocabulary.lattice([words[i] for i in part]), self.chance)[-1])
+            letters = len(words[part[0]])
+            out[part] = np.log(forward(self.vocabulary.lattice([words[i] for i in part]), scaled)[-1]) - letters * np.log(SCALE)
         return out
 
     def learn(self, tokens: set[str]) -> None:
@@ -144,7 +150,7 @@ def fit(vocabulary: Vocabulary, counts: dict[str, dict[str, int]]) -> Model:
         weight = np.array([counts[language][w] for w in words], float)
         lattices = [(vocabulary.lattice([words[i] for i in part]), weight[part]) for part in _by_length(words)]
         for _ in range(ROUNDS):
-            mine, expected = chance[:, column:column + 1], np.full(size + 2, 0.01)
+            mine, expected = chance[:, column:column + 1] * vocabulary.scale, np.full(size + 2, 0.01)
             for lattice, times in lattices:
                 ahead = forward(lattice, mine)[:, :, 0]
                 behind = np.zeros_like(ahead)

@@ -63,6 +63,26 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_long_words_outside_the_vocabulary(spark):
+    rng = random.Random(3)
+    rows = [(1000 * k + i, " ".join(rng.choices(words, k=12)), lang) for k, (lang, words) in enumerate(WORDS.items()) for i in range(40)]
+    strange = "\u1330" * 60  # made up: sixty letters of a script that has no piece
+    asked = [(5000, strange, None), (5001, f"der und {strange} nicht", None)]
+    schema = "doc_id long, text string, lang string"
+    plain = {r.doc_id: r for r in predict_languages(spark.createDataFrame(rows + asked, schema), VOCABULARY).collect()}
+    taught = [(9000 + i, f"le des {strange}", "fr") for i in range(5)]
+    got = {r.doc_id: r for r in predict_languages(spark.createDataFrame(rows + asked + taught, schema), VOCABULARY).collect()}
+    assert all(0 <= r.score <= 1 for r in [*plain.values(), *got.values()])
+    assert [got[i].lang_pred for i, *_ in rows] == [plain[i].lang_pred for i, *_ in rows] == [lang for *_, lang in rows]
+    assert plain[5001].lang_pred == "de"
+
+
+def test_every_piece_is_used(vocabulary):
+    word = max((w for w in ["▁characteristics", "▁administration", "▁responsibility"]), key=len)
+    assert vocabulary.longest >= len(word)
+    assert vocabulary.lattice([word])[len(word) - 1, -1, 0] < len(vocabulary.hashes)
+
+
 def test_words_are_counted_to_the_end(spark):
     docs = spark.createDataFrame([(1, "der " * 3000 + "schluss", "de")], "key long, text string, lang string")
     assert sorted(_sample_counts(docs)["de"].values()) == [1, 3000]
