@@ -53,8 +53,12 @@ class WordIds(dict):
         return ids
 
     def text_ids(self, text: str) -> bytes:
-        """Ids of a text. The vocabulary ignores case, so A-Z are lowered first."""
-        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+        """Ids of a text. The vocabulary ignores case, so A-Z are lowered first, but not in
+        words that may hold a special token, whose names do mind case."""
+        words = text.encode()
+        if b"<|" in words:
+            return b"".join(self[w if b"<|" in w else w.lower()] for w in words.split())
+        return b"".join(map(self.__getitem__, words.lower().split()))
 
 
 @lru_cache(1)

@@ -32,6 +32,7 @@ from medreg.llm.texts import U64, Slice, is_space, mix, rolling_hash, slices
 MIN_WORDS = 50
 MIN_GROUP = 100
 SPREADS, SLACK = 8, 4
+SMALL = 50_000  # groups whose limits every task can hold
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 # rate: its value, and what a single finding adds to it
 RATES = {
@@ -118,7 +119,9 @@ def base_failed() -> Column:
 def judged(counted: DataFrame) -> DataFrame:
     """``counted`` (counts, ``lang``, ``source`` and any others) with ``base_failed`` and ``kept``."""
     counted = counted.withColumn("base_failed", base_failed())
-    bounds = limits(counted).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    bounds = cut(limits(counted).withColumnsRenamed({"lang": "of_lang", "source": "of_source"}))
+    if bounds.count() <= SMALL:
+        bounds = F.broadcast(bounds)
     within = " and ".join(
         f"{value} <= {r}_quartile + {SPREADS} * ({r}_quartile - {r}_median) + {SLACK} * {single}"
         for r, (value, single) in RATES.items())

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from medreg.llm.packing import best_fit, local_search, pack_documents
+from medreg.llm.packing import WordIds, best_fit, local_search, pack_documents
 from tests.llm.samples import clashing, frame, overlapping
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -39,6 +39,14 @@ def test_round_trip(spark):
     assert len(sequences) <= -(-total // size) + 2
 
 
+def test_ids_equal_those_of_the_tokenizer():
+    ids, tokenizer, rng = WordIds(VOCABULARY), Tokenizer.from_file(VOCABULARY), random.Random(6)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>x", "<|", "|>", "A", "b", " ", "\n", ".", "<|startoftext|>", "É", "'S", "1"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert np.frombuffer(ids.text_ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_search_empties_sequences():
     rng = random.Random(1)
     for _ in range(20):

@@ -1,6 +1,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.samples import frame, words
 
@@ -36,3 +38,23 @@ def test_near_duplicates_without_ids(spark):
     got = corpus_pipeline.near_duplicate_stage(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text.lower()) for r in got.collect()) == sorted([(0, b), (0, c), (1, a), (2, "own text")])
+
+
+def test_repeated_rows_and_ids(spark):
+    rng = random.Random(10)
+    a, b, c = (" ".join(words(rng, 120, 5000)) for _ in range(3))
+    docs = frame(spark, [(1, a), (2, b), (2, b), (2, a), (2, c), (None, c), (3, c)])
+    for name in ("row_id", "key", "place"):
+        docs = docs.withColumn(name, F.lit("mine"))
+    got = corpus_pipeline.near_duplicate_stage(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id, r.text, r.row_id, r.key) for r in got.collect()) == sorted((i, t, "mine", "mine") for i, t in [(1, a), (2, b), (2, c)])
+
+
+def test_rests_of_copies_go(spark):
+    rng = random.Random(11)
+    lines = [" ".join(words(rng, 15, 5000)) for _ in range(12)]
+    near = [*lines[:6], "another line in between", *lines[6:]]
+    docs = frame(spark, [(1, "\n".join(lines)), (2, "\n".join(near)), (3, "\n".join(lines[:3] + [" ".join(words(rng, 80, 5000))]))])
+    got = {r.doc_id: r.n_chars for r in corpus_pipeline.line_stage(spark, docs, "").collect()}
+    assert got.keys() == {1, 3} and got[1] == len("\n".join(lines))
