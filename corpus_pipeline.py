@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medreg.llm import decontaminate, line_dedup, packing, quality, simhash
+from medreg.llm.frames import packed
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,20 +23,21 @@ def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without runs of lines that an earlier document holds; documents of which nothing is left go."""
-    left = line_dedup.remove_repeated_lines(docs).filter(F.col("text").rlike(r"\S"))
+    """Texts without runs of lines that an earlier document holds. Documents with fewer words
+    left than the quality rules ask for go: they are the rests of copies."""
+    left = line_dedup.remove_repeated_lines(docs).filter(F.regexp_count("text", F.lit(r"\S+")) >= quality.MIN_WORDS)
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id. Documents
-    without an id come last and are told apart by their text."""
-    docs = docs.filter("doc_id is not null").union(docs.filter("doc_id is null").dropDuplicates(["text"]))
-    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)  # above usual ids
-    rows = docs.withColumn("row_id", F.coalesce("doc_id", by_text))
-    groups = simhash.near_duplicates(rows, 4, 4, id_col="row_id")
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    without an id come last. Repeated rows are a group too, so one of them stays."""
+    rows = packed(docs).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    groups = simhash.near_duplicates(rows.select("key", "row.text"), 4, 4, id_col="key")
+    ids = rows.select("key", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key").alias("place"))
+    kept = (groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(ids, "key")
+            .groupBy("component_id").agg(F.min("place").alias("place")).select("place.key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def benchmark_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
