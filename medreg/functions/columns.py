@@ -82,6 +82,19 @@ def lenient_number(c: str | Column) -> Column:
         F.coalesce(value, F.lit(0).cast(PRICE_DECIMAL)))
 
 
+# Two or more groups of digits joined by commas, the last of two digits: the last comma is
+# the decimal mark, others separate thousands.
+PRICE_FORM = r"^[0-9]+(,[0-9]+)*,[0-9]{2}\z"
+
+
+def strict_price(c: str | Column) -> Column:
+    """Price text to an exact decimal; NULL unless the text has the form of a price."""
+    c = col(c)
+    digits = F.replace(c, F.lit(","), F.lit(""))
+    whole = F.substr(digits, F.lit(1), F.length(digits) - 2)
+    return F.when(c.rlike(PRICE_FORM), F.concat(whole, F.lit("."), F.right(digits, F.lit(2))).try_cast("decimal(16,2)"))
+
+
 def round_half_up(c: str | Column, digits: int) -> Column:
     """Round an exact decimal half-up and return a double."""
     return F.round(col(c), digits).cast("double")

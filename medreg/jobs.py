@@ -11,12 +11,13 @@ itself is never modified).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medreg import schemas
-from medreg.plans import (bundle, catalog, equivalents, estimates, feed_checks, learn, loads, matching,
-                          notices, profiles, reports)
+from medreg.plans import (bundle, catalog, equivalents, estimates, feed_checks, history, layouts, learn, loads,
+                          matching, notices, profiles, publish, reports)
 from medreg.schemas import CHILD_TABLES
 from medreg.sources import feed as feed_source
 from medreg.streaming import monitors
@@ -24,6 +25,10 @@ from medreg.streaming import refresh as stream_refresh
 from medreg.sources.store import WAREHOUSE_CONF, Store
 
 
+# tables whose files land in the second place
+SECOND_PLACE = ("compositions", "smr", "asmr")
+
+
 def open_store(spark: SparkSession, store_dir: str) -> Store:
     return Store(spark, store_dir, spark.conf.get(WAREHOUSE_CONF, None) or store_dir)
 
@@ -143,6 +148,33 @@ def export_product_records(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalog.read_product_records(spark, path)
 
 
+def _newest_feeds(store: Store) -> tuple[dict[str, Callable[[], DataFrame]], str | None]:
+    """The landed lines of every table's file, and the newest snapshot of the first landing
+    place. Files that don't land there are taken from the second one, where a store has it."""
+    feed = store.raw("feed_lines")
+    second = store.raw("second_feed_lines") if store.has_raw("second_feed_lines") else feed
+    return ({spec.name: (lambda lines=second if spec.name in SECOND_PLACE else feed: lines) for spec in schemas.SOURCES},
+            loads.newest_snapshot(feed))
+
+
+def export_changed_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Refreshes the store from the newest landed snapshot, then publishes the records of the
+    products that this changed. A store that never published anything starts from its state
+    before the refresh."""
+    s = writable_store(spark, store_dir)
+    if not s.exists(publish.PUBLISHED):
+        publish.mark_published(s)
+    loads.refresh_sources(s, *_newest_feeds(s))
+    return publish.export_changes(s)
+
+
+def registry_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stores the history as the table ``registry_history`` and returns it."""
+    s = writable_store(spark, store_dir)
+    s.write("registry_history", history.registry_history(s.table("specialites"), s.table("presentations"), s.raw("feed_lines")))
+    return s.table("registry_history")
+
+
 def stale_products(spark: SparkSession, store_dir: str) -> DataFrame:
     return catalog.stale_products(open_store(spark, store_dir).table("specialites"))
 
@@ -287,6 +319,12 @@ def alert_changes(spark: SparkSession, store_dir: str, snapshot: str | None = No
                                       snapshot)
 
 
+def moved_column_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    s = open_store(spark, store_dir)
+    feeds, _ = _newest_feeds(s)
+    return layouts.moved_column_report([(spec, s.table(spec.name), feeds[spec.name]()) for spec in schemas.SOURCES])
+
+
 def notice_timeline(spark: SparkSession, store_dir: str) -> DataFrame:
     return notices.notice_timeline(_feed(spark, store_dir))
 

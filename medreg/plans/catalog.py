@@ -72,10 +72,11 @@ def _array_type(table: str) -> str:
         f"{f.name}:{f.dataType.simpleString()}" for f in STORED_SCHEMAS[table].fields) + ">>"
 
 
-def export_product_records(specialites: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
+def export_product_records(specialites: DataFrame, children: dict[str, DataFrame],
+                           cis: str | Iterable[str] | DataFrame | None = None) -> DataFrame:
     """``cis`` and the product's full nested record as one JSON text, with every
-    key present (null for NULL)."""
-    detail = product_detail(specialites, children)
+    key present (null for NULL), for all products or those of ``cis``."""
+    detail = product_detail(specialites, children, cis)
     record = F.to_json(F.struct("specialite", *CHILD_TABLES), {"ignoreNullFields": "false"})
     return detail.select("cis", record.alias("record"))
 

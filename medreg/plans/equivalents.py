@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import holder_key
+from medreg.functions.columns import holder_key, strict_price
 from medreg.operators.skew import salted_lookup
 
 MARKETED = "Commercialisée"
@@ -52,9 +52,6 @@ FROM c WINDOW w AS (PARTITION BY lines)
 
 
 # --------------------------------------------------------------------------- cheaper packs
-# Two or more groups of digits joined by commas, the last of two digits: the last comma is
-# the decimal mark, others separate thousands.
-PRICE_FORM = r"^[0-9]+(,[0-9]+)*,[0-9]{2}\z"
 # The number after the last " de " that a digit follows, and the unit behind it.
 UNITS_FORM = r"(?s)^.* de ([0-9]+(?:,[0-9]+)?)(.*)\z"
 
@@ -65,11 +62,8 @@ def unit_prices(presentations: DataFrame) -> DataFrame:
 
     Seventeen decimals tell any two such quotients apart while packs hold fewer than
     10,000 units, given to four decimals at most."""
-    price = F.when(F.col("prix_sans_honoraires").rlike(PRICE_FORM), F.concat(
-        F.replace(F.expr("left(prix_sans_honoraires, length(prix_sans_honoraires) - 3)"), F.lit(","), F.lit("")),
-        F.lit("."), F.expr("right(prix_sans_honoraires, 2)")).try_cast("decimal(16,2)"))
     units = F.replace(F.regexp_extract("libelle", UNITS_FORM, 1), F.lit(","), F.lit(".")).try_cast("decimal(14,4)")
-    return (presentations.select("cip13", "cis", price.alias("price"), units.alias("units"),
+    return (presentations.select("cip13", "cis", strict_price("prix_sans_honoraires").alias("price"), units.alias("units"),
                                  F.regexp_extract("libelle", UNITS_FORM, 2).alias("unit"))
             .filter("price > 0 and units > 0")
             .select("cip13", "cis", "unit", (F.col("price").cast("double") / F.col("units").cast("double")).alias("unit_price"),

@@ -149,6 +149,9 @@ class Store:
             raise FileNotFoundError(name)
         return self.spark.read.parquet(f"{self.base}/{name}.parquet")
 
+    def has_raw(self, name: str) -> bool:
+        return self.base is not None and path_exists(self.spark, f"{self.base}/{name}.parquet")
+
     # ------------------------------------------------------------------ writing
     def remove_own(self, path: str) -> None:
         """Delete a working folder that this job created inside the warehouse."""
