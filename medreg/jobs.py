@@ -5,7 +5,8 @@ Read-only jobs read the store's current tables. Jobs that write (loads,
 refreshes, exports, streams) write new table versions into the store's
 warehouse, which is the session setting ``spark.medreg.warehouse`` when set and
 otherwise a fresh folder under ``spark.checkpoint.dir`` (so the store folder
-itself is never modified).
+itself is never modified). ``init_tables`` and ``bootstrap_if_empty`` use a folder
+there that stays the same for each store.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from medreg.schemas import CHILD_TABLES
 from medreg.sources import feed as feed_source
 from medreg.streaming import monitors
 from medreg.streaming import refresh as stream_refresh
-from medreg.sources.store import WAREHOUSE_CONF, Store
+from medreg.sources.store import WAREHOUSE_CONF, Store, lasting_dir
 
 
 # tables whose files land in the second place
@@ -42,6 +43,15 @@ def writable_store(spark: SparkSession, store_dir: str) -> Store:
     return Store.scratch(spark, store_dir)
 
 
+def _lasting_store(spark: SparkSession, store_dir: str) -> Store:
+    """Like ``writable_store``, but without a configured warehouse every call for the same
+    store folder gets the same shared folder. For jobs that write only what is missing, so
+    that a second run finds what the first one made."""
+    if spark.conf.get(WAREHOUSE_CONF, None):
+        return writable_store(spark, store_dir)
+    return Store(spark, store_dir, lasting_dir(spark, store_dir))
+
+
 def _children(store: Store) -> dict[str, DataFrame]:
     return {name: store.table(name) for name in CHILD_TABLES}
 
@@ -396,11 +406,11 @@ def refresh_from_files(spark: SparkSession, store_dir: str, landing: str, snapsh
 
 
 def init_tables(spark: SparkSession, store_dir: str) -> DataFrame:
-    return loads.init_tables(writable_store(spark, store_dir))
+    return loads.init_tables(_lasting_store(spark, store_dir))
 
 
 def bootstrap_if_empty(spark: SparkSession, store_dir: str) -> DataFrame:
-    store = writable_store(spark, store_dir)
+    store = _lasting_store(spark, store_dir)
     return loads.bootstrap_if_empty(store, store.raw("feed_lines"))
 
 

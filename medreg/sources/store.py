@@ -17,6 +17,7 @@ on a local disk, HDFS or an object store. One writer at a time is assumed.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,14 +50,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def shared_scratch_dir(spark: SparkSession, prefix: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), for tables a job writes only for itself."""
+def _shared_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; the store needs a shared folder")
-    return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+    return root.rstrip("/")
+
+
+def shared_scratch_dir(spark: SparkSession, prefix: str) -> str:
+    """A fresh folder under the shared one, for tables a job writes only for itself."""
+    return f"{_shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, store_dir: str) -> str:
+    """The same folder under the shared one for every call with this store."""
+    return f"{_shared_root(spark)}/medreg-warehouse-{sha256(store_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 class Store:

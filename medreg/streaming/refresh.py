@@ -2,7 +2,9 @@
 
 The stream stages landed lines into the store (``_feed_staging``), one folder
 per micro-batch id, so a replayed batch overwrites its own folder with the same
-lines and changes nothing. After each run, every staged file is decided:
+lines and changes nothing. Each batch also leaves one row per file with its lines
+and landing time (``_feed_arrivals``), so deciding reads no lines again. After each
+run, every staged file is decided:
 
 * a file is applied when its snapshot is newer than that of every file of the
   same source that landed earlier (by ``landed_at``); otherwise it is skipped,
@@ -17,7 +19,8 @@ stop, or a file that landed earlier reached the stream later), the table is
 rebuilt from its version before the stream's first load (kept in
 ``_stream_base``) by loading its applied files again in snapshot order. So the
 stored tables do not depend on micro-batching, stops or restarts, and a replay
-changes nothing.
+changes nothing. Once another job has loaded a table too, its load stays: from then
+on, files are loaded on top of the table as it is.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ from medreg.streaming.sources import parquet_stream
 
 FILES_SCHEMA = ("snapshot string, source_file string, table_name string, applied boolean, "
                 "rows_parsed bigint, landed_at timestamp, staged_lines bigint")
-BASE_SCHEMA = "table_name string, path string"
+BASE_SCHEMA = "table_name string, path string, written string"
+ARRIVALS_SCHEMA = "snapshot string, source_file string, landed_at timestamp, staged_lines bigint"
 # staged lines: data columns, then the folder columns (batch id, snapshot, file)
 STAGED_SCHEMA = StructType([f for f in FEED_LINES_SCHEMA.fields
                             if f.name not in ("snapshot", "source_file")]
@@ -51,18 +55,28 @@ def _staging(store: Store) -> str:
     return f"{store.warehouse}/_feed_staging"
 
 
+def _arrivals(store: Store) -> str:
+    return f"{store.warehouse}/_feed_arrivals"
+
+
+def _stage_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
+    """Keep the lines of a micro-batch, in a folder per landed file so that loading one
+    reads no other, and what has arrived of each file."""
+    folder = f"{_staging(store)}/batch={batch_id}"
+    lines.write.mode("overwrite").partitionBy("snapshot", "source_file").parquet(folder)
+    (store.spark.read.schema(STAGED_SCHEMA).parquet(folder).groupBy("snapshot", "source_file")
+     .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("staged_lines"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{_arrivals(store)}/batch={batch_id}"))
+
+
 def stage_feed(store: Store, feed_path: str, processing_time: str | None = None,
                max_files_per_trigger: int | None = None,
                clock: Callable[[], str] = utc_stamp) -> StreamingQuery | None:
     """Stage landed lines into the store, exactly once per micro-batch. With
     ``processing_time`` the query keeps running, applies files after every
     micro-batch and is returned; otherwise it stages what has landed and stops."""
-    staging = _staging(store)
-
     def stage(batch: DataFrame, batch_id: int) -> None:
-        # partitioned by file, so loading one landed file reads only its folders
-        (batch.write.mode("overwrite").partitionBy("snapshot", "source_file")
-         .parquet(f"{staging}/batch={batch_id}"))
+        _stage_batch(store, batch, batch_id)
         if processing_time:
             # safe per batch: a file that gets more lines later is reloaded from
             # the table's pre-stream version
@@ -117,12 +131,18 @@ def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFra
     if lines is None:
         return decided_files(store).drop("landed_at", "staged_lines")
     # one row per landed file: a small list, collected to plan the loads
-    files = (lines.groupBy("snapshot", "source_file")
-             .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("staged_lines"))
+    files = (store.spark.read.schema(ARRIVALS_SCHEMA).parquet(_arrivals(store)).groupBy("snapshot", "source_file")
+             .agg(F.min("landed_at").alias("landed_at"), F.sum("staged_lines").alias("staged_lines"))
              .collect())
     applied = decide(files)
     before = {(r["snapshot"], r["source_file"]): r for r in decided_files(store).collect()}
-    bases = {r["table_name"]: r["path"] for r in _small_table(store, "_stream_base", BASE_SCHEMA).collect()}
+    bases = {r["table_name"]: (r["path"], r["written"]) for r in _small_table(store, "_stream_base", BASE_SCHEMA).collect()}
+
+    def remember(table: str, path: str | None, written: str | None) -> None:
+        bases[table] = path, written
+        store.write("_stream_base", store.spark.createDataFrame(
+            [(name, *paths) for name, paths in bases.items()], BASE_SCHEMA).coalesce(1))
+
     rows_parsed = {k: (r["rows_parsed"] if r["applied"] else 0) for k, r in before.items()}
     recorded = {k: (r["snapshot"], r["source_file"], r["table_name"], r["applied"],
                     r["rows_parsed"], r["landed_at"], r["staged_lines"]) for k, r in before.items()}
@@ -160,19 +180,24 @@ def apply_pending(store: Store, clock: Callable[[], str] = utc_stamp) -> DataFra
         newest_done = max((k[0] for k in done), default="")
         incremental = (all(lines_now.get(k) == r["staged_lines"] for k, r in done.items())
                        and all(f["snapshot"] > newest_done for f in new))
-        to_load = new if incremental else wanted
-        if to_load or not incremental:
+        if new or not incremental:
             if spec.name not in bases:
-                bases[spec.name] = store.current_path(spec.name)
-                store.write("_stream_base", store.spark.createDataFrame(
-                    list(bases.items()), BASE_SCHEMA).coalesce(1))
-            if not incremental and not to_load:
+                remember(spec.name, store.current_path(spec.name), store.current_path(spec.name))
+            base, written = bases[spec.name]
+            alone = store.current_path(spec.name) == written  # no other job has loaded the table since
+            rebuild = not incremental and alone
+            # files from the first changed one on go on top of other jobs' loads
+            first = next((i for i, f in enumerate(wanted) if f in new or f["staged_lines"] != done[
+                (f["snapshot"], f["source_file"])]["staged_lines"]), len(wanted))
+            to_load = wanted if rebuild else wanted[first:]
+            if rebuild and not to_load:
                 # every applied file of this source was withdrawn: back to the base
-                store.write(spec.name, store.read_path(spec.name, bases[spec.name]))
+                store.write(spec.name, store.read_path(spec.name, base))
             for i, f in enumerate(to_load):
-                stored = None if incremental or i > 0 else store.read_path(spec.name, bases[spec.name])
+                stored = store.read_path(spec.name, base) if rebuild and i == 0 else None
                 outcome = load_table(store, lines, spec.name, f["snapshot"], stamp(), stored=stored)
                 rows_parsed[(f["snapshot"], f["source_file"])] = outcome.rows_inserted
+            remember(spec.name, base, store.current_path(spec.name) if alone else None)
         record(mine)
     record([f for f in files if f["source_file"] not in BY_FILE])
     return decided_files(store).drop("landed_at", "staged_lines")
@@ -184,11 +209,8 @@ def stage_landing(store: Store, landing: str, processing_time: str | None = None
     """Like ``stage_feed``, from published text files in a landing folder
     (``<landing>/<snapshot>/<file>``): each micro-batch numbers its lines, stages
     them and, in continuous mode, applies the new files."""
-    staging = _staging(store)
-
     def stage(batch: DataFrame, batch_id: int) -> None:
-        (number_lines(batch).write.mode("overwrite").partitionBy("snapshot", "source_file")
-         .parquet(f"{staging}/batch={batch_id}"))
+        _stage_batch(store, number_lines(batch), batch_id)
         if processing_time:
             apply_pending(store, clock)
 

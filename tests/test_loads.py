@@ -2,6 +2,7 @@
 table creation, and the whole loaded tables against rows built line by line in Python."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -146,6 +147,15 @@ def test_init_tables_is_idempotent(spark, scratch):
     assert all(not c and n == 0 for c, n in second.values())
 
 
+def test_second_runs_without_a_warehouse(spark, sf001, scratch):
+    from medreg import jobs
+    os.symlink(f"{sf001}/feed_lines.parquet", f"{scratch}/feed_lines.parquet")
+    assert all(r["created"] for r in jobs.init_tables(spark, scratch).collect())
+    assert not any(r["created"] for r in jobs.init_tables(spark, scratch + "/").collect())
+    first, second = (jobs.bootstrap_if_empty(spark, scratch).first() for _ in range(2))
+    assert first["ran"] and not second["ran"] and first["products"] == second["products"] > 0
+
+
 def test_odd_key_lines(spark, scratch):
     store = Store(spark, None, scratch)
     loads.init_tables(store)

@@ -150,3 +150,32 @@ def test_load_failure_stream_follows_store_appends(spark, sf001, scratch):
     loads.load_table(store, store.raw("feed_lines"), "alertes")
     got = monitors.load_failure_stream(store).collect()
     assert norm_rows(got) == norm_rows(reports.load_freshness(store.table("scrape_log")).collect()) != norm_rows(before)
+
+
+def test_loads_of_other_jobs_stay(spark, scratch):
+    import datetime as dt
+    from medreg.plans import loads
+    from medreg.schemas import FEED_LINES_SCHEMA
+    store = Store(spark, None, f"{scratch}/store")
+
+    def land(part, snapshot, *lines):  # made-up products; the part is a file of the feed table
+        rows = [(snapshot, "CIS_bdpm.txt", 10 * part + i, line.encode(), dt.datetime(2030, int(snapshot), 1)) for i, line in enumerate(lines)]
+        frame = spark.createDataFrame(rows, FEED_LINES_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        return frame
+
+    def products():
+        return {r["cis"]: r["denomination"] for r in store.table("specialites").collect()}
+
+    land(0, "01", "1\ta")
+    refresh.refresh_stream(store, f"{scratch}/feed")
+    loads.load_table(store, spark.createDataFrame([("x", "CIS_bdpm.txt", 1, b"9\tother", dt.datetime(2030, 1, 2))], FEED_LINES_SCHEMA),
+                     "specialites")
+    land(1, "01", "2\tb")  # more lines of the applied file
+    refresh.refresh_stream(store, f"{scratch}/feed")
+    assert products() == {"1": "a", "2": "b", "9": "other"}
+    land(2, "02", "1\tnew")
+    refresh.refresh_stream(store, f"{scratch}/feed")
+    land(3, "02", "3\tc")
+    refresh.refresh_stream(store, f"{scratch}/feed")
+    assert products() == {"1": "new", "2": "b", "3": "c", "9": "other"}
