@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,9 +61,9 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
 
 def _scan(batches):
     for batch in batches:
-        found = [[{"start": a, "kind": k, "end": b, "value": v} for a, k, b, v in candidates(t.as_py() or "")]
+        found = [[{"start": a, "kind": k, "end": b, "hash": sha256(v.encode()).hexdigest()} for a, k, b, v in candidates(t.as_py() or "")]
                  for t in batch.column("text")]
-        kind = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())])
+        kind = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("hash", pa.string())])
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(kind))],
                                          names=["doc_id", "repository", "owner", "found"])
 
@@ -70,14 +71,15 @@ def _scan(batches):
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
                  owner_col: str = "source") -> DataFrame:
     """``doc_id`` and ``secrets`` of every document: start, kind (place in ``KINDS``),
-    end, value, and whether the value is live."""
+    end, the SHA-256 ``hash`` of the value, and whether the value is live. Values themselves
+    never leave the task that reads the text, so none is written to disk."""
     found = cut(docs.select(F.col(id_col).alias("doc_id"), F.col(repository_col).cast("string").alias("repository"),
                             F.col(owner_col).cast("string").alias("owner"), F.col(text_col).alias("text"))
                 .mapInArrow(_scan, "doc_id long, repository string, owner string, "
-                                   "found array<struct<start:long,kind:int,end:long,value:string>>")
+                                   "found array<struct<start:long,kind:int,end:long,hash:string>>")
                 .withColumn("number", F.monotonically_increasing_id()))
     single = (found.select("number", "repository", "owner", F.explode("found").alias("secret"))
-              .withColumn("hash", F.sha2("secret.value", 256)))
+              .withColumn("hash", F.col("secret.hash")))
     held = (single.groupBy("hash").agg(F.count_distinct("owner").alias("owners"),
                                        F.count_distinct("repository").alias("repositories"))
             .select("hash", F.expr(f"owners = 1 or owners <= {OWNERS} and repositories <= {REPOSITORIES}").alias("live")))
