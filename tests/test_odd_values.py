@@ -50,5 +50,5 @@ def test_learners_without_labels(spark, sf0001):
     from medreg.plans import learn
     store = jobs.open_store(spark, sf0001)
     packs, products, groups, notices = (store.table(t).limit(0) for t in ("presentations", "specialites", "generiques", "alertes"))
-    assert learn.predict_reimbursement_rate(packs, products, groups).collect() == []
+    assert learn.predict_reimbursement_rate(store.raw("pack_rates").limit(0), packs, products, groups).collect() == []
     assert learn.classify_alert_type(notices).collect() == []
