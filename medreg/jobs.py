@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medreg import schemas
 from medreg.plans import (bundle, catalog, equivalents, estimates, feed_checks, history, layouts, learn, loads,
-                          matching, notices, profiles, publish, reports)
+                          lookup, matching, notices, profiles, publish, reports)
 from medreg.schemas import CHILD_TABLES
 from medreg.sources import feed as feed_source
 from medreg.streaming import monitors
@@ -75,6 +75,12 @@ def search_products_paged(spark: SparkSession, store_dir: str, q: str = "comprim
                                 q=q, statut=statut, etat=etat, titulaire=titulaire)
 
 
+def search_products_indexed(spark: SparkSession, store_dir: str, q: str = "lumfen", **params) -> DataFrame:
+    """``search_products`` through the name index, which the first search after a load makes.
+    Parameters: q, statut, etat, titulaire, limit, offset."""
+    return lookup.search_with_index(_lasting_store(spark, store_dir), q, **params)
+
+
 def lab_generic_ratio(spark: SparkSession, store_dir: str, **params) -> DataFrame:
     """Parameter: top."""
     s = open_store(spark, store_dir)
@@ -148,6 +154,16 @@ def product_detail(spark: SparkSession, store_dir: str, **params) -> DataFrame:
     return catalog.product_detail(s.table("specialites"), _children(s), **params)
 
 
+def latest_notice_records(spark: SparkSession, store_dir: str, limit: int = 10) -> DataFrame:
+    """Full records of the products that the latest safety notices are about, read from copies
+    sorted by code, which the first call after a load makes."""
+    if not 0 <= limit <= 100:
+        raise ValueError(f"limit must lie between 0 and 100, got {limit}")
+    s = _lasting_store(spark, store_dir)
+    latest = reports.latest_alerts(s.table("alertes"), s.table("specialites"), limit=limit)
+    return lookup.product_records(s, sorted({r.cis for r in latest.select("cis").collect() if r.cis is not None}))
+
+
 def export_product_records(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the records as JSON lines into the warehouse and returns them as
     read back from the written folder."""

@@ -124,6 +124,15 @@ class Store:
                 return plain
         return None
 
+    def edition(self, table: str) -> str:
+        """A name that changes whenever the table does: its version and when that was written,
+        since an imported table may be replaced in place."""
+        path = self.current_path(table)
+        if path is None:
+            return "none"
+        fs, hpath = hadoop_path(self.spark, path)
+        return f"{hpath.getName().removesuffix('.parquet')}_{fs.getFileStatus(hpath).getModificationTime()}"
+
     def appended_path(self, table: str) -> str:
         return f"{self.warehouse}/{table}/appended"
 
@@ -174,10 +183,10 @@ class Store:
         """Add a few rows to a growing table without rewriting it."""
         df.coalesce(1).write.mode("append").parquet(self.appended_path(table))
 
-    def write(self, table: str, df: DataFrame) -> str:
+    def write(self, table: str, df: DataFrame, **options: str | int) -> str:
         """Write ``df`` as the next version of ``table``; it becomes current only
-        when the write commits. Returns the version path."""
+        when the write commits. ``options`` go to the Parquet writer. Returns the version path."""
         versions = self._versions(table)
         path = self._version_path(table, (versions[-1] + 1) if versions else 1)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**options).parquet(path)
         return path
