@@ -3,9 +3,9 @@
 A document's tokens are the ids of its text and an end id. Only documents longer
 than a sequence are cut, into full pieces and a rest. Pieces are dealt at random
 into lots of about ``LOT`` pieces, each packed in one task: best fit in order of
-falling length, then a local search that empties underfull sequences by moving
-pieces and by swapping one or two pieces for one, accepting what raises the sum
-of squared fills. A lot leaves about one sequence partly filled, so packing lots
+falling length, then a local search over all underfull sequences that empties them
+by moving pieces and by swapping one or two pieces for one, accepting what raises the
+sum of squared fills. A lot leaves about one sequence partly filled, so packing lots
 apart costs a few sequences in ten thousand at any size.
 
 Tokenization works on distinct words: normaliser and splitting rule of the
@@ -30,7 +30,6 @@ from tokenizers import Tokenizer
 
 LOT = 20_000
 CACHED_WORDS = 1_500_000
-UNDERFULL = 64
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -104,46 +103,63 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _improve(a: list[int], b: list[int], lengths: list[int], size: int) -> bool:
-    """Move or swap pieces from ``a`` to the fuller ``b`` so that ``b`` gains most: one piece for
-    none or one, or two for one. A gain of the fuller one raises the sum of squared fills."""
-    free = size - sum(lengths[i] for i in b)
-    best: tuple = (0, (), ())
-    out = [((), 0)] + [((j,), lengths[j]) for j in b]
-    taken = sorted([((i,), lengths[i]) for i in a]
-                   + [((i, j), lengths[i] + lengths[j]) for k, i in enumerate(a) for j in a[:k]], key=lambda x: x[1])
-    sizes = [x[1] for x in taken]
-    for away, less in out:
-        at = bisect_left(sizes, free + less + 1) - 1
-        if at >= 0 and sizes[at] - less > best[0]:
-            best = (sizes[at] - less, taken[at][0], away)
-    if not best[0]:
+def _exchange(a: int, bins: list[list[int]], fill: np.ndarray, length: np.ndarray, where: np.ndarray,
+              open_: np.ndarray, size: int) -> bool:
+    """The exchange with sequence ``a`` that fills another, fuller one most: one or two pieces of
+    ``a`` for one or none. Every such exchange raises the sum of squared fills."""
+    mine = np.array(bins[a])
+    own, first, held = np.unique(length[mine], return_index=True, return_counts=True)  # equal lengths are as good as each other
+    i, j = np.triu_indices(len(own))
+    able = (i < j) | (held[i] > 1)
+    i, j = np.concatenate([np.arange(len(own)), i[able]]), np.concatenate([np.full(len(own), -1), j[able]])
+    taken = own[i] + np.where(j < 0, 0, own[j])
+    order = np.argsort(taken, kind="stable")
+    taken = taken[order]
+    # what may leave: each piece of the fuller underfull sequences, or nothing
+    fuller = np.flatnonzero((fill >= fill[a]) & (fill < size))
+    fuller = fuller[fuller != a]
+    out = open_[np.isin(where[open_], fuller, kind="table")]
+    target = np.concatenate([fuller, where[out]])
+    less = np.concatenate([np.zeros(len(fuller), np.int64), length[out]])
+    at = np.searchsorted(taken, size - fill[target] + less, "right") - 1
+    gain = np.where(at >= 0, taken[at] - less, 0)
+    if not len(gain) or gain.max() <= 0:
         return False
-    for i in best[1]:
-        a.remove(i)
-        b.append(i)
-    for j in best[2]:
-        b.remove(j)
-        a.append(j)
+    best = int(gain.argmax())
+    b, pick = int(target[best]), order[at[best]]
+    moved = [int(mine[first[i[pick]]])]
+    if j[pick] >= 0:
+        moved.append(next(int(p) for p in mine if length[p] == own[j[pick]] and p != moved[0]))
+    back = [int(out[best - len(fuller)])] if best >= len(fuller) else []
+    bins[a] = [p for p in bins[a] if p not in moved] + back
+    bins[b] = [p for p in bins[b] if p not in back] + moved
+    where[moved], where[back] = b, a
+    fill[a] -= gain[best]
+    fill[b] += gain[best]
     return True
 
 
 def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Exchange pieces among the ``UNDERFULL`` least full sequences until no exchange
-    raises the sum of squared fills, and leave out those that became empty."""
-    fill = lambda b: sum(lengths[i] for i in b)
-    if len(bins) == -(-sum(lengths) // size):  # no fewer can hold them
-        return bins
-    bins = sorted(bins, key=fill)
-    open_, rest, better = bins[:UNDERFULL], bins[UNDERFULL:], True
-    while better:
-        better = False
-        open_ = sorted(filter(None, open_), key=fill)
-        for k, source in enumerate(open_):
-            for target in reversed(open_[k + 1:]):
-                while source and size > fill(target) >= fill(source) and _improve(source, target, lengths, size):
-                    better = True
-    return open_ + rest
+    """Exchange pieces between underfull sequences, emptying the least full first, until no
+    fewer sequences can hold them or no exchange is left."""
+    length, fill = np.array(lengths, np.int64), np.array([sum(lengths[i] for i in b) for b in bins], np.int64)
+    where = np.empty(len(length), np.int64)
+    for b, pieces in enumerate(bins):
+        where[pieces] = b
+    left, better, fewest = len(bins), True, -(-sum(lengths) // size)
+    while better and fewest < left:
+        better, stuck = False, set()  # what sequences hold that found no exchange since the last one
+        open_ = np.flatnonzero(fill[where] < size)
+        for a in np.argsort(fill, kind="stable").tolist():
+            while 0 < fill[a] < size and (held := tuple(sorted(lengths[i] for i in bins[a]))) not in stuck:
+                if _exchange(a, bins, fill, length, where, open_, size):
+                    better, stuck = True, set()
+                else:
+                    stuck.add(held)
+            left = int(np.count_nonzero(fill))
+            if left == fewest:
+                break
+    return [b for b in bins if b]
 
 
 def _pack(size: int):

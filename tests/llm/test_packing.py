@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations, permutations
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -61,5 +62,31 @@ def test_search_empties_sequences():
     assert len(local_search(best_fit(lengths, 100), lengths, 100)) == 2
 
 
+def test_no_exchange_is_left():
+    rng = random.Random(4)
+    for _ in range(10):
+        lengths = [rng.randrange(20, 60) for _ in range(60)]
+        bins = local_search(best_fit(lengths, 100), lengths, 100)
+        if len(bins) == -(-sum(lengths) // 100):
+            continue
+        parts = [[lengths[i] for i in b] for b in bins]
+        for a, b in permutations(parts, 2):
+            if sum(a) <= sum(b) < 100:
+                for taken in [*combinations(a, 1), *combinations(a, 2)]:
+                    for less in (0, *b):
+                        gain = sum(taken) - less
+                        assert gain <= 0 or sum(b) + gain > 100
+
+
+def test_search_reaches_all_underfull_sequences():
+    rng = random.Random(5)
+    lengths = [rng.randrange(900, 2500) for _ in range(3000)]  # best fit leaves hundreds of sequences underfull
+    fewest = -(-sum(lengths) // 4096)
+    bins = best_fit(lengths, 4096)
+    better = local_search([list(b) for b in bins], lengths, 4096)
+    assert sorted(i for b in better for i in b) == list(range(3000)) and max(sum(lengths[i] for i in b) for b in better) <= 4096
+    assert len(better) - fewest < 0.6 * (len(bins) - fewest)
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, []), VOCABULARY).collect() == []
