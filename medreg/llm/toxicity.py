@@ -222,8 +222,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = []
     for label in (0, 1):
         mine = known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(FIT_TEXTS)
+        # in a fixed order, so that the network doesn't depend on how the table is stored
         sample += (rows.join(F.broadcast(mine), "doc_id").filter("text is not null")
-                   .select("text", "label").limit(FIT_TEXTS).collect())
+                   .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label").limit(FIT_TEXTS).collect())
     marks = np.array([r[1] for r in sample])
     net = fit([r[0] for r in sample], marks) if len(set(marks.tolist())) == 2 else None
     return rows.mapInArrow(_score(net), "doc_id long, held_out boolean, score double")

@@ -61,3 +61,12 @@ def test_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_toxicity(frame(spark, ["a"]), labels).first().score == 0
     assert toxicity.score_toxicity(frame(spark, []), labels).collect() == []
+
+
+def test_layout_of_the_table_changes_no_score(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(words(rng, 30)) + (" snarl" if i % 3 == 0 else "")) for i in range(120)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int")
+    one, other = (sorted(map(tuple, toxicity.score_toxicity(docs, labels).collect()))
+                  for docs in (frame(spark, rows).coalesce(1), frame(spark, rows[::-1]).repartition(7)))
+    assert [r[:2] for r in one] == [r[:2] for r in other] and np.allclose([r[2] for r in one], [r[2] for r in other], atol=1e-4)
