@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from medreg.functions.columns import lenient_double
 from medreg.operators.components import cut
-from medreg.operators.skew import salted_lookup
 
 # what a rate may follow from, beside the pack's price and generic membership
 PACK_ATTRIBUTES = ["statut_admin", "etat_commercialisation", "agrement_collectivites"]
@@ -45,8 +44,7 @@ def pack_features(rates: DataFrame, presentations: DataFrame, specialites: DataF
         lenient_double("prix_sans_honoraires"), F.lit(0.0))).alias("log_price"))
     products = specialites.select("cis", *PRODUCT_ATTRIBUTES)
     rows = (rates.select("cip13", "taux_remboursement").join(packs, "cip13", "left"))
-    rows = (salted_lookup(rows, products, "cis", spread_by="cip13", how="left")
-            .join(members, "cis", "left")
+    rows = (rows.join(products, "cis", "left").join(members, "cis", "left")
             .withColumn("fold", F.pmod(F.xxhash64("cip13"), F.lit(FOLDS))))
     hasher = FeatureHasher(inputCols=[*PACK_ATTRIBUTES, *PRODUCT_ATTRIBUTES, "in_group", "log_price"],
                            outputCol="features", numFeatures=1 << 12)

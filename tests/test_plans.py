@@ -5,7 +5,7 @@ window over table rows."""
 import pytest
 
 from medreg import jobs
-from medreg.plans import loads, reports
+from medreg.plans import learn, loads, reports
 from medreg.schemas import BY_TABLE
 from medreg.sources.feed import parse_feed, parse_file_lines, select_file
 
@@ -72,3 +72,9 @@ def test_no_unpartitioned_window(spark, sf001, name):
     for line in text.splitlines():
         if "Window [" in line:
             assert ", [], [" not in line, (name, line)
+
+
+def test_rates_look_products_up_without_copying_them(spark, sf001):
+    # copies of a lookup don't count in its estimated size, so it may be broadcast whatever it takes
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("pack_rates", "presentations", "specialites", "generiques")]
+    assert "Generate" not in plan(learn.pack_features(*tables))
