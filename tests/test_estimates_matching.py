@@ -4,12 +4,14 @@ accuracy."""
 
 import itertools
 import math
+import random
 from collections import Counter
 
 import pytest
 
 from helpers import lenient, read_table
 from medreg import jobs
+from medreg.operators import similarity
 from medreg.plans import estimates, learn, matching
 from medreg.schemas import STORED_SCHEMAS
 
@@ -93,6 +95,21 @@ def test_near_duplicates_are_exact(spark, sf0001):
     assert ("900000001", "900000002") in got and ("900000007", "900000008") in got
 
 
+def test_long_names_that_share_most_words(spark, monkeypatch):
+    # made-up names: a common ending of fourteen words after one to nine words of their own
+    rng = random.Random(3)
+    ending = " ".join(f"word{k}" for k in range(14))
+    products = [(f"{i:03}", " ".join(rng.choices("abcdefgh", k=rng.randint(1, 9)) + [ending] * (i % 3 > 0))) for i in range(150)]
+    df = spark.createDataFrame(products, "cis string, denomination string")
+    expected = _brute_pairs(products)
+    subsets = similarity.size_classes([18], 4, 5)
+    assert subsets == [(18, 18, 18, 18, 2)]  # sixteen common words, so the ending alone makes no pair
+    for most in (similarity.MOST_SUBSETS, 30):
+        monkeypatch.setattr(similarity, "MOST_SUBSETS", most)
+        got = [(r["cis_a"], r["cis_b"], r["similarity"]) for r in matching.near_duplicate_products(df).collect()]
+        assert sorted(got) == sorted((a, b, v) for (a, b), v in expected.items())
+
+
 def _union_find(pairs, nodes):
     parent = {n: n for n in nodes}
 
