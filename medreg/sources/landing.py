@@ -18,10 +18,12 @@ parsing, checking and loading job takes it unchanged.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medreg.sources.store import list_children
+from medreg.sources.store import file_sizes, list_children
 
 
 def _with_source(lines: DataFrame) -> DataFrame:
@@ -46,8 +48,15 @@ def newest_landed(spark: SparkSession, landing: str) -> str | None:
 
 
 def read_published_file(spark: SparkSession, path: str, snapshot: str | None, source_file: str) -> DataFrame:
-    """Landed feed lines of one published file, whatever its path is called."""
+    """Landed feed lines of one published file, whatever its path is called. A large file may
+    come as a folder of parts, which follow each other in the order of their names."""
     lines = number_lines(_with_source(spark.read.option("lineSep", "\n").text(path)))
+    sizes = sorted(file_sizes(spark, path).items())
+    if len(sizes) > 1:
+        # every line holds a byte at least, so its number is below the size of the parts up to its own
+        before = accumulate((size + 1 for _, size in sizes), initial=0)
+        starts = spark.createDataFrame([(name, start) for (name, _), start in zip(sizes, before)], "source_file string, start long")
+        lines = lines.join(F.broadcast(starts), "source_file").withColumn("line_no", F.col("line_no") + F.col("start")).drop("start")
     return lines.withColumns({"snapshot": F.lit(snapshot or ""), "source_file": F.lit(source_file)})
 
 
@@ -68,7 +77,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     first = raw.groupBy("path", "block_start").agg(F.min("_pos").alias("_first"))
     parts = F.split(F.col("path"), "/")
-    return (raw.join(first, ["path", "block_start"])
+    return (raw.join(F.broadcast(first), ["path", "block_start"])
             .select(F.element_at(parts, -2).alias("snapshot"),
                     F.element_at(parts, -1).alias("source_file"),
                     (F.col("block_start") + F.col("_pos") - F.col("_first")).alias("line_no"),

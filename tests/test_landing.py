@@ -8,7 +8,7 @@ import pytest
 from helpers import norm_rows
 from medreg.schemas import BY_FILE
 from medreg.sources.feed import parse_feed
-from medreg.sources.landing import read_landed_files
+from medreg.sources.landing import read_landed_files, read_published_file
 
 # Made-up file content: latin-1 accents, a literal quote, NA token, a wide line,
 # a space-only line, C1 control bytes, CRLF line ends.
@@ -102,6 +102,15 @@ def test_refresh_from_landing_equals_refresh_from_feed_lines(spark, scratch, sf0
         assert a == b, t
 
 
+def test_published_file_in_parts(spark, scratch):
+    # made-up parts of one file: the same key in each, so the last part must win
+    for k in range(12):
+        write_landing(scratch, "my file.txt", f"part {k:02}", [b"x" * (40 - 3 * k), b"1\tv%d" % k])
+    lines = read_published_file(spark, f"{scratch}/my file.txt", "2026-12-30", "CIS_bdpm.txt").orderBy("line_no").collect()
+    assert [bytes(r["line"]) for r in lines] == [line for k in range(12) for line in (b"x" * (40 - 3 * k), b"1\tv%d" % k)]
+    assert len({r["line_no"] for r in lines}) == 24 and {r["source_file"] for r in lines} == {"CIS_bdpm.txt"}
+
+
 def test_refresh_from_files_with_missing_sources(spark, scratch):
     from medreg import jobs
     from medreg.plans import loads
