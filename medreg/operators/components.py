@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medreg.operators.skew import salted_lookup
-
 
 def cut(df: DataFrame) -> DataFrame:
     """Materialise a frame and cut its lineage, in the session's shared
@@ -38,18 +36,17 @@ def group_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = cut(edges.join(links, "member", "left_semi").select("node", "member"))
     labels = cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        # a group holding a large share of all members is a hot key: salt it
-        member_label = (salted_lookup(edges, labels, "node", spread_by="member")
+        # adaptive execution splits the join of a group that holds a large share of all members
+        member_label = (edges.join(labels, "node")
                         .groupBy("member").agg(F.min("label").alias("label")))
-        pulled = (salted_lookup(edges, member_label, "member", spread_by="node")
+        pulled = (edges.join(member_label, "member")
                   .groupBy("node").agg(F.min("label").alias("pulled")))
         merged = (labels.join(pulled, "node", "left")
                   .select("node", F.col("label").alias("old"),
                           F.least("label", F.coalesce("pulled", "label")).alias("label")))
         # pointer jumping: adopt the label of the label
         hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        # the label of a large component is a hot key: salt the lookup
-        jumped = (salted_lookup(merged, hop, "label", spread_by="node", how="left")
+        jumped = (merged.join(hop, "label", "left")
                   .select("node", "old",
                           F.least("label", F.coalesce("hop", "label")).alias("label")))
         step = cut(jumped.withColumn("changed", F.col("label") != F.col("old")))
