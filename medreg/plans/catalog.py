@@ -288,8 +288,7 @@ def generic_substitutes(generiques: DataFrame, specialites: DataFrame,
     names = specialites.select(F.col("cis").alias("substitute_cis"),
                                F.col("denomination").alias("substitute_denomination"))
     pairs = salted_lookup(left, right, "id_groupe", spread_by="cis").filter(F.col("cis") != F.col("substitute_cis"))
-    # a product in many groups recurs as a substitute: salt the name lookup
-    return (salted_lookup(pairs, names, "substitute_cis", spread_by="cis", how="left")
+    return (pairs.join(names, "substitute_cis", "left")
             .select("cis", "id_groupe", "substitute_cis", "substitute_type",
                     "substitute_denomination"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medreg.functions.columns import holder_key, strict_price
-from medreg.operators.skew import salted_lookup
 
 MARKETED = "Commercialisée"
 ACTIVE = "SA"
@@ -34,8 +33,7 @@ def composition_equivalents(compositions: DataFrame, generiques: DataFrame) -> D
     groups = products.groupBy("signature").agg(F.min("cis").alias("equivalent_to"), F.count(F.lit(1)).alias("products"))
     covered = (generiques.filter(F.col("id_groupe").isNotNull() & F.col("cis").isNotNull())
                .select("cis").distinct().withColumn("covered", F.lit(True)))
-    # many products may share one composition, so the way back to them is spread
-    return (salted_lookup(products, groups, "signature", spread_by="cis").join(covered, "cis", "left")
+    return (products.join(groups, "signature").join(covered, "cis", "left")
             .select("cis", "equivalent_to", "products", F.coalesce("covered", F.lit(False)).alias("in_generic_group")))
 
 
@@ -82,10 +80,10 @@ def cheapest_equivalent_packs(presentations: DataFrame, generiques: DataFrame, s
              .withColumn("pool", F.struct("id_groupe", "unit")))
     offers = packs.filter("marketed").withColumn("offer", F.struct("exact", "cip13", "cis", "unit_price"))
     first = offers.groupBy("pool").agg(F.min("offer").alias("first"))
-    second = (salted_lookup(offers, first, "pool", spread_by="cip13").filter(F.col("cis") != F.col("first.cis"))
+    second = (offers.join(first, "pool").filter(F.col("cis") != F.col("first.cis"))
               .groupBy("pool").agg(F.min("offer").alias("second")))
     best = F.when(F.col("first.cis") != F.col("cis"), F.col("first")).otherwise(F.col("second"))
-    return (salted_lookup(packs, first.join(second, "pool", "left"), "pool", spread_by="cip13")
+    return (packs.join(first.join(second, "pool", "left"), "pool")
             .withColumn("best", best).filter(F.col("best.exact") < F.col("exact"))
             .select("cip13", "id_groupe", "unit_price", F.col("best.cip13").alias("best_cip13"),
                     F.col("best.unit_price").alias("best_unit_price")))

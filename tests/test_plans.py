@@ -5,7 +5,7 @@ window over table rows."""
 import pytest
 
 from medreg import jobs
-from medreg.plans import learn, loads, reports
+from medreg.plans import equivalents, learn, loads, matching, reports
 from medreg.schemas import BY_TABLE
 from medreg.sources.feed import parse_feed, parse_file_lines, select_file
 
@@ -78,3 +78,9 @@ def test_rates_look_products_up_without_copying_them(spark, sf001):
     # copies of a lookup don't count in its estimated size, so it may be broadcast whatever it takes
     tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("pack_rates", "presentations", "specialites", "generiques")]
     assert "Generate" not in plan(learn.pack_features(*tables))
+
+
+def test_clusters_and_compositions_copy_no_rows(spark, sf001):
+    groups, compositions = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("generiques", "compositions"))
+    assert "Generate" not in plan(matching.linked_generic_groups(groups))
+    assert "Generate" not in plan(equivalents.composition_equivalents(compositions, groups))
