@@ -82,8 +82,9 @@ def export_product_records(specialites: DataFrame, children: dict[str, DataFrame
 
 
 def write_product_records(records: DataFrame, path: str) -> None:
-    """Publish records as a folder of JSON-lines files (one object per product)."""
-    records.select(F.col("record").alias("value")).write.mode("errorifexists").text(path)
+    """Publish records as a folder of JSON-lines files (one object per product), compressed
+    with gzip, since every record repeats the names of its fields."""
+    records.select(F.col("record").alias("value")).write.mode("errorifexists").text(path, compression="gzip")
 
 
 # --------------------------------------------------------------------------- store checks

@@ -2,14 +2,25 @@
 from; holder spellings against a brute-force grouping."""
 
 import json
+import os
 import re
 
+from pyspark.sql import functions as F
+
 from helpers import norm_rows, read_table
 from medreg import jobs
 from medreg.plans import bundle, catalog
 from medreg.schemas import CHILD_TABLES, STORED_SCHEMAS
 
 
+def test_product_records_are_compressed(spark, scratch):
+    records = spark.createDataFrame([(str(i), json.dumps({"specialite": {"denomination": i}})) for i in range(5000)], "cis string, record string")
+    catalog.write_product_records(records.coalesce(1), f"{scratch}/records")
+    written = sum(os.path.getsize(f"{scratch}/records/{name}") for name in os.listdir(f"{scratch}/records"))
+    assert written < records.agg(F.sum(F.length("record"))).first()[0] / 5
+    assert catalog.read_product_records(spark, f"{scratch}/records").count() == 5000
+
+
 def test_product_records_round_trip(spark, sf0001):
     records = {r["cis"]: json.loads(r["record"])
                for r in jobs.export_product_records(spark, sf0001).collect()}
