@@ -22,30 +22,24 @@ def product_profiles(specialites: DataFrame, children: dict[str, DataFrame]) ->
     """Packs, reimbursed packs, price range, substances, generic groups, notices and
     latest ratings of every product. Child rows without a known product change nothing.
 
-    Each child table is reduced on its own to one row per product and distinct item,
-    combined where the rows lie. The six results are stacked and grouped once, so the
-    products are joined once however many tables there are, and a product with many
-    child rows doesn't multiply them with each other."""
+    Each child table is reduced on its own to one row per product, combined where the rows
+    lie, so a product with many child rows doesn't multiply them with each other. The results
+    already lie by product, so joining them moves and sorts no rows again."""
     packs = children["presentations"].groupBy("cis").agg(
         F.count(F.lit(1)).alias("packs"), F.count_if(present("taux_remboursement")).alias("reimbursed_packs"))
     prices = (priced_packs(children["presentations"]).groupBy("cis").agg(*price_sums("prix", "valeur"))
               .select("cis", "lo", "hi", "lo_value", "hi_value"))
     parts = [
         packs, prices,
-        children["compositions"].filter("code_substance is not null").select("cis", "code_substance").distinct()
-        .select("cis", F.lit(1).cast("long").alias("substances")),
-        children["generiques"].filter("id_groupe is not null").select("cis", "id_groupe").distinct()
-        .select("cis", F.lit(1).cast("long").alias("generic_groups")),
+        children["compositions"].groupBy("cis").agg(F.count_distinct("code_substance").alias("substances")),
+        children["generiques"].groupBy("cis").agg(F.count_distinct("id_groupe").alias("generic_groups")),
         children["alertes"].groupBy("cis").agg(F.count(F.lit(1)).alias("notices")),
         children["smr"].groupBy("cis").agg(F.max(_latest("valeur_smr")).alias("smr")),
         children["asmr"].groupBy("cis").agg(F.max(_latest("valeur_asmr")).alias("asmr")),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).filter("cis is not null")
-    profile = stacked.groupBy("cis").agg(
-        *[F.sum(c).alias(c) for c in _COUNTS],
-        *[F.min(c).alias(c) for c in ("lo", "lo_value")], *[F.max(c).alias(c) for c in ("hi", "hi_value", "smr", "asmr")])
     _, low, high = price_summary()
-    return (specialites.select("cis", "denomination", "titulaire", "etat_commercialisation").join(profile, "cis", "left")
+    products = specialites.select("cis", "denomination", "titulaire", "etat_commercialisation")
+    return (reduce(lambda rows, part: rows.join(part, "cis", "left"), parts, products)
             .select("cis", "denomination", "titulaire", "etat_commercialisation",
                     *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in _COUNTS[:2]],
                     low.alias("prix_min"), high.alias("prix_max"),

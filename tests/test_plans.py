@@ -5,8 +5,8 @@ window over table rows."""
 import pytest
 
 from medreg import jobs
-from medreg.plans import equivalents, learn, loads, matching, reports
-from medreg.schemas import BY_TABLE
+from medreg.plans import equivalents, learn, loads, matching, profiles, reports
+from medreg.schemas import BY_TABLE, CHILD_TABLES
 from medreg.sources.feed import parse_feed, parse_file_lines, select_file
 
 RELATIONAL = ["overview_kpis", "search_products", "lab_generic_ratio", "lab_generic_split",
@@ -84,3 +84,8 @@ def test_clusters_and_compositions_copy_no_rows(spark, sf001):
     groups, compositions = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("generiques", "compositions"))
     assert "Generate" not in plan(matching.linked_generic_groups(groups))
     assert "Generate" not in plan(equivalents.composition_equivalents(compositions, groups))
+
+
+def test_profiles_are_not_stacked(spark, sf001):
+    tables = {t: spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("specialites", *CHILD_TABLES)}
+    assert "Union" not in plan(profiles.product_profiles(tables.pop("specialites"), tables))
