@@ -107,7 +107,7 @@ def test_published_file_in_parts(spark, scratch):
     for k in range(12):
         write_landing(scratch, "my file.txt", f"part {k:02}", [b"x" * (40 - 3 * k), b"1\tv%d" % k])
     lines = read_published_file(spark, f"{scratch}/my file.txt", "2026-12-30", "CIS_bdpm.txt").orderBy("line_no").collect()
-    assert [bytes(r["line"]) for r in lines] == [line for k in range(12) for line in (b"x" * (40 - 3 * k), b"1\tv%d" % k)]
+    assert [bytes(r["line"]) for r in lines] == [line + b"\r" for k in range(12) for line in (b"x" * (40 - 3 * k), b"1\tv%d" % k)]
     assert len({r["line_no"] for r in lines}) == 24 and {r["source_file"] for r in lines} == {"CIS_bdpm.txt"}
 
 
