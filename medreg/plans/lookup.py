@@ -1,10 +1,10 @@
 """Arranged copies of stored tables, so that a search or a lookup reads a few rows instead
 of whole tables.
 
-* The name index holds every product once for each piece of three characters in its name.
-  A search reads the rows of the rarest piece of what it looks for, and tests only those.
-  It has some 35 times the rows of the products table, and repays that when searches are
-  more frequent than loads.
+* The name index holds every product's code and name once for each piece of three characters
+  in the name. A search reads the rows of the rarest piece of what it looks for, tests only
+  those names, and looks up the products found by their codes. The index has some 35 times the
+  rows of the products table, and repays that when searches are more frequent than loads.
 * Copies sorted by product code let the records of a few products be read without the rest.
 
 Parquet keeps the range of values of every row group and page, so sorted copies are all that
@@ -16,17 +16,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medreg.functions.columns import ascii_upper, ascii_upper_text
+from medreg.functions.columns import ascii_upper, ascii_upper_text, like_contains
 from medreg.plans.catalog import product_detail
-from medreg.plans.reports import SPECIALITES_COLUMNS, search_products
+from medreg.plans.reports import search_products
 from medreg.schemas import CHILD_TABLES
 from medreg.sources.store import Store
 
 PIECE = 3
+FEW, AT_ONCE = 100, 10  # codes looked up in a sorted copy, and how many of them one IN can skip rows by
 # small row groups and pages, so that little is read beside the rows looked for
 LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2000}
 
@@ -39,6 +42,11 @@ def _arranged(store: Store, name: str, table: str, make: Callable[[], DataFrame]
     return store.table(copy)
 
 
+def _by_product(store: Store, table: str) -> DataFrame:
+    return _arranged(store, f"{table}_by_product", table,
+                     lambda: store.table(table).repartitionByRange("cis").sortWithinPartitions("cis"))
+
+
 # --------------------------------------------------------------------------- search by name
 def name_pieces(name: str) -> Column:
     """Distinct pieces of a name, A-Z in capitals; NULL for names shorter than a piece."""
@@ -55,9 +63,9 @@ def pieces_sought(q: str) -> list[str]:
 
 
 def name_index(specialites: DataFrame) -> DataFrame:
-    """``piece`` and the product's columns. A piece that most names hold, such as one of
+    """``piece``, ``cis`` and ``denomination``. A piece that most names hold, such as one of
     "comprimé", is spread over many files by the code."""
-    return (specialites.select(F.explode(name_pieces("denomination")).alias("piece"), *SPECIALITES_COLUMNS)
+    return (specialites.select(F.explode(name_pieces("denomination")).alias("piece"), "cis", "denomination")
             .repartitionByRange("piece", "cis").sortWithinPartitions("piece", "cis"))
 
 
@@ -72,7 +80,18 @@ def search_with_index(store: Store, q: str, **params) -> DataFrame:
                        lambda: index.groupBy("piece").count().repartitionByRange("piece").sortWithinPartitions("piece"))
     held = {piece: n for piece, n in counts.filter(F.col("piece").isin(sought)).collect()}  # a row per piece of q at most
     rarest = min(sought, key=lambda piece: held.get(piece, 0))
-    return search_products(index.filter(F.col("piece") == rarest), q=q, **params)
+    named = index.filter((F.col("piece") == rarest) & like_contains("denomination", q)).select("cis").distinct()
+    return search_products(_products_of(_by_product(store, "specialites"), named), q=q, **params)
+
+
+def _products_of(products: DataFrame, named: DataFrame) -> DataFrame:
+    """Products with the codes of ``named``. Few codes are looked up, and for more all products are read."""
+    codes = [code for code, in named.limit(FEW + 1).collect()]
+    if len(codes) > FEW:
+        return products.join(named, products.cis.eqNullSafe(named.cis), "left_semi")
+    known = sorted(code for code in codes if code is not None)
+    wanted = [F.col("cis").isin(known[i:i + AT_ONCE]) for i in range(0, len(known), AT_ONCE)]
+    return products.filter(reduce(or_, wanted, F.col("cis").isNull() if None in codes else F.lit(False)))
 
 
 # --------------------------------------------------------------------------- records by code
@@ -80,8 +99,6 @@ def product_records(store: Store, codes: list[str]) -> DataFrame:
     """``catalog.product_detail`` of a few products. Up to ten codes are looked up one by one;
     with more, everything between the smallest and the largest code is read."""
     def rows(table: str) -> DataFrame:
-        copy = _arranged(store, f"{table}_by_product", table,
-                         lambda: store.table(table).repartitionByRange("cis").sortWithinPartitions("cis"))
-        return copy.filter(F.col("cis").isin(codes))
+        return _by_product(store, table).filter(F.col("cis").isin(codes))
 
     return product_detail(rows("specialites"), {name: rows(name) for name in CHILD_TABLES})

@@ -46,6 +46,12 @@ def test_search_reads_few_names(spark, data_root, scratch):
     assert 0 < found.count() <= rows_scanned(found) < store.table("specialites").count() / 4
 
 
+def test_index_repeats_codes_and_names_only(spark, sf001, scratch):
+    store = Store(spark, sf001, scratch)
+    lookup.search_with_index(store, "lumfen")
+    assert store.table(f"name_index_of_{store.edition('specialites')}").columns == ["piece", "cis", "denomination"]
+
+
 def test_index_follows_the_table(spark, scratch):
     # made-up products: a name shorter than a piece, a missing name, characters beyond two bytes
     def products(*names):
