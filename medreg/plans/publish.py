@@ -62,14 +62,17 @@ def export_changes(store: Store) -> DataFrame:
     all products are new. The comparison table is replaced last, so an export that fails is
     made up for by the next one."""
     tables = _tables(store)
-    after = record_contents(tables)
-    before = store.table(PUBLISHED) if store.exists(PUBLISHED) else after.limit(0)
-    run = uuid.uuid4().hex
-    changes = f"{store.warehouse}/exports/changes/{run}"
-    changed_records(before, after).write.parquet(changes)
-    found = store.spark.read.parquet(changes)
-    if not found.isEmpty():
-        records = catalog.export_product_records(tables["specialites"], {t: tables[t] for t in CHILD_TABLES}, found)
-        catalog.write_product_records(records, f"{store.warehouse}/exports/changed_records/{run}")
-        store.write(PUBLISHED, after)
-    return found
+    after = record_contents(tables).persist()  # compared first and stored last
+    try:
+        before = store.table(PUBLISHED) if store.exists(PUBLISHED) else after.limit(0)
+        run = uuid.uuid4().hex
+        changes = f"{store.warehouse}/exports/changes/{run}"
+        changed_records(before, after).write.parquet(changes)
+        found = store.spark.read.parquet(changes)
+        if not found.isEmpty():
+            records = catalog.export_product_records(tables["specialites"], {t: tables[t] for t in CHILD_TABLES}, found)
+            catalog.write_product_records(records, f"{store.warehouse}/exports/changed_records/{run}")
+            store.write(PUBLISHED, after)
+        return found
+    finally:
+        after.unpersist()
